@@ -1,0 +1,85 @@
+"""Every job that reference SQL can state is compared with it, as a bag of rows
+and, where the job defines an order, row by row."""
+
+from __future__ import annotations
+
+import pytest
+
+from salesmart.operators import marts, profiling, reports, star, star_checks, star_queries
+from salesmart.plans import jobs
+from tests.compare import as_bag, duck, norm_rows, spark_rows, sql_rows
+
+# (job, reference SQL, whether row order is part of the result)
+CASES = {
+    "top_products": (jobs.top_products, reports.TOP_PRODUCTS_SQL, True),
+    "revenue_by_category": (jobs.revenue_by_category, reports.REVENUE_BY_CATEGORY_SQL, True),
+    "product_ratings": (jobs.product_ratings, reports.PRODUCT_RATINGS_SQL, True),
+    "top_customers": (jobs.top_customers, reports.TOP_CUSTOMERS_SQL, True),
+    "customers_by_country": (jobs.customers_by_country, reports.CUSTOMERS_BY_COUNTRY_SQL, True),
+    "customers_by_known_country": (jobs.customers_by_known_country,
+                                   reports.CUSTOMERS_BY_KNOWN_COUNTRY_SQL, True),
+    "monthly_trends": (jobs.monthly_trends, reports.MONTHLY_TRENDS_SQL, True),
+    "top_products_by_quantity": (jobs.top_products_by_quantity,
+                                 marts.TOP_PRODUCTS_BY_QUANTITY_SQL, True),
+    "product_rating_summary": (jobs.product_rating_summary, marts.PRODUCT_RATING_SUMMARY_SQL, False),
+    "customer_avg_check": (jobs.customer_avg_check, marts.CUSTOMER_AVG_CHECK_SQL, False),
+    "yearly_trends": (jobs.yearly_trends, marts.YEARLY_TRENDS_SQL, True),
+    "period_revenue_comparison": (jobs.period_revenue_comparison,
+                                  marts.PERIOD_REVENUE_COMPARISON_SQL, True),
+    "monthly_avg_order": (jobs.monthly_avg_order, marts.MONTHLY_AVG_ORDER_SQL, True),
+    "monthly_seasonality_index": (jobs.monthly_seasonality_index,
+                                  marts.MONTHLY_SEASONALITY_INDEX_SQL, True),
+    "top_stores": (jobs.top_stores, marts.TOP_STORES_SQL, True),
+    "sales_by_store_location": (jobs.sales_by_store_location,
+                                marts.SALES_BY_STORE_LOCATION_SQL, False),
+    "store_avg_check": (jobs.store_avg_check, marts.STORE_AVG_CHECK_SQL, False),
+    "top_suppliers": (jobs.top_suppliers, marts.TOP_SUPPLIERS_SQL, True),
+    "supplier_avg_price": (jobs.supplier_avg_price, marts.SUPPLIER_AVG_PRICE_SQL, False),
+    "sales_by_supplier_country": (jobs.sales_by_supplier_country,
+                                  marts.SALES_BY_SUPPLIER_COUNTRY_SQL, False),
+    "product_rating_extremes": (jobs.product_rating_extremes,
+                                marts.PRODUCT_RATING_EXTREMES_SQL, False),
+    "rating_sales_correlation": (jobs.rating_sales_correlation,
+                                 marts.RATING_SALES_CORRELATION_SQL, False),
+    "most_reviewed_products": (jobs.most_reviewed_products, marts.MOST_REVIEWED_PRODUCTS_SQL, True),
+    "customer_summary": (jobs.customer_summary, marts.CUSTOMER_SUMMARY_SQL, False),
+    "product_summary": (jobs.product_summary, marts.PRODUCT_SUMMARY_SQL, False),
+    "supplier_summary": (jobs.supplier_summary, marts.SUPPLIER_SUMMARY_SQL, False),
+    "store_summary": (jobs.store_summary, marts.STORE_SUMMARY_SQL, False),
+    "wide_duplicate_summary": (jobs.wide_duplicate_summary, marts.WIDE_DUPLICATE_SUMMARY_SQL, False),
+    "profile_row_count": (jobs.profile_row_count, profiling.PROFILE_ROW_COUNT_SQL, False),
+    "profile_distinct_ids": (jobs.profile_distinct_ids, profiling.PROFILE_DISTINCT_IDS_SQL, False),
+    "profile_cardinalities": (jobs.profile_cardinalities, profiling.PROFILE_CARDINALITIES_SQL, False),
+    "profile_value_domains": (jobs.profile_value_domains, profiling.PROFILE_VALUE_DOMAINS_SQL, False),
+    "profile_id_bounds": (jobs.profile_id_bounds, profiling.PROFILE_ID_BOUNDS_SQL, False),
+    "profile_highest_ids": (jobs.profile_highest_ids, profiling.PROFILE_HIGHEST_IDS_SQL, True),
+    "profile_id_blocks": (jobs.profile_id_blocks, profiling.PROFILE_ID_BLOCKS_SQL, True),
+    "profile_lowest_ids": (jobs.profile_lowest_ids, profiling.PROFILE_LOWEST_IDS_SQL, True),
+    "profile_id_histogram": (jobs.profile_id_histogram, profiling.PROFILE_ID_HISTOGRAM_SQL, True),
+    "profile_key_conflicts": (jobs.profile_key_conflicts, profiling.PROFILE_KEY_CONFLICTS_SQL, True),
+    "fact_match_audit": (jobs.fact_match_audit, star.FACT_MATCH_AUDIT_SQL, True),
+    "wide_star_reconciliation": (jobs.wide_star_reconciliation,
+                                 star.WIDE_STAR_RECONCILIATION_SQL, False),
+    "star_row_counts": (jobs.star_row_counts, star_queries.STAR_ROW_COUNTS_SQL, False),
+    "star_top_stores": (jobs.star_top_stores, star_queries.STAR_TOP_STORES_SQL, True),
+    "star_top_customers": (jobs.star_top_customers, star_queries.STAR_TOP_CUSTOMERS_SQL, True),
+    "star_category_sales": (jobs.star_category_sales, star_queries.STAR_CATEGORY_SALES_SQL, True),
+    "star_pet_type_sales": (jobs.star_pet_type_sales, star_queries.STAR_PET_TYPE_SALES_SQL, True),
+    "star_unique_key_violations": (jobs.star_unique_key_violations,
+                                   star_checks.STAR_UNIQUE_KEY_VIOLATIONS_SQL, False),
+    "star_orphan_keys": (jobs.star_orphan_keys, star_checks.STAR_ORPHAN_KEYS_SQL, False),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+    tables = f"{data_root()}/{folder}"
+    job, sql, ordered = CASES[name]
+    got = spark_rows(job(spark, tables))
+    want = sql_rows(duck(tables), sql)
+    if ordered:
+        assert norm_rows(got) == norm_rows(want)
+    else:
+        assert as_bag(got) == as_bag(want)
