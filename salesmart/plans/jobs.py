@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import marts, profiling, reports, star, star_checks, star_queries
-from salesmart.sources.tables import read_star, read_wide
+from salesmart.session import scratch_path
+from salesmart.sources.tables import read_star, read_table, read_wide
 
 
 def _wide_job(op):
@@ -92,3 +93,37 @@ star_category_sales = _star_job(star_queries.star_category_sales)
 star_pet_type_sales = _star_job(star_queries.star_pet_type_sales)
 star_unique_key_violations = _star_job(star_checks.star_unique_key_violations)
 star_orphan_keys = _star_job(star_checks.star_orphan_keys)
+
+
+# Jobs that write. Each writes into a fresh folder under the shared checkpoint
+# folder of the session and returns what it wrote or a status per table.
+def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the star from the wide table, write and commit it; row count per table."""
+    from salesmart.plans.star_load import star_build as build
+    return build(spark, read_wide(spark, tables_dir), scratch_path(spark, "star"))
+
+
+def customer_dim_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored customers plus the absent customers of the wide rows, written anew."""
+    from salesmart.plans.star_load import customer_dim_merge as merge
+    stored = read_table(spark, tables_dir, "dim_customer")
+    return merge(spark, stored, read_wide(spark, tables_dir), scratch_path(spark, "customers"))
+
+
+def star_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the wide rows as one batch into the stored star; rows before and inserted."""
+    from salesmart.plans.star_load import star_incremental_load as load
+    return load(spark, read_star(spark, tables_dir), read_wide(spark, tables_dir),
+                scratch_path(spark, "star-loads"), batch_id=f"{tables_dir}/sale_records")
+
+
+def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the six sales reports as tables and CSV; one status row per sink."""
+    from salesmart.plans.refresh import report_refresh as refresh
+    return refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "reports"))
+
+
+def mart_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every mart report as its own table; rows per report."""
+    from salesmart.plans.refresh import mart_refresh_all as refresh
+    return refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "marts"))

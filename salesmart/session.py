@@ -34,19 +34,17 @@ def build_session(app_name: str = "salesmart", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    Raises when the setting is missing: a job that checkpoints must not fall back
-    to a folder only one machine can see.
+    Raises when none is set: a job that checkpoints must not fall back to a folder
+    only one machine can see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    # Make sure DataFrame.checkpoint() writes under the same shared folder.
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
