@@ -227,3 +227,30 @@ SELECT count(*) AS wide_rows, CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS wi
             AS BIGINT) AS repeated_rows
 FROM w
 """
+
+STAR_BUILD_SQL = """
+SELECT 'dim_customer' AS table_name,
+       (SELECT count(DISTINCT customer_email) FROM sale_records)
+     + (SELECT count(*) FROM (SELECT DISTINCT customer_first_name, customer_last_name, customer_age,
+              customer_country, customer_postal_code, customer_pet_type, customer_pet_name,
+              customer_pet_breed FROM sale_records WHERE customer_email IS NULL)) AS row_count
+UNION ALL
+SELECT 'dim_seller', (SELECT count(DISTINCT seller_email) FROM sale_records)
+     + (SELECT count(*) FROM (SELECT DISTINCT seller_first_name, seller_last_name, seller_country,
+              seller_postal_code FROM sale_records WHERE seller_email IS NULL))
+UNION ALL
+SELECT 'dim_product', (SELECT count(*) FROM (SELECT DISTINCT product_name, product_brand,
+              product_price, product_category, product_weight, product_color, product_size,
+              product_material FROM sale_records))
+UNION ALL
+SELECT 'dim_store', (SELECT count(DISTINCT store_name) FROM sale_records)
+     + (SELECT count(*) FROM (SELECT DISTINCT store_location, store_city, store_state, store_country,
+              store_phone, store_email FROM sale_records WHERE store_name IS NULL))
+UNION ALL
+SELECT 'dim_supplier', (SELECT count(DISTINCT supplier_name) FROM sale_records)
+     + (SELECT count(*) FROM (SELECT DISTINCT supplier_contact, supplier_email, supplier_phone,
+              supplier_address, supplier_city, supplier_country FROM sale_records
+              WHERE supplier_name IS NULL))
+UNION ALL
+SELECT 'fact_sales', (""" + _MATCH.strip() + """ SELECT CAST(coalesce(sum(match_count), 0) AS BIGINT) FROM w)
+"""

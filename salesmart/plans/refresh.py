@@ -121,3 +121,33 @@ def mart_refresh_all(spark: SparkSession, wide: DataFrame, target_dir: str,
     schema = T.StructType([T.StructField("report_name", T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
     return spark.createDataFrame(rows, schema)
+
+
+def _mart_sql() -> str:
+    from salesmart.operators import marts as m, reports as r
+    sql = {"top_products_by_quantity": m.TOP_PRODUCTS_BY_QUANTITY_SQL,
+           "revenue_by_category": r.REVENUE_BY_CATEGORY_SQL,
+           "product_rating_summary": m.PRODUCT_RATING_SUMMARY_SQL,
+           "top_customers": r.TOP_CUSTOMERS_SQL,
+           "customers_by_country": r.CUSTOMERS_BY_COUNTRY_SQL,
+           "customer_avg_check": m.CUSTOMER_AVG_CHECK_SQL,
+           "monthly_trends": r.MONTHLY_TRENDS_SQL,
+           "yearly_trends": m.YEARLY_TRENDS_SQL,
+           "period_revenue_comparison": m.PERIOD_REVENUE_COMPARISON_SQL,
+           "monthly_avg_order": m.MONTHLY_AVG_ORDER_SQL,
+           "top_stores": m.TOP_STORES_SQL,
+           "sales_by_store_location": m.SALES_BY_STORE_LOCATION_SQL,
+           "store_avg_check": m.STORE_AVG_CHECK_SQL,
+           "top_suppliers": m.TOP_SUPPLIERS_SQL,
+           "supplier_avg_price": m.SUPPLIER_AVG_PRICE_SQL,
+           "sales_by_supplier_country": m.SALES_BY_SUPPLIER_COUNTRY_SQL,
+           "product_rating_extremes": m.PRODUCT_RATING_EXTREMES_SQL,
+           "rating_sales_correlation": m.RATING_SALES_CORRELATION_SQL,
+           "most_reviewed_products": m.MOST_REVIEWED_PRODUCTS_SQL}
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({q.strip()})"
+        for name, q in sql.items())
+
+
+# Reference SQL (DuckDB dialect): the rows each mart report holds once published.
+MART_REFRESH_ALL_SQL = _mart_sql()

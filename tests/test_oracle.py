@@ -83,3 +83,15 @@ def test_matches_reference_sql(spark, name, folder):
         assert norm_rows(got) == norm_rows(want)
     else:
         assert as_bag(got) == as_bag(want)
+
+
+def test_star_build_counts_match_reference_sql(spark, sf001):
+    from salesmart.operators.star import STAR_BUILD_SQL
+    got = spark_rows(jobs.star_build(spark, sf001))
+    assert as_bag(got) == as_bag(sql_rows(duck(sf001), STAR_BUILD_SQL))
+
+
+def test_mart_refresh_counts_match_reference_sql(spark, sf001):
+    from salesmart.plans.refresh import MART_REFRESH_ALL_SQL
+    got = spark_rows(jobs.mart_refresh_all(spark, sf001))
+    assert as_bag(got) == as_bag(sql_rows(duck(sf001), MART_REFRESH_ALL_SQL))
