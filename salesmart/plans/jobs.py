@@ -127,3 +127,34 @@ def mart_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every mart report as its own table; rows per report."""
     from salesmart.plans.refresh import mart_refresh_all as refresh
     return refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "marts"))
+
+
+# Approximate dashboards and customer analytics.
+def approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.approximate import approx_customers_by_country as op
+    return op(read_wide(spark, tables_dir))
+
+
+def approx_check_quantiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.approximate import approx_check_quantiles_by_store as op
+    return op(read_wide(spark, tables_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.analytics.customers import customer_rfm_segments as op
+    return op(read_wide(spark, tables_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.analytics.customers import customer_kmeans_segments as op
+    return op(read_wide(spark, tables_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.analytics.forecast import monthly_revenue_forecast as op
+    return op(read_wide(spark, tables_dir))
+
+
+def id_email_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.analytics.components import email_components as op
+    return op(read_wide(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from salesmart.analytics import customers
 from salesmart.operators import marts, profiling, reports, star, star_checks, star_queries
 from salesmart.plans import jobs
 from tests.compare import as_bag, duck, norm_rows, spark_rows, sql_rows
@@ -68,6 +69,7 @@ CASES = {
     "star_unique_key_violations": (jobs.star_unique_key_violations,
                                    star_checks.STAR_UNIQUE_KEY_VIOLATIONS_SQL, False),
     "star_orphan_keys": (jobs.star_orphan_keys, star_checks.STAR_ORPHAN_KEYS_SQL, False),
+    "customer_rfm_segments": (jobs.customer_rfm_segments, customers.CUSTOMER_RFM_SEGMENTS_SQL, False),
 }
 
 
