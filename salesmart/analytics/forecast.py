@@ -3,10 +3,18 @@
 Revenue is summed per calendar month on the cluster; what remains is one row per
 month, so the model is small whatever the data size. The history used is the
 longest run of consecutive months with sales, which leaves out stray far-off
-dates (test rows in 1970 or 2099) that would otherwise bend the trend. The model
-is additive: revenue = level + slope * t + month-of-year effect, fitted by least
-squares with Spark ML's LinearRegression, and extended twelve months past the end
-of the history.
+dates (test rows in 1970 or 2099) that would otherwise bend the trend.
+
+The model is additive - mean level, linear trend, month-of-year effect - with
+both refinements earning their place from the data:
+
+* the trend is kept only when its slope is at least two standard errors from 0;
+* each month's effect is shrunk toward zero by its empirical-Bayes reliability
+  tau^2 / (tau^2 + sigma^2 / n_m), where sigma^2 is the year-to-year variance of
+  one calendar month and tau^2 the spread of the true month effects beyond that
+  noise. Strong, stable seasonality passes through; noise does not.
+
+All estimates are aggregations and joins over the monthly rows.
 """
 
 from __future__ import annotations
@@ -32,33 +40,69 @@ def history(wide: DataFrame) -> DataFrame:
     return runs.join(F.broadcast(best), "_run").drop("_run")
 
 
-def _features(df: DataFrame, start: F.Column) -> DataFrame:
-    t = (F.col("month_index") - start).cast("double")
-    months = [F.when(F.col("month") == m, 1.0).otherwise(0.0) for m in range(2, 13)]
-    return df.withColumn("_t", t).withColumn("_feat", F.array(F.col("_t"), *months))
+def fit_and_forecast(hist: DataFrame, horizon: int = 12) -> DataFrame:
+    """Fit the shrunk additive model on ``hist`` and forecast ``horizon`` months after it."""
+    y = F.col("total_revenue").cast("double")
+    base = hist.select("month_index", "month", y.alias("y"))
+    # Every frame below holds at most one row per month (or one row), so the
+    # broadcasts are bounded by the length of the history, not by the sales.
+    # Slope within calendar months (month fixed effects), so a seasonal pattern
+    # that happens to rise or fall through the year does not pass for a trend.
+    per_month = base.groupBy("month").agg(F.avg("month_index").alias("_tm"),
+                                          F.avg("y").alias("_ym"))
+    centred = base.join(F.broadcast(per_month), "month").select(
+        "month_index", "y", (F.col("month_index") - F.col("_tm")).alias("_dt"),
+        (F.col("y") - F.col("_ym")).alias("_dy"))
+    stats = centred.agg(
+        F.count(F.lit(1)).alias("n"), F.avg("month_index").alias("t_mean"),
+        F.sum(F.col("_dt") * F.col("_dy")).alias("_sxy"),
+        F.sum(F.col("_dt") * F.col("_dt")).alias("_sxx"),
+        F.min("month_index").alias("start"), F.max("month_index").alias("end"))
+    stats = stats.crossJoin(per_month.agg(F.count(F.lit(1)).alias("_groups"))).withColumn(
+        "slope", F.try_divide(F.col("_sxy"), F.col("_sxx")))
+    resid = centred.crossJoin(F.broadcast(stats.select("slope"))).agg(
+        F.sum((F.col("_dy") - F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("_dt")) ** 2)
+        .alias("_sse"))
+    stats = stats.crossJoin(resid).withColumn(
+        "_slope_se", F.sqrt(F.try_divide(
+            F.try_divide(F.col("_sse"), F.col("n") - F.col("_groups") - 1), F.col("_sxx"))))
+    keep_trend = F.col("slope").isNotNull() & (
+        ((F.col("_slope_se") == 0) & (F.col("slope") != 0))
+        | (F.abs(F.col("slope")) >= 2 * F.col("_slope_se")))
+    stats = stats.withColumn("trend", F.when(keep_trend, F.col("slope")).otherwise(F.lit(0.0)))
+    level = base.crossJoin(F.broadcast(stats.select("t_mean", "trend"))).agg(
+        F.avg(F.col("y") - F.col("trend") * (F.col("month_index") - F.col("t_mean")))
+        .alias("level"))
+    stats = stats.crossJoin(level)
 
+    detrended = base.crossJoin(F.broadcast(stats.select("t_mean", "trend", "level"))).withColumn(
+        "_d", F.col("y") - F.col("trend") * (F.col("month_index") - F.col("t_mean"))
+        - F.col("level"))
+    by_month = detrended.groupBy("month").agg(
+        F.avg("_d").alias("effect"), F.count(F.lit(1)).alias("n_m"),
+        F.var_samp("_d").alias("_within"))
+    spread = by_month.agg(
+        F.coalesce(F.avg("_within"), F.lit(0.0)).alias("sigma2"),
+        F.coalesce(F.var_samp("effect"), F.lit(0.0)).alias("_between"),
+        F.avg("n_m").alias("_n_avg"))
+    spread = spread.withColumn(
+        "tau2", F.greatest(F.lit(0.0), F.col("_between")
+                           - F.coalesce(F.try_divide(F.col("sigma2"), F.col("_n_avg")), F.lit(0.0))))
+    weight = F.coalesce(F.try_divide(
+        F.col("tau2"), F.col("tau2") + F.try_divide(F.col("sigma2"), F.col("n_m"))),
+        F.when(F.col("sigma2") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+    season = by_month.crossJoin(F.broadcast(spread)).select(
+        "month", (F.col("effect") * weight).alias("seasonal"))
 
-def fit_and_forecast(hist: DataFrame, horizon: int = 12) -> DataFrame:
-    """Fit the additive model on ``hist`` and forecast ``horizon`` months after it."""
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import LinearRegression
-
-    bounds = hist.agg(F.min("month_index").alias("_start"), F.max("month_index").alias("_end"),
-                      F.count(F.lit(1)).alias("_n"))
-    train = _features(hist.crossJoin(F.broadcast(bounds)), F.col("_start")).select(
-        array_to_vector("_feat").alias("features"),
-        F.col("total_revenue").cast("double").alias("label"))
-    model = LinearRegression(regParam=1e-6, elasticNetParam=0.0, standardization=True,
-                             maxIter=200).fit(train)
-    future = (bounds.select(F.explode(F.sequence(F.col("_end") + 1, F.col("_end") + horizon))
-                            .alias("month_index"), "_start", "_n")
+    future = (stats.select(F.explode(F.sequence(F.col("end") + 1, F.col("end") + horizon))
+                           .alias("month_index"), "t_mean", "trend", "level", "n")
               .withColumn("year", (F.col("month_index") / 12).cast("int"))
               .withColumn("month", (F.col("month_index") % 12 + 1).cast("int")))
-    feats = _features(future, F.col("_start")).withColumn("features", array_to_vector("_feat"))
-    return (model.transform(feats)
+    return (future.join(F.broadcast(season), "month", "left")
             .select("year", "month",
-                    F.col("prediction").alias("forecast_revenue"),
-                    F.col("_n").cast("bigint").alias("history_months"))
+                    (F.col("level") + F.col("trend") * (F.col("month_index") - F.col("t_mean"))
+                     + F.coalesce(F.col("seasonal"), F.lit(0.0))).alias("forecast_revenue"),
+                    F.col("n").cast("bigint").alias("history_months"))
             .orderBy("year", "month"))
 
 
