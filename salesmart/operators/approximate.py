@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_customers_by_country(wide: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customers_by_country(wide: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct customer emails per customer country (0 when none)."""
     return wide.groupBy("customer_country").agg(
         F.approx_count_distinct("customer_email", rsd).cast("double").alias("customer_count"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,12 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str) -> DataFra
     """Build, write, check and commit the star; return each table's row count."""
     build_id = uuid.uuid4().hex
     base = f"{target_dir}/builds/{build_id}"
-    stored: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        stored[spec.table] = _write(star.build_dimension(wide, spec), f"{base}/{spec.table}")
+    # The five dimensions are independent jobs; submitting them together lets the
+    # scheduler run them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        written = pool.map(lambda spec: _write(star.build_dimension(wide, spec),
+                                               f"{base}/{spec.table}"), DIMENSIONS)
+        stored: dict[str, DataFrame] = {s.table: df for s, df in zip(DIMENSIONS, written)}
     fact = star.fact_table(star.match_dimensions(wide, stored))
     stored[FACT_TABLE] = _write(fact, f"{base}/{FACT_TABLE}")
     check_star(stored)
