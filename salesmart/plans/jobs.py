@@ -158,3 +158,14 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def id_email_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.analytics.components import email_components as op
     return op(read_wide(spark, tables_dir))
+
+
+# Data-quality findings behind the star load's losses and repeats.
+def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.quality import customer_email_variants as op
+    return op(read_wide(spark, tables_dir))
+
+
+def product_match_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.quality import product_match_collisions as op
+    return op(read_wide(spark, tables_dir))

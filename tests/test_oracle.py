@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from salesmart.analytics import customers
-from salesmart.operators import marts, profiling, reports, star, star_checks, star_queries
+from salesmart.operators import (
+    marts, profiling, quality, reports, star, star_checks, star_queries,
+)
 from salesmart.plans import jobs
 from tests.compare import as_bag, duck, norm_rows, spark_rows, sql_rows
 
@@ -70,6 +72,10 @@ CASES = {
                                    star_checks.STAR_UNIQUE_KEY_VIOLATIONS_SQL, False),
     "star_orphan_keys": (jobs.star_orphan_keys, star_checks.STAR_ORPHAN_KEYS_SQL, False),
     "customer_rfm_segments": (jobs.customer_rfm_segments, customers.CUSTOMER_RFM_SEGMENTS_SQL, False),
+    "customer_email_variants": (jobs.customer_email_variants,
+                                quality.CUSTOMER_EMAIL_VARIANTS_SQL, False),
+    "product_match_collisions": (jobs.product_match_collisions,
+                                 quality.PRODUCT_MATCH_COLLISIONS_SQL, False),
 }
 
 
