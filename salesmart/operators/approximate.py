@@ -17,11 +17,12 @@ def approx_customers_by_country(wide: DataFrame, rsd: float = 0.015) -> DataFram
         F.approx_count_distinct("customer_email", rsd).cast("double").alias("customer_count"))
 
 
-def approx_check_quantiles_by_store(wide: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_check_quantiles_by_store(wide: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per store with priced sales: exact count, approximate median and 90th percentile.
 
     With ``accuracy`` a, the returned values' ranks are within n/a of the target
-    ranks, well inside one percent of the store's sales.
+    ranks - a tenth of the one-percent tolerance - while each store's summary
+    stays at a few thousand entries however many sales it has.
     """
     priced = wide.where(F.col("sale_total_price").isNotNull())
     q = F.percentile_approx("sale_total_price", [0.5, 0.9], accuracy)

@@ -123,6 +123,16 @@ def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "reports"))
 
 
+def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the sales reports, then read back up to 10 rows of the top-products table."""
+    from salesmart.plans.refresh import report_refresh as refresh
+    from salesmart.sources.sinks import read_back
+    target = scratch_path(spark, "reports")
+    refresh(spark, read_wide(spark, tables_dir), target)
+    return read_back(spark, f"{target}/tables/top_products", 10,
+                     order=["total_revenue", "product_name", "product_category"])
+
+
 def mart_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every mart report as its own table; rows per report."""
     from salesmart.plans.refresh import mart_refresh_all as refresh

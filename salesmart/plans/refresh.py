@@ -151,3 +151,36 @@ def _mart_sql() -> str:
 
 # Reference SQL (DuckDB dialect): the rows each mart report holds once published.
 MART_REFRESH_ALL_SQL = _mart_sql()
+
+
+def _report_refresh_sql() -> str:
+    from salesmart.operators import reports as r
+    cols = {
+        "top_products": ["product_name", "product_category", "total_quantity", "total_revenue"],
+        "revenue_by_category": ["product_category", "total_revenue"],
+        "product_ratings": ["product_name", "product_rating", "product_reviews"],
+        "top_customers": ["customer_email", "customer_first_name", "customer_last_name",
+                          "total_spent", "purchase_count"],
+        "customers_by_country": ["customer_country", "customer_count"],
+        "monthly_trends": ["year", "month", "total_revenue", "total_quantity", "order_count"],
+    }
+    sql = {"top_products": r.TOP_PRODUCTS_SQL, "revenue_by_category": r.REVENUE_BY_CATEGORY_SQL,
+           "product_ratings": r.PRODUCT_RATINGS_SQL, "top_customers": r.TOP_CUSTOMERS_SQL,
+           "customers_by_country": r.CUSTOMERS_BY_COUNTRY_SQL,
+           "monthly_trends": r.MONTHLY_TRENDS_SQL}
+    parts = []
+    for name, csv_sql in sql.items():
+        table_sql = (r.CUSTOMERS_BY_KNOWN_COUNTRY_SQL if name == "customers_by_country"
+                     else csv_sql).strip()
+        has_null = " OR ".join(f"{c} IS NULL" for c in cols[name])
+        parts.append(f"""SELECT '{name}' AS report_name, 'table' AS sink,
+       CASE WHEN (SELECT count(*) FROM ({table_sql}) WHERE {has_null}) = 0
+            THEN 'written' ELSE 'failed' END AS status,
+       CASE WHEN (SELECT count(*) FROM ({table_sql}) WHERE {has_null}) = 0
+            THEN (SELECT count(*) FROM ({table_sql})) ELSE 0 END AS row_count""")
+        parts.append(f"""SELECT '{name}', 'csv', 'written', (SELECT count(*) FROM ({csv_sql.strip()}))""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect): the status and stored rows of every report sink.
+REPORT_REFRESH_SQL = _report_refresh_sql()

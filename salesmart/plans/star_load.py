@@ -164,3 +164,39 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
     commit_log.commit(spark, log, batch_id)
     rows = [(t, before[t].count(), inserted[t].count()) for t in STAR_TABLES]
     return spark.createDataFrame(rows, LOAD_SCHEMA)
+
+
+def _keyed_insert_sql(spec: DimSpec) -> str:
+    key = spec.key
+    dkey = spec.dim_key
+    others = ", ".join(c for c in spec.wide_cols if c != key)
+    return f"""SELECT '{spec.table}' AS table_name, (SELECT count(*) FROM {spec.table}) AS rows_before,
+       (SELECT count(DISTINCT s.{key}) FROM sale_records s WHERE s.{key} IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM {spec.table} d WHERE d.{dkey} = s.{key}))
+     + (SELECT count(*) FROM (SELECT DISTINCT {others} FROM sale_records WHERE {key} IS NULL))
+       AS rows_inserted"""
+
+
+def _incremental_sql() -> str:
+    from salesmart.schemas import KEYED_DIMENSIONS, PRODUCT_MATCH_COLS
+    parts = [_keyed_insert_sql(s) for s in KEYED_DIMENSIONS]
+    prod_cols = ", ".join(PRODUCT.wide_cols)
+    parts.append(f"""SELECT 'dim_product', (SELECT count(*) FROM dim_product),
+       (SELECT count(*) FROM (SELECT DISTINCT {prod_cols} FROM sale_records))""")
+    match = " AND ".join(f"p.{c} = s.{c}" for c in PRODUCT_MATCH_COLS)
+    keyed = []
+    for spec in KEYED_DIMENSIONS:
+        keyed.append(f"""(CASE WHEN s.{spec.key} IS NULL THEN 0 ELSE greatest(1,
+            (SELECT count(*) FROM {spec.table} d WHERE d.{spec.dim_key} = s.{spec.key})) END)""")
+    product = f"""((SELECT count(*) FROM dim_product p WHERE {match})
+            + (SELECT count(*) FROM (SELECT DISTINCT {prod_cols} FROM sale_records) p
+               WHERE {match}))"""
+    parts.append(f"""SELECT 'fact_sales', (SELECT count(*) FROM fact_sales),
+       (SELECT CAST(coalesce(sum({' * '.join(keyed)} * {product}), 0) AS BIGINT)
+        FROM sale_records s)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect): rows before and rows inserted when the wide
+# rows are loaded as one batch into the stored star.
+STAR_INCREMENTAL_LOAD_SQL = _incremental_sql()

@@ -103,3 +103,22 @@ def test_mart_refresh_counts_match_reference_sql(spark, sf001):
     from salesmart.plans.refresh import MART_REFRESH_ALL_SQL
     got = spark_rows(jobs.mart_refresh_all(spark, sf001))
     assert as_bag(got) == as_bag(sql_rows(duck(sf001), MART_REFRESH_ALL_SQL))
+
+
+def test_incremental_load_counts_match_reference_sql(spark, sf001):
+    from salesmart.plans.star_load import STAR_INCREMENTAL_LOAD_SQL
+    got = spark_rows(jobs.star_incremental_load(spark, sf001))
+    assert as_bag(got) == as_bag(sql_rows(duck(sf001), STAR_INCREMENTAL_LOAD_SQL))
+
+
+def test_report_refresh_statuses_match_reference_sql(spark, odd):
+    from salesmart.plans.refresh import REPORT_REFRESH_SQL
+    got = spark_rows(jobs.report_refresh(spark, odd))
+    assert as_bag(got) == as_bag(sql_rows(duck(odd), REPORT_REFRESH_SQL))
+
+
+def test_report_readback_returns_published_rows(spark, sf001):
+    got = jobs.report_readback(spark, sf001).collect()
+    want = sql_rows(duck(sf001), reports.TOP_PRODUCTS_SQL)
+    assert len(got) == len(want)
+    assert sorted(r.total_revenue for r in got) == sorted(float(w[3]) for w in want)
