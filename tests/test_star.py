@@ -54,7 +54,7 @@ def test_edge_reports(spark):
     assert months[0].order_count == 0
 
 
-def _check_dimension_contract(wide, dim, spec):
+def _check_dimension_rules(wide, dim, spec):
     """Each row is a real input tuple; one row per non-null key; all null-key tuples kept."""
     cols = spec.dim_cols
     tuples = wide.select(*[F.col(w).alias(d) for w, d in spec.rename_map().items()]).distinct()
@@ -74,9 +74,9 @@ def _check_dimension_contract(wide, dim, spec):
 
 
 @pytest.mark.parametrize("spec", DIMENSIONS, ids=lambda s: s.table)
-def test_dimension_contract_on_odd_rows(spark, odd, spec):
+def test_dimension_rules_on_odd_rows(spark, odd, spec):
     wide = read_wide(spark, odd)
-    _check_dimension_contract(wide, star.build_dimension(wide, spec), spec)
+    _check_dimension_rules(wide, star.build_dimension(wide, spec), spec)
 
 
 def test_dimensions_do_not_depend_on_partitioning(spark, sf001):
