@@ -108,16 +108,28 @@ def mart_refresh_all(spark: SparkSession, wide: DataFrame, target_dir: str,
                      parallelism: int = 4) -> DataFrame:
     """Write every mart report as its own table, replacing earlier tables.
 
-    Returns (report_name, row_count) with the rows now stored for each report.
+    All reports come from one read of the sale rows: five shared aggregates (month,
+    product and rating pair, store, supplier and product price, customer) feed
+    sixteen of them, and three more need their own pass. Returns (report_name,
+    row_count) with the rows now stored for each report.
     """
-    def task(name, op):
+    from salesmart.plans.mart_bases import mart_reports, shared_bases
+
+    bases = shared_bases(wide)
+    derived = mart_reports(wide, bases)
+
+    def task(name):
         def run():
             path = f"{target_dir}/{name}"
-            op(wide).write.mode("overwrite").parquet(path)
+            derived[name].write.mode("overwrite").parquet(path)
             return (name, spark.read.parquet(path).count())
         return run
 
-    rows = _run_all([task(n, op) for n, op in MART_REPORTS], parallelism)
+    try:
+        rows = _run_all([task(n) for n, _ in MART_REPORTS], parallelism)
+    finally:
+        for df in bases.values():
+            df.unpersist()
     schema = T.StructType([T.StructField("report_name", T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
     return spark.createDataFrame(rows, schema)

@@ -122,3 +122,21 @@ def test_report_readback_returns_published_rows(spark, sf001):
     want = sql_rows(duck(sf001), reports.TOP_PRODUCTS_SQL)
     assert len(got) == len(want)
     assert sorted(r.total_revenue for r in got) == sorted(float(w[3]) for w in want)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_shared_mart_reports_equal_standalone_reports(spark, folder):
+    from tests.conftest import data_root
+    from salesmart.plans.mart_bases import mart_reports, shared_bases
+    from salesmart.plans.refresh import MART_REPORTS
+    from salesmart.sources.tables import read_wide
+    wide = read_wide(spark, f"{data_root()}/{folder}")
+    bases = shared_bases(wide)
+    derived = mart_reports(wide, bases)
+    for name, op in MART_REPORTS:
+        want = op(wide)
+        got = derived[name]
+        assert got.dtypes == want.dtypes, name
+        assert as_bag(spark_rows(got)) == as_bag(spark_rows(want)), name
+    for df in bases.values():
+        df.unpersist()
