@@ -77,7 +77,10 @@ def customer_kmeans_segments(wide: DataFrame, k: int = 4, seed: int = 7,
         "customer_email", "recency_days", "frequency", "monetary",
         F.col("recency_days").cast("double").alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
-        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_m"))
+        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_m")
+    ).checkpoint()
+    # Fitting the scaler, the k-means iterations and the final assignment all read
+    # the checkpointed per-customer measures instead of aggregating the sales again.
     raw = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(measures)
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     scaled = scaler.fit(raw).transform(raw)

@@ -107,5 +107,9 @@ def fit_and_forecast(hist: DataFrame, horizon: int = 12) -> DataFrame:
 
 
 def monthly_revenue_forecast(wide: DataFrame, horizon: int = 12) -> DataFrame:
-    """Revenue forecast for the twelve months after the sales history."""
-    return fit_and_forecast(history(wide), horizon)
+    """Revenue forecast for the twelve months after the sales history.
+
+    The monthly history (one row per month) is checkpointed once, so the many
+    small estimates of the model read it instead of re-aggregating the sales.
+    """
+    return fit_and_forecast(history(wide).checkpoint(), horizon)

@@ -149,14 +149,16 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
     if commit_log.is_committed(spark, log, batch_id):
         return spark.createDataFrame([(t, before[t].count(), 0) for t in STAR_TABLES], LOAD_SCHEMA)
 
-    merged: dict[str, DataFrame] = {}
-    inserted: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
+    def insert(spec: DimSpec) -> DataFrame:
         new = with_keys_after(new_dimension_rows(before[spec.table], wide, spec), spec.id_col,
                               before[spec.table])
-        written = _write(new, f"{target_dir}/{spec.table}/load={load_tag(batch_id)}")
-        inserted[spec.table] = written
-        merged[spec.table] = before[spec.table].unionByName(written.select(*before[spec.table].columns))
+        return _write(new, f"{target_dir}/{spec.table}/load={load_tag(batch_id)}")
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        inserted: dict[str, DataFrame] = dict(zip([s.table for s in DIMENSIONS],
+                                                  pool.map(insert, DIMENSIONS)))
+    merged = {t: before[t].unionByName(inserted[t].select(*before[t].columns))
+              for t in inserted}
     facts = with_keys_after(
         star.fact_table(star.match_dimensions(wide, merged)).drop("sale_id"),
         "sale_id", before[FACT_TABLE])
