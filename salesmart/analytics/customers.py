@@ -81,6 +81,9 @@ def customer_kmeans_segments(wide: DataFrame, k: int = 4, seed: int = 7,
     ).checkpoint()
     # Fitting the scaler, the k-means iterations and the final assignment all read
     # the checkpointed per-customer measures instead of aggregating the sales again.
+    out_cols = ["customer_email", "recency_days", "frequency", "monetary"]
+    if not measures.limit(1).collect():
+        return measures.select(*out_cols, F.lit(None).cast("int").alias("segment"))
     raw = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(measures)
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     scaled = scaler.fit(raw).transform(raw)
