@@ -22,7 +22,7 @@ batch load is the same stream run with an ``availableNow`` trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,13 +71,18 @@ def number_records(raw: DataFrame) -> DataFrame:
     """Add line_no, the record's 1-based position within its file.
 
     A file is parsed start to end by a single task, so the monotonically
-    increasing id taken right after the scan follows the file's record order; the
-    window per file turns it into 1..n. Each window partition is one bounded
-    export file.
+    increasing id taken right after the scan numbers its records consecutively.
+    The line number is that id minus the file's first id plus one. The first ids
+    come from a one-row-per-file aggregate that is broadcast back, so the records
+    themselves are never shuffled; loads cap the files per micro-batch, which
+    bounds the broadcast. Both reads of the files plan the same splits in the same
+    order, so they assign the same ids.
     """
     pos = raw.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return pos.withColumn("line_no", F.row_number().over(w).cast("int")).drop("_pos")
+    starts = pos.groupBy("file_name").agg(F.min("_pos").alias("_start"))
+    return (pos.join(F.broadcast(starts), "file_name")
+            .withColumn("line_no", (F.col("_pos") - F.col("_start") + 1).cast("int"))
+            .drop("_pos", "_start"))
 
 
 def _converted(name: str, dtype: T.DataType) -> Column:
@@ -138,16 +143,15 @@ def _write_batch(wide_target: str, quarantine_target: str):
 
 def start_csv_ingest(spark: SparkSession, source_dir: str, wide_target: str,
                      quarantine_target: str, checkpoint_dir: str, available_now: bool = False,
-                     max_files_per_trigger: int | None = None, processing_time: str = "10 seconds"):
+                     max_files_per_trigger: int = 1000, processing_time: str = "10 seconds"):
     """Start the ingest stream over ``source_dir``; returns the StreamingQuery.
 
     Each micro-batch takes whole files, numbers and validates their records, and
     overwrites the batch's own output folders, so a replay after a failure
     rewrites instead of appending twice.
     """
-    reader = spark.readStream.option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.option("pathGlobFilter", "*.csv")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     stream = read_raw(reader, source_dir)
     writer = (stream.writeStream.foreachBatch(_write_batch(wide_target, quarantine_target))
               .option("checkpointLocation", checkpoint_dir))

@@ -40,8 +40,13 @@ def _upsert_batch(stored: DataFrame, inserts_dir: str):
         current = stored.unionByName(earlier)
         rows = dimension_rows(batch, spec).select(
             *[F.col(w).alias(d) for w, d in spec.rename_map().items()])
-        known = current.select(key).where(F.col(key).isNotNull())
-        fresh = rows.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+        # A micro-batch holds a bounded number of files, so its keys can be
+        # broadcast: the stored dimension is filtered to those keys where it lies
+        # (scanned, never shuffled), and the small remainder decides what is new.
+        keyed = rows.where(F.col(key).isNotNull())
+        batch_keys = keyed.select(key).distinct()
+        known = current.select(key).join(F.broadcast(batch_keys), key, "left_semi")
+        fresh = keyed.join(F.broadcast(known), key, "left_anti")
         cols = spec.dim_cols
         null_seen = earlier.where(F.col(key).isNull()).select(*cols)
         nulls = rows.where(F.col(key).isNull())
