@@ -7,6 +7,7 @@ that setting and never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,18 @@ def build_session(app_name: str = "salesmart", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    Raises when none is set: a job that checkpoints must not fall back to a folder
-    only one machine can see.
+    On a cluster the setting is required: a job that checkpoints must not fall
+    back to a folder only one machine can see. A local-mode session runs every
+    executor on this machine, so there a fresh temporary folder is shared by all
+    of them and is used when nothing is set.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
