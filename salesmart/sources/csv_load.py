@@ -198,3 +198,25 @@ def csv_batch_load(spark: SparkSession, source_dir: str, target_dir: str) -> tup
     query.awaitTermination()
     loaded = read_loaded(spark, wide_target)
     return loaded, loaded.count() - before
+
+
+class InvalidRecords(ValueError):
+    """Raised by :func:`require_valid` with the number of invalid records per reason."""
+
+    def __init__(self, counts: dict[str, int]):
+        self.counts = counts
+        listed = ", ".join(f"{k}: {v}" for k, v in sorted(counts.items()))
+        super().__init__(f"invalid records ({listed})")
+
+
+def require_valid(validated: DataFrame) -> DataFrame:
+    """The accepted rows, or raise if any record is invalid.
+
+    For loads that must stop rather than quarantine. The check is one aggregation
+    by reason, so only one row per failing column reaches the driver.
+    """
+    counts = {r["reason"]: r["n"] for r in
+              rejected(validated).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts:
+        raise InvalidRecords(counts)
+    return accepted(validated)

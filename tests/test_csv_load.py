@@ -135,3 +135,19 @@ def test_python_csv_agrees_on_field_split(spark, scratch):
     got = csv_load.accepted(csv_load.parse_files(spark, src)).first()
     assert got.product_description == want[col("product_description")]
     assert got.product_name == want[col("product_name")]
+
+
+def test_strict_mode_raises_with_reasons(spark, scratch):
+    import pytest
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    bad = base_record(2)
+    bad[col("customer_age")] = "zz"
+    write_file(src, "a.csv", [render(base_record(1)), render(bad), render(base_record(3)[:10])])
+    with pytest.raises(csv_load.InvalidRecords) as err:
+        csv_load.require_valid(csv_load.parse_files(spark, src))
+    assert err.value.counts == {"customer_age": 1, "field_count": 1}
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    write_file(good, "a.csv", [render(base_record(1))])
+    assert csv_load.require_valid(csv_load.parse_files(spark, good)).count() == 1
