@@ -49,14 +49,30 @@ def _write_changes(target: str):
 
 
 def start_keyed_aggregate(updates: DataFrame, target: str, checkpoint_dir: str,
-                          available_now: bool = False, processing_time: str = "10 seconds"):
-    """Run a streaming aggregation, writing its changed groups per micro-batch."""
+                          available_now: bool = False, processing_time: str = "10 seconds",
+                          state_partitions: int | None = None):
+    """Run a streaming aggregation, writing its changed groups per micro-batch.
+
+    ``state_partitions`` sizes the state store: a stream fixes it at its first
+    start (later restarts keep the checkpointed value), so a result of a few
+    hundred months need not run two hundred state tasks per micro-batch. The
+    setting applies to the stream's own copy of the session only.
+    """
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(_write_changes(target))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = updates.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
