@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import with_surrogate_key
+from salesmart.functions.keys import with_dense_key, with_surrogate_key
 from salesmart.schemas import (
     CUSTOMER, DIMENSIONS, KEYED_DIMENSIONS, PRODUCT, PRODUCT_MATCH_COLS, SELLER, STORE, SUPPLIER,
     DimSpec,
@@ -57,9 +57,10 @@ def dimension_rows(wide: DataFrame, spec: DimSpec) -> DataFrame:
 
 
 def to_dimension_table(rows: DataFrame, spec: DimSpec, key_after=0) -> DataFrame:
-    """Rename to the dimension's columns and prepend its surrogate key."""
+    """Rename to the dimension's columns and prepend dense keys, numbered in
+    column order so that the same rows always get the same ids."""
     renamed = rows.select(*[F.col(w).alias(d) for w, d in spec.rename_map().items()])
-    return with_surrogate_key(renamed, spec.id_col, key_after)
+    return with_dense_key(renamed, spec.id_col, spec.dim_cols, key_after)
 
 
 def build_dimension(wide: DataFrame, spec: DimSpec) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.keys import with_keys_after
+from salesmart.functions.keys import with_dense_keys_after, with_keys_after
 from salesmart.operators import star, star_checks
 from salesmart.schemas import CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, STAR_TABLES, DimSpec
 from salesmart.sources import commit_log
@@ -105,7 +105,8 @@ def new_dimension_rows(stored: DataFrame, wide: DataFrame, spec: DimSpec) -> Dat
 
 def merge_dimension(stored: DataFrame, wide: DataFrame, spec: DimSpec) -> DataFrame:
     """Stored rows unchanged plus the new rows, keyed above every stored key."""
-    new = with_keys_after(new_dimension_rows(stored, wide, spec), spec.id_col, stored)
+    new = with_dense_keys_after(new_dimension_rows(stored, wide, spec), spec.id_col,
+                                spec.dim_cols, stored)
     return stored.select(*new.columns).unionByName(new)
 
 
@@ -150,8 +151,8 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
         return spark.createDataFrame([(t, before[t].count(), 0) for t in STAR_TABLES], LOAD_SCHEMA)
 
     def insert(spec: DimSpec) -> DataFrame:
-        new = with_keys_after(new_dimension_rows(before[spec.table], wide, spec), spec.id_col,
-                              before[spec.table])
+        new = with_dense_keys_after(new_dimension_rows(before[spec.table], wide, spec),
+                                    spec.id_col, spec.dim_cols, before[spec.table])
         return _write(new, f"{target_dir}/{spec.table}/load={load_tag(batch_id)}")
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:

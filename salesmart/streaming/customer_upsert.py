@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import with_keys_after
+from salesmart.functions.keys import with_dense_keys_after
 from salesmart.operators.star import dimension_rows
 from salesmart.schemas import CUSTOMER
 
@@ -52,7 +52,7 @@ def _upsert_batch(stored: DataFrame, inserts_dir: str):
         nulls = rows.where(F.col(key).isNull())
         cond = [nulls[c].eqNullSafe(null_seen[c]) for c in cols]
         fresh_nulls = nulls.join(null_seen, cond, "left_anti")
-        new = with_keys_after(fresh.unionByName(fresh_nulls), spec.id_col, current)
+        new = with_dense_keys_after(fresh.unionByName(fresh_nulls), spec.id_col, cols, current)
         new.write.mode("overwrite").parquet(f"{inserts_dir}/batch={batch_id}")
     return run
 

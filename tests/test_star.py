@@ -156,3 +156,22 @@ def test_incremental_load_is_once_per_batch(spark, sf0001, scratch):
     grown = new_names.join(stored_names, "store_name").where(
         new_names["count"] != stored_names["count"])
     assert grown.count() == 0
+
+
+def test_dimension_keys_are_dense_and_reproducible(spark, odd):
+    wide = read_wide(spark, odd)
+    for spec in DIMENSIONS:
+        a = star.build_dimension(wide, spec)
+        ids = sorted(r[0] for r in a.select(spec.id_col).collect())
+        assert ids == list(range(1, len(ids) + 1))
+        b = star.build_dimension(wide.repartition(11), spec)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dense_keys_follow_the_order(spark):
+    from salesmart.functions.keys import with_dense_key
+    rows = [(v, f"x{(v or 0) % 3}") for v in [5, None, 3, 3, 9, 1, 7, None, 2]]
+    df = spark.createDataFrame(rows, "v int, s string").repartition(4)
+    got = with_dense_key(df, "k", ["v", "s"], after=100).orderBy("k").collect()
+    assert [r.k for r in got] == list(range(101, 110))
+    assert [r.v for r in got] == [None, None, 1, 2, 3, 3, 5, 7, 9]
