@@ -52,9 +52,11 @@ def test_plan_shape(spark, sf0001, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             # Moving everything into one task is fine only for one row per task
-            # (a partial aggregate) or for the per-month series.
+            # (a partial aggregate), one row per range partition (key numbering)
+            # or the per-month series.
             child = lines[i + 1] if i + 1 < len(lines) else ""
-            assert "partial_" in child or name in MONTHLY_WINDOWS, f"{name}: {child.strip()}"
+            bounded = "partial_" in child or "keys=[_part#" in child
+            assert bounded or name in MONTHLY_WINDOWS, f"{name}: {child.strip()}"
     for schema in re.findall(r"ReadSchema: struct<(.*?)>", plan):
         if "customer_first_name" in schema or "product_description" in schema:
             assert schema.count(":") < 50 or name in ALL_COLUMNS, name
