@@ -4,10 +4,12 @@ The graph is bipartite: emails on one side, source customer ids on the other, an
 edge wherever a row carries both. Connected components are found by min-label
 propagation as DataFrame joins and aggregations: every email starts labelled with
 itself; each round, an id takes the smallest label among its emails and each
-email the smallest label among its ids. Labels only decrease, and the loop stops
-when a round changes none. Each round's labels are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor recomputes one
-round, not the whole history.
+email the smallest label among its ids, and then jumps to its label's own label
+(pointer jumping), which shortens long chains geometrically instead of by two
+hops a round. Labels are always emails of the same component and only decrease;
+the loop stops when a round changes none. Each round's labels are checkpointed to
+the shared checkpoint folder, so lineage stays short and a lost executor
+recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -35,11 +37,19 @@ def email_components(wide: DataFrame, max_rounds: int = 200) -> DataFrame:
                  .groupBy("sale_customer_id").agg(F.min("label").alias("_id_label")))
         proposed = (edges.join(by_id, "sale_customer_id")
                     .groupBy("customer_email").agg(F.min("_id_label").alias("_proposed")))
-        new_labels = (labels.join(proposed, "customer_email", "left")
+        stepped = (labels.join(proposed, "customer_email", "left")
+                   .select("customer_email", F.col("label").alias("_old"),
+                           F.least(F.col("label"), F.coalesce(F.col("_proposed"), F.col("label")))
+                           .alias("label")))
+        # Pointer jumping: the label's own label is in the same component.
+        hop = stepped.select(F.col("customer_email").alias("label"),
+                             F.col("label").alias("_hop"))
+        new_labels = (stepped.join(hop, "label", "left")
                       .select("customer_email",
-                              F.least(F.col("label"), F.coalesce(F.col("_proposed"), F.col("label")))
-                              .alias("label"),
-                              (F.col("_proposed") < F.col("label")).alias("_changed"))
+                              F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label")))
+                              .alias("label"), "_old")
+                      .withColumn("_changed", F.col("label") < F.col("_old"))
+                      .drop("_old")
                       .checkpoint())
         changed = new_labels.where(F.col("_changed")).limit(1).count()
         labels = new_labels.drop("_changed")

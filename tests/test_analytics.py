@@ -173,3 +173,15 @@ def test_quantiles_within_rank_tolerance(spark, odd):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_components_on_a_long_chain_settle_quickly(spark):
+    # e0-0-e1-1-e2-...-e39: one component of 40 emails joined end to end.
+    rows = []
+    for i in range(40):
+        rows.append((f"e{i:02d}@x", i))
+        if i:
+            rows.append((f"e{i:02d}@x", i - 1))
+    wide = spark.createDataFrame(rows, "customer_email string, sale_customer_id int")
+    got = components.email_components(wide, max_rounds=12).collect()
+    assert {(r.component, r.component_size) for r in got} == {("e00@x", 40)}
