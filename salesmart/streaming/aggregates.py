@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import revenue, sale_month, sale_year, units
 from salesmart.schemas import WIDE_SCHEMA
+from salesmart.sources import commit_log
 
 
 def read_sale_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1
@@ -75,14 +76,54 @@ def start_keyed_aggregate(updates: DataFrame, target: str, checkpoint_dir: str,
         spark.conf.set(key, previous)
 
 
-def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The latest emitted row of every key: the current result of the stream.
-
-    ``max_by`` over the batch number is a partial aggregation per key, so reading
-    the result costs one shuffle of the change rows, never a sort of all of them.
-    """
-    changes = spark.read.parquet(target)
+def _latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != "batch"]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The latest committed snapshot and the last batch it covers (-1 if none)."""
+    tag = commit_log.latest(spark, f"{target}/_snapshot_log")
+    if tag is None:
+        return None, -1
+    upto = int(tag)
+    return spark.read.parquet(f"{target}/_snapshots/upto={upto}"), upto
+
+
+def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The latest emitted row of every key: the current result of the stream.
+
+    Reads the newest compacted snapshot, if any, plus the change folders of later
+    batches only (partition pruning on the batch number). ``max_by`` over the
+    batch number is a partial aggregation per key, so reading costs one shuffle
+    of those rows, never a sort.
+    """
+    snapshot, upto = _snapshot(spark, target)
+    changes = spark.read.parquet(target).where(F.col("batch") > upto)
+    if snapshot is not None:
+        changes = snapshot.withColumn("batch", F.lit(upto)).unionByName(changes)
+    return _latest_per_key(changes, keys)
+
+
+def compact(spark: SparkSession, target: str, keys: list[str]) -> int | None:
+    """Write the current result as a snapshot and commit it; returns the last batch covered.
+
+    Nothing is deleted: later reads simply skip the change folders the snapshot
+    covers, so reading stays proportional to the result plus recent changes.
+    """
+    upto = spark.read.parquet(target).agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    snapshot, covered = _snapshot(spark, target)
+    if covered >= upto:
+        return covered
+    changes = spark.read.parquet(target).where((F.col("batch") > covered)
+                                               & (F.col("batch") <= upto))
+    if snapshot is not None:
+        changes = snapshot.withColumn("batch", F.lit(covered)).unionByName(changes)
+    _latest_per_key(changes, keys).write.mode("overwrite").parquet(
+        f"{target}/_snapshots/upto={upto}")
+    commit_log.commit(spark, f"{target}/_snapshot_log", str(upto))
+    return upto

@@ -116,3 +116,28 @@ def test_streams_survive_restart_and_match_batch(spark, sf0001, scratch):
     emails = dim.where(F.col("customer_email").isNotNull()).select("customer_email")
     incoming = wide.where(F.col("customer_email").isNotNull()).select("customer_email").distinct()
     assert incoming.exceptAll(emails.distinct()).count() == 0
+
+
+def test_compacted_stream_result_is_unchanged(spark, sf0001, scratch):
+    wide = read_wide(spark, sf0001)
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    files = _chunks(spark, wide, scratch, 3)
+    out, ckpt = f"{scratch}/daily", f"{scratch}/ckpt"
+    keys = ["store_name", "sale_date"]
+    for i, (folder, f, name) in enumerate(files):
+        os.rename(f"{folder}/{f}", f"{inbox}/{name}")
+        q = aggregates.start_keyed_aggregate(
+            aggregates.daily_store_revenue_updates(aggregates.read_sale_stream(spark, inbox)),
+            out, ckpt, available_now=True, state_partitions=4)
+        q.awaitTermination()
+        if i == 1:
+            assert aggregates.compact(spark, out, keys) is not None
+    want = wide.groupBy("store_name", "sale_date").agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("sale_total_price").cast("decimal(20,2)").alias("total_revenue"))
+    got = aggregates.read_current(spark, out, keys)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    aggregates.compact(spark, out, keys)
+    again = aggregates.read_current(spark, out, keys)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
