@@ -65,11 +65,12 @@ def _run_all(tasks, parallelism: int):
 
 
 def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 4, database: str | None = None) -> DataFrame:
     """Publish the six reports as tables and CSV exports; one status row per sink.
 
     The table copy of customers_by_country leaves out null and empty countries.
-    A sink that fails does not stop the others; the status rows report it.
+    A sink that fails does not stop the others; the status rows report it. With
+    ``database``, the report tables are registered in the catalog under it.
     """
     computed = []
     for name, op, key in SALES_REPORTS:
@@ -101,6 +102,11 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
     finally:
         for _, df, _ in computed:
             df.unpersist()
+    if database:
+        from salesmart.sources.catalog import register_tables
+        register_tables(spark, database,
+                        {n: f"{target_dir}/tables/{n}" for n, _, _ in SALES_REPORTS},
+                        location=f"{target_dir}/{database}.db")
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 

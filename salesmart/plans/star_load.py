@@ -25,6 +25,7 @@ from salesmart.functions.keys import with_dense_keys_after, with_keys_after
 from salesmart.operators import star, star_checks
 from salesmart.schemas import CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, STAR_TABLES, DimSpec
 from salesmart.sources import commit_log
+from salesmart.sources.catalog import register_tables
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                              T.StructField("row_count", T.LongType(), False)])
@@ -60,8 +61,13 @@ def check_star(stored: dict[str, DataFrame]) -> None:
         raise StarIntegrityError("fact rows reference missing dimension rows")
 
 
-def star_build(spark: SparkSession, wide: DataFrame, target_dir: str) -> DataFrame:
-    """Build, write, check and commit the star; return each table's row count."""
+def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
+               database: str | None = None) -> DataFrame:
+    """Build, write, check and commit the star; return each table's row count.
+
+    With ``database``, the committed tables are also registered in the catalog
+    under that namespace.
+    """
     build_id = uuid.uuid4().hex
     base = f"{target_dir}/builds/{build_id}"
     # The five dimensions are independent jobs; submitting them together lets the
@@ -74,6 +80,9 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str) -> DataFra
     stored[FACT_TABLE] = _write(fact, f"{base}/{FACT_TABLE}")
     check_star(stored)
     commit_log.commit(spark, f"{target_dir}/_commits", build_id)
+    if database:
+        register_tables(spark, database, {t: f"{base}/{t}" for t in STAR_TABLES},
+                        location=f"{target_dir}/{database}.db")
     counts = [(t, stored[t].count()) for t in STAR_TABLES]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 

@@ -27,6 +27,7 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.driver.memory", "8g")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -175,3 +175,13 @@ def test_dense_keys_follow_the_order(spark):
     got = with_dense_key(df, "k", ["v", "s"], after=100).orderBy("k").collect()
     assert [r.k for r in got] == list(range(101, 110))
     assert [r.v for r in got] == [None, None, 1, 2, 3, 3, 5, 7, 9]
+
+
+def test_star_build_registers_catalog_tables(spark, sf0001, scratch):
+    wide = read_wide(spark, sf0001)
+    counts = {r.table_name: r.row_count for r in
+              star_load.star_build(spark, wide, scratch, database="star_test").collect()}
+    for t, n in counts.items():
+        assert spark.table(f"star_test.{t}").count() == n
+    star_load.star_build(spark, wide, f"{scratch}/again", database="star_test")
+    assert spark.sql("SELECT count(*) FROM star_test.fact_sales").first()[0] == counts["fact_sales"]
