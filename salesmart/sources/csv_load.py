@@ -64,7 +64,8 @@ def file_name_of_record() -> Column:
 def read_raw(reader, path) -> DataFrame:
     """Text fields of every record, with its file name and its position in read order."""
     return (reader.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
-            .select(*WIDE_NAMES, CORRUPT, file_name_of_record().alias("file_name")))
+            .select(*WIDE_NAMES, CORRUPT, file_name_of_record().alias("file_name"),
+                    F.col("_metadata.file_path").alias("_file_path")))
 
 
 def number_records(raw: DataFrame) -> DataFrame:
@@ -79,10 +80,10 @@ def number_records(raw: DataFrame) -> DataFrame:
     order, so they assign the same ids.
     """
     pos = raw.withColumn("_pos", F.monotonically_increasing_id())
-    starts = pos.groupBy("file_name").agg(F.min("_pos").alias("_start"))
-    return (pos.join(F.broadcast(starts), "file_name")
+    starts = pos.groupBy("_file_path").agg(F.min("_pos").alias("_start"))
+    return (pos.join(F.broadcast(starts), "_file_path")
             .withColumn("line_no", (F.col("_pos") - F.col("_start") + 1).cast("int"))
-            .drop("_pos", "_start"))
+            .drop("_pos", "_start", "_file_path"))
 
 
 def _converted(name: str, dtype: T.DataType) -> Column:

@@ -151,3 +151,15 @@ def test_strict_mode_raises_with_reasons(spark, scratch):
     os.makedirs(good)
     write_file(good, "a.csv", [render(base_record(1))])
     assert csv_load.require_valid(csv_load.parse_files(spark, good)).count() == 1
+
+
+def test_same_file_name_in_two_folders(spark, scratch):
+    for sub in ("x", "y"):
+        os.makedirs(os.path.join(scratch, "in", sub))
+    write_file(os.path.join(scratch, "in", "x"), "a.csv", [render(base_record(i)) for i in (1, 2)])
+    write_file(os.path.join(scratch, "in", "y"), "a.csv", [render(base_record(i)) for i in (3, 4, 5)])
+    reader = spark.read.option("recursiveFileLookup", "true")
+    rows = csv_load.accepted(csv_load.validate(csv_load.number_records(
+        csv_load.read_raw(reader, os.path.join(scratch, "in"))))).collect()
+    by_id = {r.id: r.line_no for r in rows}
+    assert by_id == {1: 1, 2: 2, 3: 1, 4: 2, 5: 3}
