@@ -130,7 +130,7 @@ def parse_files(spark: SparkSession, path) -> DataFrame:
     return validate(number_records(read_raw(spark.read, path)))
 
 
-def _write_batch(wide_target: str, quarantine_target: str):
+def _write_batch(wide_target: str, quarantine_target: str, done: list[int] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         validated = validate(number_records(batch)).persist()
         try:
@@ -139,12 +139,15 @@ def _write_batch(wide_target: str, quarantine_target: str):
             rejected(validated).write.mode("overwrite").parquet(f"{quarantine_target}/{tag}")
         finally:
             validated.unpersist()
+        if done is not None:
+            done.append(batch_id)
     return write
 
 
 def start_csv_ingest(spark: SparkSession, source_dir: str, wide_target: str,
                      quarantine_target: str, checkpoint_dir: str, available_now: bool = False,
-                     max_files_per_trigger: int = 1000, processing_time: str = "10 seconds"):
+                     max_files_per_trigger: int = 1000, processing_time: str = "10 seconds",
+                     done: list[int] | None = None):
     """Start the ingest stream over ``source_dir``; returns the StreamingQuery.
 
     Each micro-batch takes whole files, numbers and validates their records, and
@@ -154,7 +157,7 @@ def start_csv_ingest(spark: SparkSession, source_dir: str, wide_target: str,
     reader = (spark.readStream.option("pathGlobFilter", "*.csv")
               .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     stream = read_raw(reader, source_dir)
-    writer = (stream.writeStream.foreachBatch(_write_batch(wide_target, quarantine_target))
+    writer = (stream.writeStream.foreachBatch(_write_batch(wide_target, quarantine_target, done))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
@@ -190,15 +193,18 @@ def csv_batch_load(spark: SparkSession, source_dir: str, target_dir: str) -> tup
     Accepted rows are appended to ``target_dir/wide`` and rejects to
     ``target_dir/quarantine``; progress is kept in ``target_dir/_checkpoint``, so a
     rerun after a stop picks up only the files not yet committed. Returns all
-    loaded rows and the number of rows this run added.
+    loaded rows and the number of rows this run added, counted over this run's
+    batch folders only.
     """
     wide_target = f"{target_dir}/wide"
-    before = read_loaded(spark, wide_target).count()
+    done: list[int] = []
     query = start_csv_ingest(spark, source_dir, wide_target, f"{target_dir}/quarantine",
-                             f"{target_dir}/_checkpoint", available_now=True)
+                             f"{target_dir}/_checkpoint", available_now=True, done=done)
     query.awaitTermination()
-    loaded = read_loaded(spark, wide_target)
-    return loaded, loaded.count() - before
+    added = 0
+    if done:
+        added = spark.read.parquet(wide_target).where(F.col("ingest_batch").isin(done)).count()
+    return read_loaded(spark, wide_target), added
 
 
 class InvalidRecords(ValueError):
