@@ -132,16 +132,17 @@ def with_match_count(wide: DataFrame) -> DataFrame:
 
     Counting instead of joining keeps the audit linear in the wide table: the
     per-key counts are unique on the join key, so no row is multiplied. Rows with
-    a null natural key or a null product match column get 0.
+    a null natural key or a null product match column match nothing, so they
+    bypass the join with 0: null keys would otherwise all hash to one reducer.
     """
     counts = product_match_counts(wide)
-    keyed = F.lit(True)
-    for spec in KEYED_DIMENSIONS:
-        keyed = keyed & F.col(spec.key).isNotNull()
-    joined = wide.join(counts, PRODUCT_MATCH_COLS, "left")
-    return joined.withColumn(
-        "match_count",
-        F.when(keyed, F.coalesce(F.col("match_count"), F.lit(0))).otherwise(F.lit(0)).cast("bigint"))
+    complete = F.lit(True)
+    for c in [*[s.key for s in KEYED_DIMENSIONS], *PRODUCT_MATCH_COLS]:
+        complete = complete & F.col(c).isNotNull()
+    matched = (wide.where(complete).join(counts, PRODUCT_MATCH_COLS, "left")
+               .withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")))
+    unmatched = wide.where(~complete).withColumn("match_count", F.lit(0).cast("bigint"))
+    return matched.unionByName(unmatched)
 
 
 def fact_sales_build(wide: DataFrame) -> DataFrame:
