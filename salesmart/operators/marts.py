@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import WIDE_NAMES
 from salesmart.functions.columns import (
-    mean, revenue, sale_month, sale_year, sales_totals, tie_break, top_k, units,
+    mean, revenue, sale_month, sale_year, sales_totals, tie_break, top_k,
 )
 
 PRODUCT = ["product_name", "product_category"]

@@ -5,7 +5,6 @@ Rows built here are made up for the tests.
 
 from __future__ import annotations
 
-import datetime
 import os
 import uuid
 from decimal import Decimal
