@@ -140,3 +140,36 @@ def test_compacted_stream_result_is_unchanged(spark, sf0001, scratch):
     aggregates.compact(spark, out, keys)
     again = aggregates.read_current(spark, out, keys)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_replayed_micro_batches_write_the_same_result(spark, sf0001, scratch):
+    """A batch re-run after a crash (same batch id) replaces its own output."""
+    from salesmart.sources import csv_load
+    from salesmart.streaming.customer_upsert import _upsert_batch
+    wide = read_wide(spark, sf0001)
+    stored = read_star(spark, sf0001)[CUSTOMER.table]
+    upsert = _upsert_batch(stored, f"{scratch}/cust")
+    first = wide.limit(300)
+    upsert(first, 0)
+    once = customer_upsert.read_customer_dimension(spark, stored, f"{scratch}/cust").collect()
+    upsert(first, 0)
+    twice = customer_upsert.read_customer_dimension(spark, stored, f"{scratch}/cust").collect()
+    assert sorted(once, key=str) == sorted(twice, key=str)
+
+    changes = aggregates._write_changes(f"{scratch}/monthly")
+    updates = reports.monthly_trends(wide)
+    changes(updates, 0)
+    changes(updates, 0)
+    got = aggregates.read_current(spark, f"{scratch}/monthly", ["year", "month"])
+    assert got.count() == updates.count()
+
+    src = f"{scratch}/csv"
+    os.makedirs(src)
+    with open(f"{src}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("h\n" + ",".join(["1"] + ["x"] * 49) + "\n")
+    writer = csv_load._write_batch(f"{scratch}/wide", f"{scratch}/bad")
+    raw = csv_load.read_raw(spark.read, src)
+    writer(raw, 3)
+    writer(raw, 3)
+    assert csv_load.read_loaded(spark, f"{scratch}/wide").count() == 0
+    assert csv_load.read_quarantine(spark, f"{scratch}/bad").count() == 1
