@@ -23,13 +23,43 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * MIB,
+                max_shuffle_partitions: int = 50_000) -> dict[str, str]:
+    """Settings that keep each task's slice of the data near ``partition_bytes``.
+
+    Scans split files at ``partition_bytes``. Shuffles start from one partition
+    per ``partition_bytes`` of input (between 200 and ``max_shuffle_partitions``)
+    and adaptive execution merges them down to half that size once it has seen
+    the real shuffle volume, which after partial aggregation is usually a small
+    share of the input. A join partition four times the target counts as skewed
+    and is split.
+    """
+    parts = min(max_shuffle_partitions, max(200, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }
+
+
 def build_session(app_name: str = "salesmart", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings applied."""
+                  conf: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or get a session with the recommended settings applied.
+
+    ``input_bytes`` (the size of the wide table on storage) adds the sizing
+    settings of :func:`sizing_conf`; explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sizing = sizing_conf(input_bytes) if input_bytes else {}
+    for k, v in {**RECOMMENDED_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
