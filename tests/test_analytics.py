@@ -94,6 +94,7 @@ def test_kmeans_assigns_nearest_centre(spark, sf001):
 
 
 def _synthetic_sales(spark, months, base=1000.0, slope=10.0):
+    # Made-up sales: one sale per month following an exact trend and season.
     season = [0, 50, -30, 20, 80, -60, 10, 0, -20, 40, 90, -100]
     rows = []
     for i in range(months):
