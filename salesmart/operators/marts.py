@@ -121,6 +121,19 @@ def customer_summary(wide: DataFrame) -> DataFrame:
             ))
 
 
+def seller_summary(wide: DataFrame) -> DataFrame:
+    """Per seller email (null is a group): sales, revenue, mean check, distinct
+    customers and the first and last sale date."""
+    return wide.groupBy("seller_email").agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        revenue("sale_total_price").alias("total_revenue"),
+        mean("sale_total_price").alias("avg_check"),
+        F.count_distinct("customer_email").alias("customers"),
+        F.min("sale_date").alias("first_sale"),
+        F.max("sale_date").alias("last_sale"),
+    )
+
+
 def yearly_trends(wide: DataFrame) -> DataFrame:
     """Sales count, units and revenue per calendar year, in year order."""
     return (wide.groupBy(sale_year().alias("year")).agg(*sales_totals())
@@ -441,3 +454,11 @@ SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS row_count, count(*) AS distinct_ro
        CAST(coalesce(sum(c), 0) - count(*) AS BIGINT) AS surplus_rows
 FROM g
 """
+
+SELLER_SUMMARY_SQL = f"""
+SELECT seller_email, count(*) AS sales_count,
+       CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS total_revenue, {_MEAN_CHECK} AS avg_check,
+       count(DISTINCT customer_email) AS customers, min(sale_date) AS first_sale,
+       max(sale_date) AS last_sale
+FROM sale_records GROUP BY seller_email
+"""

@@ -59,6 +59,7 @@ customer_summary = _wide_job(marts.customer_summary)
 product_summary = _wide_job(marts.product_summary)
 supplier_summary = _wide_job(marts.supplier_summary)
 store_summary = _wide_job(marts.store_summary)
+seller_summary = _wide_job(marts.seller_summary)
 wide_duplicate_summary = _wide_job(marts.wide_duplicate_summary)
 
 # Profiling of the wide table.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.keys import with_dense_keys_after, with_keys_after
-from salesmart.operators import star, star_checks
+from salesmart.operators import star, star_checks, star_queries
 from salesmart.schemas import CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, STAR_TABLES, DimSpec
 from salesmart.sources import commit_log
 from salesmart.sources.catalog import register_tables
@@ -83,7 +83,9 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
     if database:
         register_tables(spark, database, {t: f"{base}/{t}" for t in STAR_TABLES},
                         location=f"{target_dir}/{database}.db")
-    counts = [(t, stored[t].count()) for t in STAR_TABLES]
+    # One job counts all six tables instead of six jobs.
+    sizes = star_queries.star_row_counts(stored).first()
+    counts = [(t, sizes[i]) for i, t in enumerate(STAR_TABLES)]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
