@@ -77,12 +77,14 @@ def _pearson(x: str, y: str):
     """Pearson correlation over complete (x, y) pairs; null for < 2 pairs or a constant side.
 
     ``corr`` raises on a constant column in ANSI mode, so the ratio is taken with
-    try_divide over population moments restricted to the complete pairs.
+    try_divide over population moments restricted to the complete pairs. The
+    moments are merged across tasks in partition order, which moves the last
+    binary digits, so the result is rounded to 10 decimal places to be stable.
     """
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xs = F.when(both, F.col(x))
     ys = F.when(both, F.col(y))
-    return F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
+    return F.round(F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys)), 10)
 
 
 def rating_sales_correlation(wide: DataFrame) -> DataFrame:
@@ -401,10 +403,10 @@ WITH s AS (SELECT product_name, product_category,
            ON a.product_name IS NOT DISTINCT FROM s.product_name
           AND a.product_category IS NOT DISTINCT FROM s.product_category)
 SELECT count(x) AS product_count,
-       covar_pop(x, q) / NULLIF(stddev_pop(CASE WHEN q IS NOT NULL THEN x END)
-                                * stddev_pop(CASE WHEN x IS NOT NULL THEN q END), 0) AS corr_quantity,
-       covar_pop(x, r) / NULLIF(stddev_pop(CASE WHEN r IS NOT NULL THEN x END)
-                                * stddev_pop(CASE WHEN x IS NOT NULL THEN r END), 0) AS corr_revenue
+       round(covar_pop(x, q) / NULLIF(stddev_pop(CASE WHEN q IS NOT NULL THEN x END)
+                                * stddev_pop(CASE WHEN x IS NOT NULL THEN q END), 0), 10) AS corr_quantity,
+       round(covar_pop(x, r) / NULLIF(stddev_pop(CASE WHEN r IS NOT NULL THEN x END)
+                                * stddev_pop(CASE WHEN x IS NOT NULL THEN r END), 0), 10) AS corr_revenue
 FROM p
 """
 
