@@ -45,7 +45,45 @@ def product_match_collisions(wide: DataFrame) -> DataFrame:
     return versions.join(sales, PRODUCT_MATCH_COLS)
 
 
+# Row conditions counted by ``sale_anomalies``, in report order.
+ANOMALIES = [
+    ("null_sale_date", "sale_date IS NULL"),
+    ("null_customer_email", "customer_email IS NULL"),
+    ("null_total_price", "sale_total_price IS NULL"),
+    ("null_quantity", "sale_quantity IS NULL"),
+    ("zero_quantity", "sale_quantity = 0"),
+    ("negative_quantity", "sale_quantity < 0"),
+    ("null_product_price", "product_price IS NULL"),
+    ("negative_total_price", "sale_total_price < 0"),
+]
+
+
+def sale_anomalies(wide: DataFrame) -> DataFrame:
+    """Rows and revenue per kind of suspicious sale row, all kinds in one pass.
+
+    One aggregation counts every condition at once (a row can count under several
+    kinds); the single result row is then unpivoted into one row per kind.
+    """
+    aggs = []
+    for name, cond in ANOMALIES:
+        hit = F.expr(cond)
+        aggs += [F.count(F.when(hit, 1)).alias(f"{name}__rows"),
+                 F.sum(F.when(hit, F.col("sale_total_price"))).cast("decimal(20,2)")
+                 .alias(f"{name}__revenue")]
+    one = wide.agg(*aggs)
+    return one.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ord"), F.lit(name).alias("anomaly"),
+                 F.col(f"{name}__rows").alias("rows"), F.col(f"{name}__revenue").alias("revenue"))
+        for i, (name, _) in enumerate(ANOMALIES)])).alias("_a")).select(
+        "_a.anomaly", "_a.rows", "_a.revenue")
+
+
 # Reference SQL (DuckDB dialect).
+SALE_ANOMALIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS anomaly, count(*) FILTER (WHERE {cond}) AS rows,
+       CAST(sum(sale_total_price) FILTER (WHERE {cond}) AS DECIMAL(20,2)) AS revenue
+FROM sale_records""" for name, cond in ANOMALIES)
+
 CUSTOMER_EMAIL_VARIANTS_SQL = """
 SELECT lower(trim(customer_email)) AS normalized_email, count(DISTINCT customer_email) AS variants,
        count(*) AS rows, min(customer_email) AS first_variant

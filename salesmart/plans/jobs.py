@@ -180,3 +180,8 @@ def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_match_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.operators.quality import product_match_collisions as op
     return op(read_wide(spark, tables_dir))
+
+
+def sale_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.quality import sale_anomalies as op
+    return op(read_wide(spark, tables_dir))

@@ -50,6 +50,7 @@ CASES = {
     "supplier_summary": (jobs.supplier_summary, marts.SUPPLIER_SUMMARY_SQL, False),
     "store_summary": (jobs.store_summary, marts.STORE_SUMMARY_SQL, False),
     "seller_summary": (jobs.seller_summary, marts.SELLER_SUMMARY_SQL, False),
+    "sale_anomalies": (jobs.sale_anomalies, quality.SALE_ANOMALIES_SQL, False),
     "wide_duplicate_summary": (jobs.wide_duplicate_summary, marts.WIDE_DUPLICATE_SUMMARY_SQL, False),
     "profile_row_count": (jobs.profile_row_count, profiling.PROFILE_ROW_COUNT_SQL, False),
     "profile_distinct_ids": (jobs.profile_distinct_ids, profiling.PROFILE_DISTINCT_IDS_SQL, False),
