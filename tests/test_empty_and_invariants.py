@@ -22,7 +22,7 @@ WIDE_OPERATORS = {
         "top_suppliers", "supplier_avg_price", "sales_by_supplier_country",
         "product_rating_extremes", "rating_sales_correlation", "most_reviewed_products",
         "customer_summary", "product_summary", "supplier_summary", "store_summary",
-        "wide_duplicate_summary"]},
+        "seller_summary", "wide_duplicate_summary"]},
     **{n: getattr(profiling, n) for n in [
         "profile_preview", "profile_row_count", "profile_distinct_ids", "profile_cardinalities",
         "approx_profile_cardinalities", "profile_value_domains", "profile_id_bounds",
@@ -41,6 +41,10 @@ WIDE_OPERATORS = {
     "product_match_collisions": quality.product_match_collisions,
 }
 
+# Reports that always have one row per listed anomaly kind.
+FIXED_ROWS = {"sale_anomalies": len(quality.ANOMALIES)}
+WIDE_OPERATORS["sale_anomalies"] = quality.sale_anomalies
+
 ONE_ROW = {"profile_row_count", "profile_distinct_ids", "profile_cardinalities",
            "approx_profile_cardinalities", "profile_id_bounds", "wide_star_reconciliation",
            "rating_sales_correlation", "wide_duplicate_summary"}
@@ -50,7 +54,7 @@ ONE_ROW = {"profile_row_count", "profile_distinct_ids", "profile_cardinalities",
 def test_empty_wide_table(spark, name):
     empty = spark.createDataFrame([], WIDE_SCHEMA)
     rows = WIDE_OPERATORS[name](empty).collect()
-    assert len(rows) == (1 if name in ONE_ROW else 0)
+    assert len(rows) == FIXED_ROWS.get(name, 1 if name in ONE_ROW else 0)
 
 
 def test_monthly_and_category_revenue_agree(spark, odd):

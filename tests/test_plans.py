@@ -25,7 +25,7 @@ READ_ONLY_JOBS = [
     "wide_star_reconciliation", "star_row_counts", "star_top_stores", "star_top_customers",
     "star_category_sales", "star_pet_type_sales", "star_unique_key_violations",
     "star_orphan_keys", "approx_customers_by_country", "approx_check_quantiles_by_store",
-    "customer_email_variants", "product_match_collisions",
+    "customer_email_variants", "product_match_collisions", "seller_summary", "sale_anomalies",
 ]
 
 # Windows without a partition are allowed only over one row per calendar month.
