@@ -43,8 +43,11 @@ def load_tag(batch_id: str) -> str:
     return "b" + hashlib.sha1(batch_id.encode("utf-8")).hexdigest()[:16]
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -62,11 +65,13 @@ def check_star(stored: dict[str, DataFrame]) -> None:
 
 
 def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
-               database: str | None = None) -> DataFrame:
+               database: str | None = None, fact_by_year: bool = False) -> DataFrame:
     """Build, write, check and commit the star; return each table's row count.
 
     With ``database``, the committed tables are also registered in the catalog
-    under that namespace.
+    under that namespace. With ``fact_by_year``, the fact is stored in one folder
+    per sale year (an extra ``sale_year`` column), so queries filtered on the year
+    read only the folders they need.
     """
     build_id = uuid.uuid4().hex
     base = f"{target_dir}/builds/{build_id}"
@@ -77,7 +82,10 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
                                                f"{base}/{spec.table}"), DIMENSIONS)
         stored: dict[str, DataFrame] = {s.table: df for s, df in zip(DIMENSIONS, written)}
     fact = star.fact_table(star.match_dimensions(wide, stored))
-    stored[FACT_TABLE] = _write(fact, f"{base}/{FACT_TABLE}")
+    if fact_by_year:
+        fact = fact.withColumn("sale_year", F.year("sale_date"))
+    stored[FACT_TABLE] = _write(fact, f"{base}/{FACT_TABLE}",
+                                ["sale_year"] if fact_by_year else None)
     check_star(stored)
     commit_log.commit(spark, f"{target_dir}/_commits", build_id)
     if database:

@@ -185,3 +185,15 @@ def test_star_build_registers_catalog_tables(spark, sf0001, scratch):
         assert spark.table(f"star_test.{t}").count() == n
     star_load.star_build(spark, wide, f"{scratch}/again", database="star_test")
     assert spark.sql("SELECT count(*) FROM star_test.fact_sales").first()[0] == counts["fact_sales"]
+
+
+def test_star_build_can_partition_the_fact_by_year(spark, sf0001, scratch):
+    wide = read_wide(spark, sf0001)
+    counts = {r.table_name: r.row_count for r in
+              star_load.star_build(spark, wide, scratch, fact_by_year=True).collect()}
+    fact = star_load.read_built_star(spark, scratch)["fact_sales"]
+    assert fact.count() == counts["fact_sales"]
+    years = fact.where(F.col("sale_year") == 2020)
+    assert "PartitionFilters: [isnotnull(sale_year" in years._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert years.count() == fact.where(F.year("sale_date") == 2020).count()
