@@ -1,0 +1 @@
+"""Customer scoring and clustering, revenue forecasting, email components."""

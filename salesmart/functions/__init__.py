@@ -1,0 +1 @@
+"""Shared column expressions, surrogate keys and distributed ranks."""

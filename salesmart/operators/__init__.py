@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: reports, marts, profiling, star construction and checks."""

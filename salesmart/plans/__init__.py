@@ -1,0 +1 @@
+"""Named jobs over a folder of tables, and the multi-step jobs that write."""

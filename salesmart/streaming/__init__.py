@@ -1,0 +1 @@
+"""Structured Streaming jobs: running aggregates and the customer upsert."""
