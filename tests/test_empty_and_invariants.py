@@ -81,3 +81,11 @@ def test_reports_do_not_depend_on_partitioning(spark, odd):
                customers.customer_rfm_segments):
         a, b = op(wide), op(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_duplicate_summary_paths_agree(spark, odd):
+    wide = read_wide(spark, odd)
+    fast = marts.wide_duplicate_summary(wide).first()
+    full = marts.wide_duplicate_summary(wide, broadcast_limit=0).first()
+    assert fast == full
+    assert fast.repeated_groups > 0 and fast.surplus_rows > 0
