@@ -65,12 +65,16 @@ def _run_all(tasks, parallelism: int):
 
 
 def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
-                   parallelism: int = 4, database: str | None = None) -> DataFrame:
+                   parallelism: int = 4, database: str | None = None,
+                   table_format: str = "parquet",
+                   table_options: dict[str, str] | None = None) -> DataFrame:
     """Publish the six reports as tables and CSV exports; one status row per sink.
 
     The table copy of customers_by_country leaves out null and empty countries.
     A sink that fails does not stop the others; the status rows report it. With
     ``database``, the report tables are registered in the catalog under it.
+    ``table_format`` and ``table_options`` name any Spark data source for the
+    table sink (Parquet by default).
     """
     computed = []
     for name, op, key in SALES_REPORTS:
@@ -81,7 +85,8 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
         def run():
             src = reports.known_countries(df) if name == "customers_by_country" else df
             try:
-                status, n = publish_table(src, f"{target_dir}/tables/{name}", key)
+                status, n = publish_table(src, f"{target_dir}/tables/{name}", key,
+                                          fmt=table_format, options=table_options)
             except Exception:
                 status, n = "failed", 0
             return (name, "table", status, n)
@@ -106,7 +111,7 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
         from salesmart.sources.catalog import register_tables
         register_tables(spark, database,
                         {n: f"{target_dir}/tables/{n}" for n, _, _ in SALES_REPORTS},
-                        location=f"{target_dir}/{database}.db")
+                        location=f"{target_dir}/{database}.db", fmt=table_format)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 

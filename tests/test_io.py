@@ -173,3 +173,11 @@ def test_replayed_micro_batches_write_the_same_result(spark, sf0001, scratch):
     writer(raw, 3)
     assert csv_load.read_loaded(spark, f"{scratch}/wide").count() == 0
     assert csv_load.read_quarantine(spark, f"{scratch}/bad").count() == 1
+
+
+def test_report_tables_in_another_format(spark, scratch):
+    wide = edge_wide(spark)
+    status = {(r.report_name, r.sink): r.status for r in
+              refresh.report_refresh(spark, wide, scratch, table_format="orc").collect()}
+    assert status[("top_products", "table")] == "written"
+    assert spark.read.orc(f"{scratch}/tables/top_products").count() == 3
