@@ -14,6 +14,9 @@ both refinements earning their place from the data:
   one calendar month and tau^2 the spread of the true month effects beyond that
   noise. Strong, stable seasonality passes through; noise does not.
 
+Each forecast carries a 95% band, plus or minus 1.96 standard deviations of the
+history's residuals around the fitted model.
+
 All estimates are aggregations and joins over the monthly rows.
 """
 
@@ -93,15 +96,23 @@ def fit_and_forecast(hist: DataFrame, horizon: int = 12) -> DataFrame:
         F.when(F.col("sigma2") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     season = by_month.crossJoin(F.broadcast(spread)).select(
         "month", (F.col("effect") * weight).alias("seasonal"))
-
-    future = (stats.select(F.explode(F.sequence(F.col("end") + 1, F.col("end") + horizon))
-                           .alias("month_index"), "t_mean", "trend", "level", "n")
+    # Spread of what the model leaves unexplained, for the prediction band.
+    fitted_months = detrended.join(F.broadcast(season), "month", "left")
+    noise = fitted_months.agg(
+        F.coalesce(F.stddev_samp(F.col("_d") - F.coalesce(F.col("seasonal"), F.lit(0.0))),
+                   F.lit(0.0)).alias("_sigma"))
+
+    future = (stats.crossJoin(noise)
+              .select(F.explode(F.sequence(F.col("end") + 1, F.col("end") + horizon))
+                      .alias("month_index"), "t_mean", "trend", "level", "n", "_sigma")
               .withColumn("year", (F.col("month_index") / 12).cast("int"))
               .withColumn("month", (F.col("month_index") % 12 + 1).cast("int")))
+    point = (F.col("level") + F.col("trend") * (F.col("month_index") - F.col("t_mean"))
+             + F.coalesce(F.col("seasonal"), F.lit(0.0)))
+    band = F.lit(1.96) * F.col("_sigma")
     return (future.join(F.broadcast(season), "month", "left")
-            .select("year", "month",
-                    (F.col("level") + F.col("trend") * (F.col("month_index") - F.col("t_mean"))
-                     + F.coalesce(F.col("seasonal"), F.lit(0.0))).alias("forecast_revenue"),
+            .select("year", "month", point.alias("forecast_revenue"),
+                    (point - band).alias("forecast_low"), (point + band).alias("forecast_high"),
                     F.col("n").cast("bigint").alias("history_months"))
             .orderBy("year", "month"))
 

@@ -120,6 +120,7 @@ def test_forecast_recovers_trend_and_season(spark):
         i = (r.year - 2018) * 12 + r.month - 1
         assert abs(r.forecast_revenue - (1000 + 10 * i + season[r.month - 1])) < 1.0
         assert r.history_months == 48
+        assert r.forecast_high - r.forecast_low < 1.0
 
 
 def test_forecast_holds_up_on_held_out_years(spark, sf001):
@@ -130,9 +131,12 @@ def test_forecast_holds_up_on_held_out_years(spark, sf001):
     for hold in (12, 24):
         train_end = hist[-hold - 1].month_index
         train = forecast.history(wide).where(F.col("month_index") <= train_end)
-        pred = {(r.year, r.month): r.forecast_revenue
-                for r in forecast.fit_and_forecast(train).collect()}
+        rows = {(r.year, r.month): r for r in forecast.fit_and_forecast(train).collect()}
+        pred = {k: r.forecast_revenue for k, r in rows.items()}
         test = hist[len(hist) - hold:len(hist) - hold + 12]
+        inside = sum(1 for r in test if rows[(r.year, r.month)].forecast_low
+                     <= float(r.total_revenue) <= rows[(r.year, r.month)].forecast_high)
+        assert inside >= 10
         actual = {(r.year, r.month): float(r.total_revenue) for r in test}
         mean = np.mean([float(r.total_revenue) for r in hist[:-hold]])
         model_err = np.mean([abs(pred[k] - v) for k, v in actual.items()])
