@@ -88,23 +88,30 @@ def dim_supplier(wide: DataFrame) -> DataFrame:
     return build_dimension(wide, SUPPLIER)
 
 
-def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame],
+                     broadcast_rows: int = 2_000_000) -> DataFrame:
     """Join sales to stored dimensions (in dimension column names) on natural keys.
 
     Returns the sale's measures, every dimension's surrogate key and the matched
     natural keys and product attributes. Equality joins never match nulls, so a
-    sale with a null key drops out; a key stored twice matches twice. Adaptive
-    execution broadcasts dimensions that turn out small and splits skewed
-    partitions of the large ones.
+    sale with a null key drops out; a key stored twice matches twice.
+
+    Each sort-merge join would shuffle the sales again, so a dimension of at most
+    ``broadcast_rows`` rows (counted from the stored table) is broadcast; larger
+    ones are left to Spark's own size-based choice, and adaptive execution splits
+    skewed partitions of the joins that do shuffle.
     """
+    def sized(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if df.count() <= broadcast_rows else df
+
     needed = list(dict.fromkeys(c for spec in DIMENSIONS for c in spec.wide_cols))
     out = wide.select(*needed, "sale_date", "sale_quantity", "sale_total_price")
     for spec in KEYED_DIMENSIONS:
-        d = dims[spec.table]
+        d = sized(dims[spec.table])
         dkey = spec.dim_key
         out = out.join(d.select(spec.id_col, F.col(dkey).alias("_k")),
                        F.col(spec.key) == F.col("_k"), "inner").drop("_k")
-    prod = dims[PRODUCT.table].select(
+    prod = sized(dims[PRODUCT.table]).select(
         PRODUCT.id_col, *[F.col(c).alias(f"_p_{c}") for c in PRODUCT.dim_cols])
     cond = [F.col(c) == F.col(f"_p_{c}") for c in PRODUCT_MATCH_COLS]
     out = out.drop("product_weight", "product_material").join(prod, cond, "inner")
