@@ -20,9 +20,13 @@ from salesmart.schemas import WIDE_SCHEMA
 from salesmart.sources import commit_log
 
 
-def read_sale_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1
+def read_sale_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 100
                      ) -> DataFrame:
-    """Wide sale rows from Parquet files appearing in ``source_dir``."""
+    """Wide sale rows from Parquet files appearing in ``source_dir``.
+
+    Files are taken in arrival order, at most ``max_files_per_trigger`` per
+    micro-batch, which bounds what one batch holds (and what it broadcasts).
+    """
     return (spark.readStream.schema(WIDE_SCHEMA)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
             .parquet(source_dir))
