@@ -65,13 +65,15 @@ def check_star(stored: dict[str, DataFrame]) -> None:
 
 
 def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
-               database: str | None = None, fact_by_year: bool = False) -> DataFrame:
+               database: str | None = None, fact_by_year: bool = False,
+               broadcast_rows: int = 2_000_000) -> DataFrame:
     """Build, write, check and commit the star; return each table's row count.
 
     With ``database``, the committed tables are also registered in the catalog
     under that namespace. With ``fact_by_year``, the fact is stored in one folder
     per sale year (an extra ``sale_year`` column), so queries filtered on the year
-    read only the folders they need.
+    read only the folders they need. Dimensions of at most ``broadcast_rows`` rows
+    are broadcast to the fact join.
     """
     build_id = uuid.uuid4().hex
     base = f"{target_dir}/builds/{build_id}"
@@ -81,7 +83,7 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
         written = pool.map(lambda spec: _write(star.build_dimension(wide, spec),
                                                f"{base}/{spec.table}"), DIMENSIONS)
         stored: dict[str, DataFrame] = {s.table: df for s, df in zip(DIMENSIONS, written)}
-    fact = star.fact_table(star.match_dimensions(wide, stored))
+    fact = star.fact_table(star.match_dimensions(wide, stored, broadcast_rows))
     if fact_by_year:
         fact = fact.withColumn("sale_year", F.year("sale_date"))
     stored[FACT_TABLE] = _write(fact, f"{base}/{FACT_TABLE}",
