@@ -197,3 +197,30 @@ def test_star_build_can_partition_the_fact_by_year(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(sale_year" in years._jdf.queryExecution() \
         .executedPlan().toString()
     assert years.count() == fact.where(F.year("sale_date") == 2020).count()
+
+
+def test_edge_merge_queries_and_profiles(spark, scratch):
+    from salesmart.operators import marts, profiling, star_queries
+    wide = edge_wide(spark)
+    dim = star.dim_customer(wide)
+    merged = star_load.merge_dimension(dim, wide, CUSTOMER)
+    assert merged.count() == 8
+    assert merged.where(F.col("customer_email").isNotNull()).count() == 4
+
+    star_load.star_build(spark, wide, f"{scratch}/star")
+    built = star_load.read_built_star(spark, f"{scratch}/star")
+    stores = [(r.store_name, r.total_revenue) for r in star_queries.star_top_stores(built).collect()]
+    assert stores == [("West", None), ("South", Decimal("80.00")), ("North", Decimal("50.00"))]
+    names = {r.customer_email: r.customer_name
+             for r in star_queries.star_top_customers(built).collect()}
+    assert names["b@example.com"] is None and names["a@example.com"] is not None
+
+    blocks = {r.file_number: r.rows_per_file for r in profiling.profile_id_blocks(wide).collect()}
+    assert blocks == {1: 5, 2: 1, None: 1}
+    hist = {r.id_range: r["count"] for r in profiling.profile_id_histogram(wide).collect()}
+    assert hist["1-100"] == 4 and hist["901-1000"] == 3
+
+    months = {(r.year, r.month): r for r in marts.period_revenue_comparison(wide).collect()}
+    assert months[(2021, 3)].prev_month_revenue is None
+    assert months[(2022, 1)].total_revenue == Decimal("160.00")
+    assert months[(2022, 1)].prev_year_revenue == Decimal("30.00")
