@@ -169,7 +169,9 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
     log = f"{target_dir}/_loads"
     before = read_loaded_star(spark, base, target_dir)
     if commit_log.is_committed(spark, log, batch_id):
-        return spark.createDataFrame([(t, before[t].count(), 0) for t in STAR_TABLES], LOAD_SCHEMA)
+        sizes = star_queries.star_row_counts(before).first()
+        return spark.createDataFrame([(t, sizes[i], 0) for i, t in enumerate(STAR_TABLES)],
+                                     LOAD_SCHEMA)
 
     def insert(spec: DimSpec) -> DataFrame:
         new = with_dense_keys_after(new_dimension_rows(before[spec.table], wide, spec),
@@ -186,7 +188,10 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
         "sale_id", before[FACT_TABLE])
     inserted[FACT_TABLE] = _write(facts, f"{target_dir}/{FACT_TABLE}/load={load_tag(batch_id)}")
     commit_log.commit(spark, log, batch_id)
-    rows = [(t, before[t].count(), inserted[t].count()) for t in STAR_TABLES]
+    # One job per star for the twelve counts.
+    was = star_queries.star_row_counts(before).first()
+    added = star_queries.star_row_counts(inserted).first()
+    rows = [(t, was[i], added[i]) for i, t in enumerate(STAR_TABLES)]
     return spark.createDataFrame(rows, LOAD_SCHEMA)
 
 
