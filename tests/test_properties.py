@@ -32,3 +32,21 @@ def test_dense_keys_are_a_permutation_in_order(spark, vals, after):
     assert [r.k for r in got] == list(range(after + 1, after + len(vals) + 1))
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
     assert [(r.v, r.i) for r in got] == ordered
+
+
+rows_st = st.lists(st.tuples(st.sampled_from([None, "a", "b", "B", " a"]),
+                             st.sampled_from([None, "x", "y"]),
+                             st.sampled_from([None, 1, 2])), min_size=0, max_size=30)
+
+
+@SETTINGS
+@given(rows=rows_st)
+def test_one_tuple_per_key_rules(spark, rows):
+    from salesmart.operators.star import one_tuple_per_key
+    df = spark.createDataFrame(rows, "k string, a string, b int")
+    out = [tuple(r) for r in one_tuple_per_key(df.distinct(), "k").collect()]
+    distinct = set(rows)
+    assert set(out) <= distinct and len(out) == len(set(out))
+    keys = {r[0] for r in distinct if r[0] is not None}
+    assert sorted(r[0] for r in out if r[0] is not None) == sorted(keys)
+    assert {r for r in out if r[0] is None} == {r for r in distinct if r[0] is None}
