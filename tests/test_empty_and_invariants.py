@@ -89,3 +89,17 @@ def test_duplicate_summary_paths_agree(spark, odd):
     full = marts.wide_duplicate_summary(wide, broadcast_limit=0).first()
     assert fast == full
     assert fast.repeated_groups > 0 and fast.surplus_rows > 0
+
+
+def test_writing_jobs_on_an_empty_table(spark, scratch):
+    from salesmart.plans import refresh, star_load
+    empty = spark.createDataFrame([], WIDE_SCHEMA)
+    counts = {r.table_name: r.row_count
+              for r in star_load.star_build(spark, empty, f"{scratch}/star").collect()}
+    assert set(counts.values()) == {0} and len(counts) == 6
+    status = refresh.report_refresh(spark, empty, f"{scratch}/reports").collect()
+    assert len(status) == 12 and all(r.status == "written" for r in status)
+    marts_written = {r.report_name: r.row_count
+                     for r in refresh.mart_refresh_all(spark, empty, f"{scratch}/marts").collect()}
+    assert marts_written["rating_sales_correlation"] == 1
+    assert marts_written["top_stores"] == 0
