@@ -65,3 +65,24 @@ def test_star_build_under_skew(spark, skewed, scratch):
         "store_location", "store_city", "store_state", "store_country", "store_phone",
         "store_email").distinct().count()
     assert counts["fact_sales"] == star.wide_star_reconciliation(wide).first().fact_rows
+
+
+def test_results_without_adaptive_execution(spark, sf001):
+    from salesmart.analytics import customers
+    from salesmart.operators import star_queries
+    from salesmart.plans import jobs
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
+                                           "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        con = duck(sf001)
+        for job, sql in [(jobs.customers_by_country, reports.CUSTOMERS_BY_COUNTRY_SQL),
+                         (jobs.fact_match_audit, star.FACT_MATCH_AUDIT_SQL),
+                         (jobs.star_top_stores, star_queries.STAR_TOP_STORES_SQL),
+                         (jobs.customer_rfm_segments, customers.CUSTOMER_RFM_SEGMENTS_SQL),
+                         (jobs.sales_by_store_location, marts.SALES_BY_STORE_LOCATION_SQL)]:
+            assert as_bag(spark_rows(job(spark, sf001))) == as_bag(sql_rows(con, sql))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
