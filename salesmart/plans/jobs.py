@@ -8,8 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts, profiling, reports, star, star_checks, star_queries
+from salesmart.analytics import components, customers, forecast
+from salesmart.operators import (
+    approximate, marts, profiling, quality, reports, star, star_checks, star_queries,
+)
+from salesmart.plans import refresh, star_load
 from salesmart.session import scratch_path
+from salesmart.sources import sinks
 from salesmart.sources.tables import read_star, read_table, read_wide
 
 
@@ -100,88 +105,72 @@ star_orphan_keys = _star_job(star_checks.star_orphan_keys)
 # folder of the session and returns what it wrote or a status per table.
 def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star from the wide table, write and commit it; row count per table."""
-    from salesmart.plans.star_load import star_build as build
-    return build(spark, read_wide(spark, tables_dir), scratch_path(spark, "star"))
+    return star_load.star_build(spark, read_wide(spark, tables_dir), scratch_path(spark, "star"))
 
 
 def customer_dim_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored customers plus the absent customers of the wide rows, written anew."""
-    from salesmart.plans.star_load import customer_dim_merge as merge
     stored = read_table(spark, tables_dir, "dim_customer")
-    return merge(spark, stored, read_wide(spark, tables_dir), scratch_path(spark, "customers"))
+    return star_load.customer_dim_merge(spark, stored, read_wide(spark, tables_dir), scratch_path(spark, "customers"))
 
 
 def star_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the wide rows as one batch into the stored star; rows before and inserted."""
-    from salesmart.plans.star_load import star_incremental_load as load
-    return load(spark, read_star(spark, tables_dir), read_wide(spark, tables_dir),
+    return star_load.star_incremental_load(spark, read_star(spark, tables_dir), read_wide(spark, tables_dir),
                 scratch_path(spark, "star-loads"), batch_id=f"{tables_dir}/sale_records")
 
 
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the six sales reports as tables and CSV; one status row per sink."""
-    from salesmart.plans.refresh import report_refresh as refresh
-    return refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "reports"))
+    return refresh.report_refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "reports"))
 
 
 def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the sales reports, then read back up to 10 rows of the top-products table."""
-    from salesmart.plans.refresh import report_refresh as refresh
-    from salesmart.sources.sinks import read_back
     target = scratch_path(spark, "reports")
-    refresh(spark, read_wide(spark, tables_dir), target)
-    return read_back(spark, f"{target}/tables/top_products", 10,
+    refresh.report_refresh(spark, read_wide(spark, tables_dir), target)
+    return sinks.read_back(spark, f"{target}/tables/top_products", 10,
                      order=["total_revenue", "product_name", "product_category"])
 
 
 def mart_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every mart report as its own table; rows per report."""
-    from salesmart.plans.refresh import mart_refresh_all as refresh
-    return refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "marts"))
+    return refresh.mart_refresh_all(spark, read_wide(spark, tables_dir), scratch_path(spark, "marts"))
 
 
 # Approximate dashboards and customer analytics.
 def approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.operators.approximate import approx_customers_by_country as op
-    return op(read_wide(spark, tables_dir))
+    return approximate.approx_customers_by_country(read_wide(spark, tables_dir))
 
 
 def approx_check_quantiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.operators.approximate import approx_check_quantiles_by_store as op
-    return op(read_wide(spark, tables_dir))
+    return approximate.approx_check_quantiles_by_store(read_wide(spark, tables_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.analytics.customers import customer_rfm_segments as op
-    return op(read_wide(spark, tables_dir))
+    return customers.customer_rfm_segments(read_wide(spark, tables_dir))
 
 
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.analytics.customers import customer_kmeans_segments as op
-    return op(read_wide(spark, tables_dir))
+    return customers.customer_kmeans_segments(read_wide(spark, tables_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.analytics.forecast import monthly_revenue_forecast as op
-    return op(read_wide(spark, tables_dir))
+    return forecast.monthly_revenue_forecast(read_wide(spark, tables_dir))
 
 
 def id_email_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.analytics.components import email_components as op
-    return op(read_wide(spark, tables_dir))
+    return components.email_components(read_wide(spark, tables_dir))
 
 
 # Data-quality findings behind the star load's losses and repeats.
 def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.operators.quality import customer_email_variants as op
-    return op(read_wide(spark, tables_dir))
+    return quality.customer_email_variants(read_wide(spark, tables_dir))
 
 
 def product_match_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.operators.quality import product_match_collisions as op
-    return op(read_wide(spark, tables_dir))
+    return quality.product_match_collisions(read_wide(spark, tables_dir))
 
 
 def sale_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from salesmart.operators.quality import sale_anomalies as op
-    return op(read_wide(spark, tables_dir))
+    return quality.sale_anomalies(read_wide(spark, tables_dir))
