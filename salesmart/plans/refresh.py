@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salesmart.operators import marts, reports
+from salesmart.plans.mart_bases import mart_reports, shared_bases
+from salesmart.sources.catalog import register_tables
 from salesmart.sources.sinks import export_csv, publish_table
 
 STATUS_SCHEMA = T.StructType([
@@ -108,7 +110,6 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
         for _, df, _ in computed:
             df.unpersist()
     if database:
-        from salesmart.sources.catalog import register_tables
         register_tables(spark, database,
                         {n: f"{target_dir}/tables/{n}" for n, _, _ in SALES_REPORTS},
                         location=f"{target_dir}/{database}.db", fmt=table_format)
@@ -124,8 +125,6 @@ def mart_refresh_all(spark: SparkSession, wide: DataFrame, target_dir: str,
     sixteen of them, and three more need their own pass. Returns (report_name,
     row_count) with the rows now stored for each report.
     """
-    from salesmart.plans.mart_bases import mart_reports, shared_bases
-
     bases = shared_bases(wide)
     derived = mart_reports(wide, bases)
 
@@ -147,7 +146,7 @@ def mart_refresh_all(spark: SparkSession, wide: DataFrame, target_dir: str,
 
 
 def _mart_sql() -> str:
-    from salesmart.operators import marts as m, reports as r
+    m, r = marts, reports
     sql = {"top_products_by_quantity": m.TOP_PRODUCTS_BY_QUANTITY_SQL,
            "revenue_by_category": r.REVENUE_BY_CATEGORY_SQL,
            "product_rating_summary": m.PRODUCT_RATING_SUMMARY_SQL,
@@ -177,7 +176,7 @@ MART_REFRESH_ALL_SQL = _mart_sql()
 
 
 def _report_refresh_sql() -> str:
-    from salesmart.operators import reports as r
+    r = reports
     cols = {
         "top_products": ["product_name", "product_category", "total_quantity", "total_revenue"],
         "revenue_by_category": ["product_category", "total_revenue"],
