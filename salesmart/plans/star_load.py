@@ -23,7 +23,10 @@ from pyspark.sql import types as T
 
 from salesmart.functions.keys import with_dense_keys_after, with_keys_after
 from salesmart.operators import star, star_checks, star_queries
-from salesmart.schemas import CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, STAR_TABLES, DimSpec
+from salesmart.schemas import (
+    CUSTOMER, DIMENSIONS, FACT_TABLE, KEYED_DIMENSIONS, PRODUCT, PRODUCT_MATCH_COLS, STAR_TABLES,
+    DimSpec,
+)
 from salesmart.sources import commit_log
 from salesmart.sources.catalog import register_tables
 
@@ -207,7 +210,6 @@ def _keyed_insert_sql(spec: DimSpec) -> str:
 
 
 def _incremental_sql() -> str:
-    from salesmart.schemas import KEYED_DIMENSIONS, PRODUCT_MATCH_COLS
     parts = [_keyed_insert_sql(s) for s in KEYED_DIMENSIONS]
     prod_cols = ", ".join(PRODUCT.wide_cols)
     parts.append(f"""SELECT 'dim_product', (SELECT count(*) FROM dim_product),
