@@ -18,13 +18,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.keys import with_dense_key, with_surrogate_key
 from salesmart.schemas import (
-    CUSTOMER, DIMENSIONS, KEYED_DIMENSIONS, PRODUCT, PRODUCT_MATCH_COLS, SELLER, STORE, SUPPLIER,
-    DimSpec,
+    CUSTOMER, DIMENSIONS, FACT_COLUMNS, KEYED_DIMENSIONS, PRODUCT, PRODUCT_MATCH_COLS, SELLER,
+    STORE, SUPPLIER, DimSpec,
 )
 
-SPECS_BY_TABLE = {d.table: d for d in DIMENSIONS}
-
-
 def dimension_tuples(wide: DataFrame, spec: DimSpec) -> DataFrame:
     """The distinct attribute tuples of one dimension, nulls counting as equal.
 
@@ -125,7 +122,7 @@ def fact_table(matched: DataFrame, key_after=0) -> DataFrame:
     shaped = matched.select(
         "customer_id", "seller_id", "product_id", "store_id", "supplier_id", "sale_date",
         F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_amount"))
-    return with_surrogate_key(shaped, "sale_id", key_after)
+    return with_surrogate_key(shaped, "sale_id", key_after).select(*FACT_COLUMNS)
 
 
 def product_match_counts(wide: DataFrame) -> DataFrame:

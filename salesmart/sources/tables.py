@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.schemas import STAR_TABLES
 
 WIDE_TABLE = "sale_records"
-CSV_LINES_TABLE = "csv_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
