@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import decimal
 import math
 
@@ -47,7 +46,3 @@ def spark_rows(df) -> list[tuple]:
 
 def sql_rows(con, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
-
-
-def is_date(v) -> bool:
-    return isinstance(v, datetime.date)
