@@ -1,9 +1,9 @@
 """Customer behaviour: recency, frequency and spend, scored and clustered.
 
 Both segmentations start from one aggregation per customer email. Scores are
-exact quintile-style ranks computed with a distributed prefix sum (see
-``functions.ranking``); clusters come from Spark ML's k-means on standardized,
-log-scaled features.
+exact quintile-style ranks computed with one distributed prefix sum for all
+three measures (see ``functions.ranking``); clusters come from Spark ML's
+k-means on standardized, log-scaled features.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.ranking import values_below
+from salesmart.functions.ranking import values_below_many
 
 AS_OF = datetime.date(2025, 1, 1)
 
@@ -33,28 +33,32 @@ def rfm_measures(wide: DataFrame, as_of: datetime.date = AS_OF) -> DataFrame:
                 .alias("monetary")))
 
 
-def _score(df: DataFrame, measure: str, worse_is_larger: bool, name: str, total: str
-           ) -> DataFrame:
-    """score = 1 + floor(5 * (customers strictly worse) / N), joined back per value."""
-    below = values_below(df, measure, "_worse", descending=worse_is_larger)
-    return (df.join(below, measure, "left")
-            .withColumn(name, (F.lit(1) + F.floor(F.lit(5) * F.col("_worse") / F.col(total)))
-                        .cast("int"))
-            .drop("_worse"))
+# The three measures, whether a larger value is worse, and their score columns.
+RFM_MEASURES = [("recency_days", True, "r_score"), ("frequency", False, "f_score"),
+                ("monetary", False, "m_score")]
 
 
 def customer_rfm_segments(wide: DataFrame, as_of: datetime.date = AS_OF) -> DataFrame:
     """RFM scores 1-5 per customer and the three-digit segment 100r + 10f + m.
 
-    Worse means a larger recency, a smaller frequency or a smaller spend; equal
-    values share a score.
+    score = 1 + floor(5 * (customers strictly worse) / N). Worse means a larger
+    recency, a smaller frequency or a smaller spend; equal values share a score.
+    The counts of worse customers for all three measures come from one
+    distributed prefix sum over their distinct values, joined back per measure.
     """
     measures = rfm_measures(wide, as_of)
     n = measures.agg(F.count(F.lit(1)).alias("_total"))
     scored = measures.crossJoin(F.broadcast(n))
-    scored = _score(scored, "recency_days", True, "r_score", "_total")
-    scored = _score(scored, "frequency", False, "f_score", "_total")
-    scored = _score(scored, "monetary", False, "m_score", "_total")
+    below = values_below_many(measures, [(c, desc) for c, desc, _ in RFM_MEASURES])
+    for i, (col, desc, name) in enumerate(RFM_MEASURES):
+        value = F.col(col).cast("decimal(38,2)")
+        worse = below.where(F.col("_m") == i).select(F.col("_v").alias("_key"),
+                                                    F.col("below").alias("_worse"))
+        scored = (scored.withColumn("_key", -value if desc else value)
+                  .join(worse, "_key", "left")
+                  .withColumn(name, (F.lit(1) + F.floor(F.lit(5) * F.col("_worse")
+                                                        / F.col("_total"))).cast("int"))
+                  .drop("_key", "_worse"))
     return scored.select(
         "customer_email", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
         (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("int")

@@ -50,3 +50,19 @@ def test_one_tuple_per_key_rules(spark, rows):
     keys = {r[0] for r in distinct if r[0] is not None}
     assert sorted(r[0] for r in out if r[0] is not None) == sorted(keys)
     assert {r for r in out if r[0] is None} == {r for r in distinct if r[0] is None}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)),
+                               st.one_of(st.none(), st.integers(0, 4))), max_size=30),
+       parts=st.integers(1, 4))
+def test_many_measures_match_single_measures(spark, rows, parts):
+    from salesmart.functions.ranking import values_below_many
+    df = spark.createDataFrame(rows, "a int, b int")
+    got = {(r._m, float(r._v)): r.below
+           for r in values_below_many(df, [("a", True), ("b", False)], parts).collect()}
+    a = [r[0] for r in rows if r[0] is not None]
+    b = [r[1] for r in rows if r[1] is not None]
+    want = {(0, float(-v)): sum(1 for x in a if x > v) for v in set(a)}
+    want.update({(1, float(v)): sum(1 for x in b if x < v) for v in set(b)})
+    assert got == want
