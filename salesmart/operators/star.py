@@ -66,22 +66,27 @@ def build_dimension(wide: DataFrame, spec: DimSpec) -> DataFrame:
 
 
 def dim_customer(wide: DataFrame) -> DataFrame:
+    """Customer dimension: one tuple per non-null email, every distinct null-email tuple."""
     return build_dimension(wide, CUSTOMER)
 
 
 def dim_seller(wide: DataFrame) -> DataFrame:
+    """Seller dimension: one tuple per non-null email, every distinct null-email tuple."""
     return build_dimension(wide, SELLER)
 
 
 def dim_product(wide: DataFrame) -> DataFrame:
+    """Product dimension: every distinct tuple of the eight product attributes."""
     return build_dimension(wide, PRODUCT)
 
 
 def dim_store(wide: DataFrame) -> DataFrame:
+    """Store dimension: one tuple per non-null name, every distinct null-name tuple."""
     return build_dimension(wide, STORE)
 
 
 def dim_supplier(wide: DataFrame) -> DataFrame:
+    """Supplier dimension: one tuple per non-null name, every distinct null-name tuple."""
     return build_dimension(wide, SUPPLIER)
 
 

@@ -140,37 +140,46 @@ def mart_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Approximate dashboards and customer analytics.
 def approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per customer country (HyperLogLog++)."""
     return approximate.approx_customers_by_country(read_wide(spark, tables_dir))
 
 
 def approx_check_quantiles_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: priced sales count, approximate median and 90th percentile check."""
     return approximate.approx_check_quantiles_by_store(read_wide(spark, tables_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer, scored 1-5, with the RFM segment."""
     return customers.customer_rfm_segments(read_wide(spark, tables_dir))
 
 
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour clusters of customers from recency, frequency and spend (k-means)."""
     return customers.customer_kmeans_segments(read_wide(spark, tables_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue forecast with a 95% band for the twelve months after the history."""
     return forecast.monthly_revenue_forecast(read_wide(spark, tables_dir))
 
 
 def id_email_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer email with the component of emails tied to it by shared source ids."""
     return components.email_components(read_wide(spark, tables_dir))
 
 
 # Data-quality findings behind the star load's losses and repeats.
 def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails written in several ways (case, surrounding blanks), per normalized email."""
     return quality.customer_email_variants(read_wide(spark, tables_dir))
 
 
 def product_match_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product match keys with several weight or material versions, and their sales."""
     return quality.product_match_collisions(read_wide(spark, tables_dir))
 
 
 def sale_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and revenue of suspicious sale lines, one row per kind."""
     return quality.sale_anomalies(read_wide(spark, tables_dir))
