@@ -88,9 +88,9 @@ def fit_and_forecast(hist: DataFrame, horizon: int = 12) -> DataFrame:
         F.coalesce(F.avg("_within"), F.lit(0.0)).alias("sigma2"),
         F.coalesce(F.var_samp("effect"), F.lit(0.0)).alias("_between"),
         F.avg("n_m").alias("_n_avg"))
+    noise_of_means = F.coalesce(F.try_divide(F.col("sigma2"), F.col("_n_avg")), F.lit(0.0))
     spread = spread.withColumn(
-        "tau2", F.greatest(F.lit(0.0), F.col("_between")
-                           - F.coalesce(F.try_divide(F.col("sigma2"), F.col("_n_avg")), F.lit(0.0))))
+        "tau2", F.greatest(F.lit(0.0), F.col("_between") - noise_of_means))
     weight = F.coalesce(F.try_divide(
         F.col("tau2"), F.col("tau2") + F.try_divide(F.col("sigma2"), F.col("n_m"))),
         F.when(F.col("sigma2") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))

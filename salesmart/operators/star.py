@@ -149,7 +149,8 @@ def with_match_count(wide: DataFrame) -> DataFrame:
     for c in [*[s.key for s in KEYED_DIMENSIONS], *PRODUCT_MATCH_COLS]:
         complete = complete & F.col(c).isNotNull()
     matched = (wide.where(complete).join(counts, PRODUCT_MATCH_COLS, "left")
-               .withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")))
+               .withColumn("match_count",
+                           F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint")))
     unmatched = wide.where(~complete).withColumn("match_count", F.lit(0).cast("bigint"))
     return matched.unionByName(unmatched)
 

@@ -111,18 +111,22 @@ def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_dim_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored customers plus the absent customers of the wide rows, written anew."""
     stored = read_table(spark, tables_dir, "dim_customer")
-    return star_load.customer_dim_merge(spark, stored, read_wide(spark, tables_dir), scratch_path(spark, "customers"))
+    target = scratch_path(spark, "customers")
+    return star_load.customer_dim_merge(spark, stored, read_wide(spark, tables_dir), target)
 
 
 def star_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the wide rows as one batch into the stored star; rows before and inserted."""
-    return star_load.star_incremental_load(spark, read_star(spark, tables_dir), read_wide(spark, tables_dir),
-                scratch_path(spark, "star-loads"), batch_id=f"{tables_dir}/sale_records")
+    target = scratch_path(spark, "star-loads")
+    return star_load.star_incremental_load(
+        spark, read_star(spark, tables_dir), read_wide(spark, tables_dir), target,
+        batch_id=f"{tables_dir}/sale_records")
 
 
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the six sales reports as tables and CSV; one status row per sink."""
-    return refresh.report_refresh(spark, read_wide(spark, tables_dir), scratch_path(spark, "reports"))
+    target = scratch_path(spark, "reports")
+    return refresh.report_refresh(spark, read_wide(spark, tables_dir), target)
 
 
 def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,12 +134,13 @@ def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "reports")
     refresh.report_refresh(spark, read_wide(spark, tables_dir), target)
     return sinks.read_back(spark, f"{target}/tables/top_products", 10,
-                     order=["total_revenue", "product_name", "product_category"])
+                           order=["total_revenue", "product_name", "product_category"])
 
 
 def mart_refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every mart report as its own table; rows per report."""
-    return refresh.mart_refresh_all(spark, read_wide(spark, tables_dir), scratch_path(spark, "marts"))
+    target = scratch_path(spark, "marts")
+    return refresh.mart_refresh_all(spark, read_wide(spark, tables_dir), target)
 
 
 # Approximate dashboards and customer analytics.
