@@ -26,10 +26,12 @@ READ_ONLY_JOBS = [
     "star_category_sales", "star_pet_type_sales", "star_unique_key_violations",
     "star_orphan_keys", "approx_customers_by_country", "approx_check_quantiles_by_store",
     "customer_email_variants", "product_match_collisions", "seller_summary", "sale_anomalies",
+    "customer_rfm_segments", "monthly_revenue_forecast", "id_email_components",
+    "customer_kmeans_segments",
 ]
 
 # Windows without a partition are allowed only over one row per calendar month.
-MONTHLY_WINDOWS = {"period_revenue_comparison"}
+MONTHLY_WINDOWS = {"period_revenue_comparison", "monthly_revenue_forecast"}
 
 # Jobs that need every column of the wide table.
 ALL_COLUMNS = {"profile_preview", "wide_duplicate_summary"}
