@@ -36,8 +36,9 @@ def scramble(x: np.ndarray) -> np.ndarray:
 class Words:
     """Words of consecutive texts.
 
-    ``first[i]`` to ``first[i + 1]`` are the words of text i; ``start`` and ``stop``
-    their places in ``raw``; ``hash`` ignores the case of A-Z.
+    ``border[i]`` to ``border[i + 1]`` are the bytes of text i in ``raw``, and
+    ``first[i]`` to ``first[i + 1]`` its words; ``start`` and ``stop`` are the places
+    of words in ``raw``; ``hash`` ignores the case of A-Z.
     """
 
     def __init__(self, raw: np.ndarray, borders: np.ndarray, in_word: np.ndarray):
@@ -49,6 +50,7 @@ class Words:
         ends = inside.copy()
         ends[:-1] &= ~inside[1:] | begins[1:]
         self.raw = raw
+        self.border = borders
         self.start = np.flatnonzero(begins)
         self.stop = np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, borders)
