@@ -83,7 +83,7 @@ def _grams(text: Column, mark: str) -> Column:
 
 
 def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "verdict",
-               buckets: int = 1 << 16) -> PipelineModel:
+               buckets: int = 1 << 14) -> PipelineModel:
     """Train the classifier on labelled URLs; each verdict is ``allow`` or ``block``.
 
     It blocks from a probability of 0.75 on, as most URLs that no rule covers are fine.
@@ -95,7 +95,7 @@ def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "ve
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=buckets, binary=True),
         LogisticRegression(featuresCol="counts", labelCol="label", regParam=0.02, standardization=False,
-                           predictionCol="blocked", threshold=0.75, maxIter=60),
+                           predictionCol="blocked", threshold=0.75, maxIter=25),
     ]).fit(known)
 
 
@@ -110,7 +110,7 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     def each(*values: str) -> Column:
         return F.explode(F.array(*map(F.lit, values)))
 
-    return (spark.range(1).select(F.inline(names))
+    return (spark.range(0, 1, 1, 1).select(F.inline(names))
             .withColumn("ending", each("com", "net", "org")).withColumn("language", each("en", "de", "fr", "es"))
             .select(F.format_string("https://%s.example.%s/%s/1", "name", "ending", "language").alias("url"), "verdict"))
 
