@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Times that a source may be read from start to end.
 MAX_PASSES = 3
 # Documents that a slice of the running sum holds on average.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:
