@@ -1,15 +1,7 @@
 """Customer emails tangled through shared source customer ids.
 
-The graph is bipartite: emails on one side, source customer ids on the other, an
-edge wherever a row carries both. Connected components are found by min-label
-propagation as DataFrame joins and aggregations: every email starts labelled with
-itself; each round, an id takes the smallest label among its emails and each
-email the smallest label among its ids, and then jumps to its label's own label
-(pointer jumping), which shortens long chains geometrically instead of by two
-hops a round. Labels are always emails of the same component and only decrease;
-the loop stops when a round changes none. Each round's labels are checkpointed to
-the shared checkpoint folder, so lineage stays short and a lost executor
-recomputes one round, not the whole history.
+Every source id ties its emails to the smallest of them; the connected components
+of these ties are the customers that the ids conflate.
 """
 
 from __future__ import annotations
@@ -17,46 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.components import connected_components
+from salesmart.session import stored
+
 
 def email_id_edges(wide: DataFrame) -> DataFrame:
     return (wide.where(F.col("customer_email").isNotNull() & F.col("sale_customer_id").isNotNull())
             .select("customer_email", "sale_customer_id").distinct())
 
 
-def email_components(wide: DataFrame, max_rounds: int = 200) -> DataFrame:
+def email_components(wide: DataFrame) -> DataFrame:
     """(customer_email, component, component_size) for every non-null email.
 
     ``component`` is the smallest email of the component in code-point order
     (Spark compares strings by their UTF-8 bytes, which orders code points).
     """
-    edges = email_id_edges(wide).checkpoint()
+    edges = stored(email_id_edges(wide), "email-ids")
+    first = edges.groupBy("sale_customer_id").agg(F.min("customer_email").alias("first"))
+    found = connected_components(edges.join(first, "sale_customer_id"), "customer_email", "first")
     labels = (wide.where(F.col("customer_email").isNotNull()).select("customer_email").distinct()
-              .withColumn("label", F.col("customer_email")).checkpoint())
-    for _ in range(max_rounds):
-        by_id = (edges.join(labels, "customer_email")
-                 .groupBy("sale_customer_id").agg(F.min("label").alias("_id_label")))
-        proposed = (edges.join(by_id, "sale_customer_id")
-                    .groupBy("customer_email").agg(F.min("_id_label").alias("_proposed")))
-        stepped = (labels.join(proposed, "customer_email", "left")
-                   .select("customer_email", F.col("label").alias("_old"),
-                           F.least(F.col("label"), F.coalesce(F.col("_proposed"), F.col("label")))
-                           .alias("label")))
-        # Pointer jumping: the label's own label is in the same component.
-        hop = stepped.select(F.col("customer_email").alias("label"),
-                             F.col("label").alias("_hop"))
-        new_labels = (stepped.join(hop, "label", "left")
-                      .select("customer_email",
-                              F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label")))
-                              .alias("label"), "_old")
-                      .withColumn("_changed", F.col("label") < F.col("_old"))
-                      .drop("_old")
-                      .checkpoint())
-        changed = new_labels.where(F.col("_changed")).limit(1).count()
-        labels = new_labels.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_email", F.col("label").alias("component"), "component_size"))
+              .join(found.withColumnRenamed("node", "customer_email"), "customer_email", "left")
+              .select("customer_email", F.coalesce("component", "customer_email").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("customer_email", "component", "component_size")

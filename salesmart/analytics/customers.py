@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.ranking import values_below_many
+from salesmart.schemas import PLACEHOLDER_DATES
 
 AS_OF = datetime.date(2025, 1, 1)
 
@@ -66,17 +67,20 @@ def customer_rfm_segments(wide: DataFrame, as_of: datetime.date = AS_OF) -> Data
 
 
 def customer_kmeans_segments(wide: DataFrame, k: int = 4, seed: int = 7,
-                             as_of: datetime.date = AS_OF) -> DataFrame:
+                             as_of: datetime.date | None = None) -> DataFrame:
     """Behaviour clusters of customers from recency, frequency and spend.
 
     Features are recency in days and the logarithms of frequency and spend,
     standardized so no measure dominates by its unit. Clusters are numbered 0..k-1
     by ascending mean spend of their centre, so labels read as value tiers and do
-    not depend on k-means' internal order. Only the k centres reach the driver.
+    not depend on k-means' internal order. Recency counts back from ``as_of``, by
+    default the newest known sale date. Only the k centres reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    wide = wide.where(~F.col("sale_date").isin(*PLACEHOLDER_DATES))
+    as_of = as_of or wide.agg(F.max("sale_date")).first()[0] or AS_OF
     measures = rfm_measures(wide, as_of).select(
         "customer_email", "recency_days", "frequency", "monetary",
         F.col("recency_days").cast("double").alias("_r"),

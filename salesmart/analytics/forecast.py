@@ -1,9 +1,8 @@
 """Monthly revenue forecast for seasonality planning.
 
 Revenue is summed per calendar month on the cluster; what remains is one row per
-month, so the model is small whatever the data size. The history used is the
-longest run of consecutive months with sales, which leaves out stray far-off
-dates (test rows in 1970 or 2099) that would otherwise bend the trend.
+month, so the model is small whatever the data size. The history is every month
+with sales; only the two dates that stand for an unknown one are left out.
 
 The model is additive - mean level, linear trend, month-of-year effect - with
 both refinements earning their place from the data:
@@ -22,25 +21,20 @@ All estimates are aggregations and joins over the monthly rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.marts import monthly_revenue
+from salesmart.schemas import PLACEHOLDER_DATES
 
 
 def history(wide: DataFrame) -> DataFrame:
-    """Monthly revenue of the longest run of consecutive months with sales.
+    """Monthly revenue of all months with sales; months in between may be missing.
 
-    Gaps-and-islands: month_index minus its row number is constant along a run.
-    The window runs over one row per month, so it is unpartitioned but tiny.
+    Sales of an unknown date, stored as one of ``PLACEHOLDER_DATES``, belong to no month.
     """
-    monthly = monthly_revenue(wide).where(F.col("total_revenue").isNotNull())
-    runs = monthly.withColumn(
-        "_run", F.col("month_index") - F.row_number().over(Window.orderBy("month_index")))
-    sizes = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_len"),
-                                     F.max("month_index").alias("_end"))
-    best = sizes.orderBy(F.col("_len").desc(), F.col("_end").desc()).limit(1).select("_run")
-    return runs.join(F.broadcast(best), "_run").drop("_run")
+    dated = wide.where(~F.col("sale_date").isin(*PLACEHOLDER_DATES))
+    return monthly_revenue(dated).where(F.col("total_revenue").isNotNull())
 
 
 def fit_and_forecast(hist: DataFrame, horizon: int = 12) -> DataFrame:

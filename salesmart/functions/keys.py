@@ -1,17 +1,13 @@
 """Surrogate keys.
 
-Two kinds. Dense keys (``with_dense_key``) number rows 1..n in a given order and
-are reproducible: dimensions use them, so a rebuild or a rerun of a load assigns
-the same ids. Sparse keys (``with_surrogate_key``) come from
-``monotonically_increasing_id`` - the task's partition index in the upper bits,
-the row's position in the lower bits - and need no shuffle at all; the fact uses
-them. Sparse values depend on the partitioning, so a table keyed that way is
-written before its keys are used elsewhere.
+Keys come from ``monotonically_increasing_id`` - the task's partition index in the
+upper bits, the row's position in the lower bits - and need no shuffle. Their values
+depend on the partitioning, so a table is written before its keys are used elsewhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,42 +32,3 @@ def with_keys_after(df: DataFrame, name: str, existing: DataFrame) -> DataFrame:
     offset = max_key(existing, name)
     joined = df.crossJoin(F.broadcast(offset))
     return with_surrogate_key(joined, name, F.col("_max_key")).drop("_max_key")
-
-
-def with_dense_key(df: DataFrame, name: str, order: list[str], after: Column | int = 0
-                   ) -> DataFrame:
-    """Prepend keys ``after + 1 .. after + n``, numbered in ``order`` (ascending, nulls first).
-
-    Rebuilding from the same rows gives the same keys. A global row_number would
-    move every row into one task; instead rows are range-partitioned on ``order``
-    and checkpointed (so the sampled range bounds stay fixed), numbered within
-    their partition, and shifted by the sizes of the partitions before them - a
-    table of one row per partition, broadcast back. Rows equal on ``order`` get
-    distinct keys in either order.
-    """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    ranged = (df.repartitionByRange(parts, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    local = ranged.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*order)))
-    base = after if isinstance(after, Column) else F.lit(int(after))
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.select(
-        (base.cast("bigint") + F.col("_offset") + F.col("_rn")).cast("bigint").alias(name),
-        *cols)
-
-
-def with_dense_keys_after(df: DataFrame, name: str, order: list[str], existing: DataFrame
-                          ) -> DataFrame:
-    """Dense keys for new rows, continuing above every key of ``existing``."""
-    offset = max_key(existing, name)
-    joined = df.crossJoin(F.broadcast(offset))
-    keyed = with_dense_key(joined, name, order, F.col("_max_key"))
-    return keyed.drop("_max_key")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import stored
+
 from salesmart.functions.columns import (
     mean, revenue, sale_month, sale_year, sales_totals, tie_break, top_k,
 )
@@ -279,40 +281,27 @@ def supplier_summary(wide: DataFrame) -> DataFrame:
     )
 
 
-def _duplicate_counts(row_count, distinct_rows, repeated_groups, spark) -> DataFrame:
-    return spark.createDataFrame(
-        [(row_count, distinct_rows, repeated_groups, row_count - distinct_rows)],
-        "row_count bigint, distinct_rows bigint, repeated_groups bigint, surplus_rows bigint")
-
-
-def wide_duplicate_summary(wide: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def wide_duplicate_summary(wide: DataFrame) -> DataFrame:
     """Exact repeated rows over all columns (nulls equal): counts of rows and groups.
 
     Grouping by every column would shuffle every full row. Instead rows are first
     grouped by a 96-bit hash of the whole row (xxhash64 and murmur3), which moves
     about twenty bytes per row. Equal rows have equal hashes, so a row whose hash
-    occurs once is unique; only rows sharing a hash are grouped exactly, reached
-    through a broadcast of their hashes. When more than ``broadcast_limit`` hashes
-    repeat, the exact grouping runs over all rows instead.
+    occurs once is unique; only rows sharing a hash are grouped exactly.
     """
-    spark = wide.sparkSession
     cols = [F.col(c) for c in wide.columns]
     hashed = wide.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
-    shared = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
-              .where(F.col("_c") > 1).checkpoint())
-    n_shared, rows_shared = shared.agg(F.count(F.lit(1)), F.sum("_c")).first()
-    if n_shared > broadcast_limit:
-        groups = wide.groupBy(*wide.columns).agg(F.count(F.lit(1)).alias("_c"))
-        row_count, distinct_rows, repeated = groups.agg(
-            F.coalesce(F.sum("_c"), F.lit(0)), F.count(F.lit(1)),
-            F.count(F.when(F.col("_c") > 1, 1))).first()
-        return _duplicate_counts(row_count, distinct_rows, repeated, spark)
-    row_count = wide.count()
-    candidates = hashed.join(F.broadcast(shared.select("_h1", "_h2")), ["_h1", "_h2"], "left_semi")
-    exact = candidates.groupBy(*wide.columns).agg(F.count(F.lit(1)).alias("_c"))
-    groups, repeated = exact.agg(F.count(F.lit(1)), F.count(F.when(F.col("_c") > 1, 1))).first()
-    singles = row_count - (rows_shared or 0)
-    return _duplicate_counts(row_count, singles + groups, repeated, spark)
+    hashes = stored(hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")), "row-hashes")
+    shared = stored(hashes.where("_c > 1").select("_h1", "_h2"), "repeated-hashes")
+    exact = (hashed.join(shared, ["_h1", "_h2"], "left_semi")
+             .groupBy(*wide.columns).agg(F.count(F.lit(1)).alias("_c")))
+    single = hashes.where("_c = 1").agg(F.count(F.lit(1)).alias("single"))
+    repeated = exact.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("groups"),
+                         F.count(F.when(F.col("_c") > 1, 1)).alias("repeated_groups"))
+    return single.crossJoin(repeated).select(
+        (F.col("single") + F.col("rows")).alias("row_count"),
+        (F.col("single") + F.col("groups")).alias("distinct_rows"), "repeated_groups",
+        (F.col("rows") - F.col("groups")).alias("surplus_rows"))
 
 
 # Reference SQL (DuckDB dialect) stating what each mart report returns.

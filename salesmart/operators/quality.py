@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.schemas import PRODUCT_MATCH_COLS
+from salesmart.schemas import KEYED_DIMENSIONS, PRODUCT_MATCH_COLS
 
 
 def customer_email_variants(wide: DataFrame) -> DataFrame:
@@ -33,13 +33,15 @@ def product_match_collisions(wide: DataFrame) -> DataFrame:
 
     A sale matches products on six attributes, so each extra version of a key
     repeats every sale of that key in the fact. One row per such key: versions,
-    the sales that will repeat, and their revenue.
+    the sales that will repeat, and their revenue. Sales without one of the other
+    natural keys never reach the fact, so they do not count.
     """
     keyed = wide.where(F.greatest(*[F.col(c).isNull() for c in PRODUCT_MATCH_COLS]) == F.lit(False))
     versions = (keyed.select(*PRODUCT_MATCH_COLS, "product_weight", "product_material").distinct()
                 .groupBy(*PRODUCT_MATCH_COLS).agg(F.count(F.lit(1)).alias("versions"))
                 .where(F.col("versions") > 1))
-    sales = keyed.groupBy(*PRODUCT_MATCH_COLS).agg(
+    loaded = keyed.dropna(subset=[s.key for s in KEYED_DIMENSIONS])
+    sales = loaded.groupBy(*PRODUCT_MATCH_COLS).agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum("sale_total_price").cast("decimal(20,2)").alias("revenue"))
     return versions.join(sales, PRODUCT_MATCH_COLS)
@@ -49,6 +51,9 @@ def product_match_collisions(wide: DataFrame) -> DataFrame:
 ANOMALIES = [
     ("null_sale_date", "sale_date IS NULL"),
     ("null_customer_email", "customer_email IS NULL"),
+    ("null_seller_email", "seller_email IS NULL"),
+    ("null_store_name", "store_name IS NULL"),
+    ("null_supplier_name", "supplier_name IS NULL"),
     ("null_total_price", "sale_total_price IS NULL"),
     ("null_quantity", "sale_quantity IS NULL"),
     ("zero_quantity", "sale_quantity = 0"),
@@ -103,7 +108,8 @@ v AS (SELECT product_name, product_brand, product_price, product_category, produ
       GROUP BY ALL HAVING count(*) > 1),
 s AS (SELECT product_name, product_brand, product_price, product_category, product_color,
              product_size, count(*) AS sales, CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS revenue
-      FROM k GROUP BY ALL)
+      FROM k WHERE customer_email IS NOT NULL AND seller_email IS NOT NULL
+               AND store_name IS NOT NULL AND supplier_name IS NOT NULL GROUP BY ALL)
 SELECT v.*, s.sales, s.revenue FROM v JOIN s USING (product_name, product_brand, product_price,
                                                  product_category, product_color, product_size)
 """

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import with_dense_key, with_surrogate_key
+from salesmart.functions.keys import with_surrogate_key
 from salesmart.schemas import (
     CUSTOMER, DIMENSIONS, FACT_COLUMNS, KEYED_DIMENSIONS, PRODUCT, PRODUCT_MATCH_COLS, SELLER,
     STORE, SUPPLIER, DimSpec,
@@ -57,7 +57,7 @@ def to_dimension_table(rows: DataFrame, spec: DimSpec, key_after=0) -> DataFrame
     """Rename to the dimension's columns and prepend dense keys, numbered in
     column order so that the same rows always get the same ids."""
     renamed = rows.select(*[F.col(w).alias(d) for w, d in spec.rename_map().items()])
-    return with_dense_key(renamed, spec.id_col, spec.dim_cols, key_after)
+    return with_surrogate_key(renamed, spec.id_col, key_after)
 
 
 def build_dimension(wide: DataFrame, spec: DimSpec) -> DataFrame:
@@ -90,30 +90,25 @@ def dim_supplier(wide: DataFrame) -> DataFrame:
     return build_dimension(wide, SUPPLIER)
 
 
-def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame],
-                     broadcast_rows: int = 2_000_000) -> DataFrame:
+def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Join sales to stored dimensions (in dimension column names) on natural keys.
 
     Returns the sale's measures, every dimension's surrogate key and the matched
     natural keys and product attributes. Equality joins never match nulls, so a
     sale with a null key drops out; a key stored twice matches twice.
 
-    Each sort-merge join would shuffle the sales again, so a dimension of at most
-    ``broadcast_rows`` rows (counted from the stored table) is broadcast; larger
-    ones are left to Spark's own size-based choice, and adaptive execution splits
-    skewed partitions of the joins that do shuffle.
+    The dimensions are stored tables, so Spark knows their size in bytes and
+    broadcasts those below its limit; adaptive execution splits skewed partitions
+    of the joins that do shuffle.
     """
-    def sized(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if df.count() <= broadcast_rows else df
-
     needed = list(dict.fromkeys(c for spec in DIMENSIONS for c in spec.wide_cols))
     out = wide.select(*needed, "sale_date", "sale_quantity", "sale_total_price")
     for spec in KEYED_DIMENSIONS:
-        d = sized(dims[spec.table])
+        d = dims[spec.table]
         dkey = spec.dim_key
         out = out.join(d.select(spec.id_col, F.col(dkey).alias("_k")),
                        F.col(spec.key) == F.col("_k"), "inner").drop("_k")
-    prod = sized(dims[PRODUCT.table]).select(
+    prod = dims[PRODUCT.table].select(
         PRODUCT.id_col, *[F.col(c).alias(f"_p_{c}") for c in PRODUCT.dim_cols])
     cond = [F.col(c) == F.col(f"_p_{c}") for c in PRODUCT_MATCH_COLS]
     out = out.drop("product_weight", "product_material").join(prod, cond, "inner")
@@ -155,31 +150,6 @@ def with_match_count(wide: DataFrame) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
-def fact_sales_build(wide: DataFrame) -> DataFrame:
-    """Fact rows of a star built from these wide rows, with matched natural keys.
-
-    A dimension built from the same rows holds every non-null natural key exactly
-    once, so matching customers, sellers, stores and suppliers reduces to a
-    non-null test; only the product match can multiply rows. That leaves a single
-    join, against the distinct product tuples.
-    """
-    keyed = wide
-    for spec in KEYED_DIMENSIONS:
-        keyed = keyed.where(F.col(spec.key).isNotNull())
-    products = dimension_tuples(wide, PRODUCT).select(
-        *[F.col(c).alias(f"_p_{c}") for c in PRODUCT.wide_cols])
-    cond = [F.col(c) == F.col(f"_p_{c}") for c in PRODUCT_MATCH_COLS]
-    matched = keyed.select("customer_email", "seller_email", "store_name", "supplier_name",
-                           *PRODUCT_MATCH_COLS, "sale_date", "sale_quantity",
-                           "sale_total_price").join(products, cond, "inner")
-    shaped = matched.select(
-        "customer_email", "seller_email", "store_name", "supplier_name",
-        *[F.col(f"_p_{c}").alias(c) for c in PRODUCT.wide_cols],
-        "sale_date", F.col("sale_quantity").alias("quantity"),
-        F.col("sale_total_price").alias("total_amount"))
-    return with_surrogate_key(shaped, "sale_id")
-
-
 def fact_match_audit(wide: DataFrame) -> DataFrame:
     """Wide rows and their revenue by how many fact rows each one yields."""
     return (with_match_count(wide).groupBy("match_count")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import DIMENSIONS, FACT_TABLE, KEYED_DIMENSIONS
+from salesmart.session import stored
 
 # (table, column, kind): primary keys must be unique and non-null; natural keys
 # must be unique among non-null values.
@@ -48,21 +49,24 @@ def star_unique_key_violations(star: dict[str, DataFrame]) -> DataFrame:
 def star_orphan_keys(star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null foreign keys have no dimension row.
 
-    The fact is unpivoted into (sale_id, key_column, key_value) and anti-joined in
-    one pass against the union of all dimension ids, tagged with the fact column
-    they serve: one shuffle of narrow rows instead of five joins of the fact.
+    The fact is first reduced to its distinct foreign keys, which combine before the
+    shuffle, and these are compared with the dimensions. Only the few keys left over
+    then fetch their fact rows.
     """
     fact = star[FACT_TABLE]
-    refs = fact.select("sale_id", F.explode(F.array(*[
-        F.struct(F.lit(fk).alias("key_column"), F.col(fk).cast("bigint").alias("key_value"))
-        for fk, _ in FOREIGN_KEYS])).alias("_r")).select("sale_id", "_r.key_column", "_r.key_value")
-    refs = refs.where(F.col("key_value").isNotNull())
+
+    def references(*extra: str) -> DataFrame:
+        return fact.select(*extra, F.explode(F.array(*[
+            F.struct(F.lit(fk).alias("key_column"), F.col(fk).cast("bigint").alias("key_value"))
+            for fk, _ in FOREIGN_KEYS])).alias("_r")).select(*extra, "_r.*").where("key_value is not null")
+
     ids = None
     for fk, table in FOREIGN_KEYS:
         part = star[table].select(F.lit(fk).alias("key_column"),
                                   F.col(fk).cast("bigint").alias("key_value"))
         ids = part if ids is None else ids.unionByName(part)
-    return (refs.join(ids, ["key_column", "key_value"], "left_anti")
+    lost = stored(references().distinct().join(ids, ["key_column", "key_value"], "left_anti"), "lost-keys")
+    return (references("sale_id").join(lost, ["key_column", "key_value"], "left_semi")
             .select("sale_id", "key_column", "key_value"))
 
 

@@ -13,6 +13,7 @@ from salesmart.operators import (
     approximate, marts, profiling, quality, reports, star, star_checks, star_queries,
 )
 from salesmart.plans import refresh, star_load
+from salesmart.schemas import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
 from salesmart.session import scratch_path
 from salesmart.sources import sinks
 from salesmart.sources.tables import read_star, read_table, read_wide
@@ -81,13 +82,7 @@ profile_lowest_ids = _wide_job(profiling.profile_lowest_ids)
 profile_id_histogram = _wide_job(profiling.profile_id_histogram)
 profile_key_conflicts = _wide_job(profiling.profile_key_conflicts)
 
-# Star construction from the wide table (not written; see plans.star for the writers).
-dim_customer_build = _wide_job(star.dim_customer)
-dim_seller_build = _wide_job(star.dim_seller)
-dim_product_build = _wide_job(star.dim_product)
-dim_store_build = _wide_job(star.dim_store)
-dim_supplier_build = _wide_job(star.dim_supplier)
-fact_sales_build = _wide_job(star.fact_sales_build)
+# How the fact load treats the wide rows.
 fact_match_audit = _wide_job(star.fact_match_audit)
 wide_star_reconciliation = _wide_job(star.wide_star_reconciliation)
 
@@ -108,6 +103,36 @@ def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_load.star_build(spark, read_wide(spark, tables_dir), scratch_path(spark, "star"))
 
 
+def dim_customer_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the customer dimension: one tuple per email, every distinct tuple without one."""
+    return star_load.dimension_build(read_wide(spark, tables_dir), CUSTOMER, scratch_path(spark, "dimensions"))
+
+
+def dim_seller_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the seller dimension: one tuple per email, every distinct tuple without one."""
+    return star_load.dimension_build(read_wide(spark, tables_dir), SELLER, scratch_path(spark, "dimensions"))
+
+
+def dim_product_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the product dimension: every distinct tuple of the eight product attributes."""
+    return star_load.dimension_build(read_wide(spark, tables_dir), PRODUCT, scratch_path(spark, "dimensions"))
+
+
+def dim_store_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the store dimension: one tuple per name, every distinct tuple without one."""
+    return star_load.dimension_build(read_wide(spark, tables_dir), STORE, scratch_path(spark, "dimensions"))
+
+
+def dim_supplier_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the supplier dimension: one tuple per name, every distinct tuple without one."""
+    return star_load.dimension_build(read_wide(spark, tables_dir), SUPPLIER, scratch_path(spark, "dimensions"))
+
+
+def fact_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the star with its fact table; the facts with what they matched."""
+    return star_load.fact_sales_build(spark, read_wide(spark, tables_dir), scratch_path(spark, "star"))
+
+
 def customer_dim_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored customers plus the absent customers of the wide rows, written anew."""
     stored = read_table(spark, tables_dir, "dim_customer")
@@ -130,9 +155,10 @@ def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the sales reports, then read back up to 10 rows of the top-products table."""
+    """Publish the top-products report, then read back up to 10 rows of its table."""
     target = scratch_path(spark, "reports")
-    refresh.report_refresh(spark, read_wide(spark, tables_dir), target)
+    top = reports.top_products(read_wide(spark, tables_dir))
+    sinks.publish_table(top, f"{target}/tables/top_products", ["total_revenue"], allow_nulls=True)
     return sinks.read_back(spark, f"{target}/tables/top_products", 10,
                            order=["total_revenue", "product_name", "product_category"])
 

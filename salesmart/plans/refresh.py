@@ -9,6 +9,7 @@ separate Spark jobs so a large cluster is not left idle between small reports.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -20,6 +21,8 @@ from salesmart.plans.mart_bases import mart_reports, shared_bases
 from salesmart.sources.catalog import register_tables
 from salesmart.sources.sinks import export_csv, publish_table
 
+LOG = logging.getLogger(__name__)
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("report_name", T.StringType(), False),
     T.StructField("sink", T.StringType(), False),
@@ -61,6 +64,13 @@ MART_REPORTS = [
 ]
 
 
+def _own_table(name: str, fmt: str, options: dict[str, str] | None) -> dict[str, str] | None:
+    """Sink options of one report; a database table is named for it."""
+    if fmt != "jdbc":
+        return options
+    return {**(options or {}), "dbtable": (options or {}).get("dbtable", "") + name}
+
+
 def _run_all(tasks, parallelism: int):
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda t: t(), tasks))
@@ -76,7 +86,8 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
     A sink that fails does not stop the others; the status rows report it. With
     ``database``, the report tables are registered in the catalog under it.
     ``table_format`` and ``table_options`` name any Spark data source for the
-    table sink (Parquet by default).
+    table sink (Parquet by default). In a database every report has a table of its
+    own name, after the ``dbtable`` of the options if they have one as a prefix.
     """
     computed = []
     for name, op, key in SALES_REPORTS:
@@ -88,8 +99,9 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
             src = reports.known_countries(df) if name == "customers_by_country" else df
             try:
                 status, n = publish_table(src, f"{target_dir}/tables/{name}", key,
-                                          fmt=table_format, options=table_options)
+                                          fmt=table_format, options=_own_table(name, table_format, table_options))
             except Exception:
+                LOG.exception("report %s was not published", name)
                 status, n = "failed", 0
             return (name, "table", status, n)
         return run
@@ -99,6 +111,7 @@ def report_refresh(spark: SparkSession, wide: DataFrame, target_dir: str,
             try:
                 status, n = export_csv(df, f"{target_dir}/csv/{name}")
             except Exception:
+                LOG.exception("report %s was not exported", name)
                 status, n = "failed", 0
             return (name, "csv", status, n)
         return run

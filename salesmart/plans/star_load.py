@@ -5,15 +5,15 @@ joined against the stored keys (surrogate keys are only meaningful once written)
 The build goes to a fresh folder and becomes visible through a commit record
 written after the integrity checks, so a stopped build never leaves a partial star.
 
-Incremental load: stored rows are never rewritten. Each batch writes only the
-rows it inserts, into a ``load=<batch>`` partition of every table, and commits
-last. A rerun of a committed batch inserts nothing; a rerun of an interrupted one
-overwrites its own partial partitions.
+Incremental load: stored rows are never rewritten. Every attempt to load a batch
+writes the rows it inserts to a folder of its own, and a commit record that names
+the folder comes last. Readers open committed folders only, so an attempt that
+stopped leaves nothing visible and its rerun starts afresh; a rerun of a committed
+batch inserts nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.keys import with_dense_keys_after, with_keys_after
+from salesmart.functions.keys import with_keys_after
 from salesmart.operators import star, star_checks, star_queries
 from salesmart.schemas import (
     CUSTOMER, DIMENSIONS, FACT_TABLE, KEYED_DIMENSIONS, PRODUCT, PRODUCT_MATCH_COLS, STAR_TABLES,
@@ -41,11 +41,6 @@ class StarIntegrityError(RuntimeError):
     pass
 
 
-def load_tag(batch_id: str) -> str:
-    """Partition value for a batch: text that partition discovery never reads as a number."""
-    return "b" + hashlib.sha1(batch_id.encode("utf-8")).hexdigest()[:16]
-
-
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -68,15 +63,13 @@ def check_star(stored: dict[str, DataFrame]) -> None:
 
 
 def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
-               database: str | None = None, fact_by_year: bool = False,
-               broadcast_rows: int = 2_000_000) -> DataFrame:
+               database: str | None = None, fact_by_year: bool = False) -> DataFrame:
     """Build, write, check and commit the star; return each table's row count.
 
     With ``database``, the committed tables are also registered in the catalog
     under that namespace. With ``fact_by_year``, the fact is stored in one folder
     per sale year (an extra ``sale_year`` column), so queries filtered on the year
-    read only the folders they need. Dimensions of at most ``broadcast_rows`` rows
-    are broadcast to the fact join.
+    read only the folders they need.
     """
     build_id = uuid.uuid4().hex
     base = f"{target_dir}/builds/{build_id}"
@@ -86,7 +79,7 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
         written = pool.map(lambda spec: _write(star.build_dimension(wide, spec),
                                                f"{base}/{spec.table}"), DIMENSIONS)
         stored: dict[str, DataFrame] = {s.table: df for s, df in zip(DIMENSIONS, written)}
-    fact = star.fact_table(star.match_dimensions(wide, stored, broadcast_rows))
+    fact = star.fact_table(star.match_dimensions(wide, stored))
     if fact_by_year:
         fact = fact.withColumn("sale_year", F.year("sale_date"))
     stored[FACT_TABLE] = _write(fact, f"{base}/{FACT_TABLE}",
@@ -102,6 +95,27 @@ def star_build(spark: SparkSession, wide: DataFrame, target_dir: str,
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+def dimension_build(wide: DataFrame, spec: DimSpec, target_dir: str) -> DataFrame:
+    """Write one dimension of the star to a new folder and return what was written."""
+    return _write(star.build_dimension(wide, spec), f"{target_dir}/{spec.table}-{uuid.uuid4().hex}")
+
+
+def fact_sales_build(spark: SparkSession, wide: DataFrame, target_dir: str) -> DataFrame:
+    """Build and commit the star, and return its facts with the keys and products they matched.
+
+    The stored fact holds the five surrogate foreign keys; joining the stored
+    dimensions by them gives back the natural keys and product attributes.
+    """
+    star_build(spark, wide, target_dir)
+    stored = read_built_star(spark, target_dir)
+    out = stored[FACT_TABLE]
+    for spec in DIMENSIONS:
+        shown = [spec.dim_key] if spec.key else spec.dim_cols
+        out = out.join(stored[spec.table].select(spec.id_col, *shown), spec.id_col)
+    return out.select("sale_id", *[s.dim_key for s in KEYED_DIMENSIONS], *PRODUCT.dim_cols,
+                      "sale_date", "quantity", "total_amount")
+
+
 def read_built_star(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
     """The most recently committed full build."""
     build_id = commit_log.latest(spark, f"{target_dir}/_commits")
@@ -129,8 +143,7 @@ def new_dimension_rows(stored: DataFrame, wide: DataFrame, spec: DimSpec) -> Dat
 
 def merge_dimension(stored: DataFrame, wide: DataFrame, spec: DimSpec) -> DataFrame:
     """Stored rows unchanged plus the new rows, keyed above every stored key."""
-    new = with_dense_keys_after(new_dimension_rows(stored, wide, spec), spec.id_col,
-                                spec.dim_cols, stored)
+    new = with_keys_after(new_dimension_rows(stored, wide, spec), spec.id_col, stored)
     return stored.select(*new.columns).unionByName(new)
 
 
@@ -144,30 +157,18 @@ def customer_dim_merge(spark: SparkSession, stored: DataFrame, wide: DataFrame,
 def read_loaded_star(spark: SparkSession, base: dict[str, DataFrame],
                      target_dir: str) -> dict[str, DataFrame]:
     """Stored tables plus the rows of every committed incremental batch."""
-    done = commit_log.committed(spark, f"{target_dir}/_loads").select("batch_id")
-    out = {}
-    for t, df in base.items():
-        path = f"{target_dir}/{t}"
-        try:
-            added = spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                out[t] = df
-                continue
-            raise
-        tags = done.select(F.concat(F.lit("b"), F.substring(F.sha1("batch_id"), 1, 16)).alias("_tag"))
-        added = added.join(F.broadcast(tags), F.col("load") == F.col("_tag"), "left_semi")
-        out[t] = df.unionByName(added.select(*df.columns))
-    return out
+    folders = commit_log.folders(spark, f"{target_dir}/_loads")
+    if not folders:
+        return base
+    return {t: df.unionByName(spark.read.schema(df.schema).parquet(*[f"{f}/{t}" for f in folders]))
+            for t, df in base.items()}
 
 
 def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide: DataFrame,
                           target_dir: str, batch_id: str) -> DataFrame:
     """Insert absent dimension rows and append the batch's facts, exactly once per batch.
 
-    Returns (table_name, rows_before, rows_inserted). The commit-log broadcast in
-    the reader holds one row per batch ever loaded, a size bounded by the number
-    of loads rather than by the data.
+    Returns (table_name, rows_before, rows_inserted).
     """
     log = f"{target_dir}/_loads"
     before = read_loaded_star(spark, base, target_dir)
@@ -176,10 +177,12 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
         return spark.createDataFrame([(t, sizes[i], 0) for i, t in enumerate(STAR_TABLES)],
                                      LOAD_SCHEMA)
 
+    attempt = f"{target_dir}/loads/{uuid.uuid4().hex}"
+
     def insert(spec: DimSpec) -> DataFrame:
-        new = with_dense_keys_after(new_dimension_rows(before[spec.table], wide, spec),
-                                    spec.id_col, spec.dim_cols, before[spec.table])
-        return _write(new, f"{target_dir}/{spec.table}/load={load_tag(batch_id)}")
+        new = with_keys_after(new_dimension_rows(before[spec.table], wide, spec),
+                              spec.id_col, before[spec.table])
+        return _write(new, f"{attempt}/{spec.table}")
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         inserted: dict[str, DataFrame] = dict(zip([s.table for s in DIMENSIONS],
@@ -189,8 +192,8 @@ def star_incremental_load(spark: SparkSession, base: dict[str, DataFrame], wide:
     facts = with_keys_after(
         star.fact_table(star.match_dimensions(wide, merged)).drop("sale_id"),
         "sale_id", before[FACT_TABLE])
-    inserted[FACT_TABLE] = _write(facts, f"{target_dir}/{FACT_TABLE}/load={load_tag(batch_id)}")
-    commit_log.commit(spark, log, batch_id)
+    inserted[FACT_TABLE] = _write(facts, f"{attempt}/{FACT_TABLE}")
+    commit_log.commit(spark, log, batch_id, attempt)
     # One job per star for the twelve counts.
     was = star_queries.star_row_counts(before).first()
     added = star_queries.star_row_counts(inserted).first()

@@ -7,6 +7,8 @@ format, not a presentation choice.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -144,3 +146,6 @@ FACT_TABLE = "fact_sales"
 FACT_COLUMNS = ["sale_id", "customer_id", "seller_id", "product_id", "store_id", "supplier_id",
                 "sale_date", "quantity", "total_amount"]
 STAR_TABLES = [d.table for d in DIMENSIONS] + [FACT_TABLE]
+
+# Dates that the exports store when the day of a sale is unknown.
+PLACEHOLDER_DATES = (datetime.date(1970, 1, 1), datetime.date(2099, 12, 31))

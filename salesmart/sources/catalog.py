@@ -14,7 +14,7 @@ def _quote(name: str) -> str:
 
 
 def _literal(path: str) -> str:
-    return "'" + path.replace("\\\\", "\\\\\\\\").replace("'", "\\\\'") + "'"
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def register_tables(spark: SparkSession, database: str, tables: dict[str, str],

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("folder", T.StringType(), True),
 ])
 
 
@@ -47,8 +48,17 @@ def latest(spark: SparkSession, log_dir: str) -> str | None:
     return row[0]["batch_id"] if row else None
 
 
-def commit(spark: SparkSession, log_dir: str, batch_id: str) -> None:
-    """Append one commit record; the write of a single file is all-or-nothing."""
+def folders(spark: SparkSession, log_dir: str) -> list[str]:
+    """Folders named by the commit records, oldest first: one per load, never per row."""
+    rows = committed(spark, log_dir).where("folder is not null").orderBy("committed_at", "folder")
+    return [r["folder"] for r in rows.select("folder").collect()]
+
+
+def commit(spark: SparkSession, log_dir: str, batch_id: str, folder: str | None = None) -> None:
+    """Append one commit record; the write of a single file is all-or-nothing.
+
+    ``folder`` names where the batch's rows lie, for logs whose batches have one each.
+    """
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(batch_id, now)], LOG_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(batch_id, now, folder)], LOG_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(log_dir)

@@ -63,6 +63,8 @@ def start_keyed_aggregate(updates: DataFrame, target: str, checkpoint_dir: str,
     hundred months need not run two hundred state tasks per micro-batch. The
     setting applies to the stream's own copy of the session only.
     """
+    # An empty change set gives readers the columns before the first rows arrive.
+    updates.sparkSession.createDataFrame([], updates.schema).write.mode("ignore").parquet(f"{target}/batch=-1")
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(_write_changes(target))
               .option("checkpointLocation", checkpoint_dir))
@@ -118,7 +120,7 @@ def compact(spark: SparkSession, target: str, keys: list[str]) -> int | None:
     covers, so reading stays proportional to the result plus recent changes.
     """
     upto = spark.read.parquet(target).agg(F.max("batch")).first()[0]
-    if upto is None:
+    if upto is None or upto < 0:
         return None
     snapshot, covered = _snapshot(spark, target)
     if covered >= upto:

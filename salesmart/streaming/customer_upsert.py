@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.keys import with_dense_keys_after
+from salesmart.functions.keys import with_keys_after
 from salesmart.operators.star import dimension_rows
 from salesmart.schemas import CUSTOMER
+from salesmart.session import stored as stored_once
 
 
 def _inserted_before(spark: SparkSession, inserts_dir: str, batch_id: int, template: DataFrame
@@ -40,19 +41,17 @@ def _upsert_batch(stored: DataFrame, inserts_dir: str):
         current = stored.unionByName(earlier)
         rows = dimension_rows(batch, spec).select(
             *[F.col(w).alias(d) for w, d in spec.rename_map().items()])
-        # A micro-batch holds a bounded number of files, so its keys can be
-        # broadcast: the stored dimension is filtered to those keys where it lies
-        # (scanned, never shuffled), and the small remainder decides what is new.
-        keyed = rows.where(F.col(key).isNotNull())
-        batch_keys = keyed.select(key).distinct()
-        known = current.select(key).join(F.broadcast(batch_keys), key, "left_semi")
-        fresh = keyed.join(F.broadcast(known), key, "left_anti")
+        keyed = stored_once(rows.where(F.col(key).isNotNull()), "customer-batch")
+        # Spark knows the written batch's size and broadcasts its keys when they are
+        # few, which leaves the stored dimension where it lies.
+        known = stored_once(current.select(key).join(keyed.select(key), key, "left_semi"), "customers-known")
+        fresh = keyed.join(known, key, "left_anti")
         cols = spec.dim_cols
         null_seen = earlier.where(F.col(key).isNull()).select(*cols)
         nulls = rows.where(F.col(key).isNull())
         cond = [nulls[c].eqNullSafe(null_seen[c]) for c in cols]
         fresh_nulls = nulls.join(null_seen, cond, "left_anti")
-        new = with_dense_keys_after(fresh.unionByName(fresh_nulls), spec.id_col, cols, current)
+        new = with_keys_after(fresh.unionByName(fresh_nulls), spec.id_col, current)
         new.write.mode("overwrite").parquet(f"{inserts_dir}/batch={batch_id}")
     return run
 

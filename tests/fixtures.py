@@ -61,3 +61,11 @@ def edge_rows() -> list[tuple]:
 def edge_wide(spark):
     """The seven-row edge table with the full wide schema."""
     return spark.createDataFrame(edge_rows(), WIDE_SCHEMA)
+
+
+def built_facts(wide):
+    """Facts of a star written from ``wide``, with what they matched."""
+    from salesmart.plans import star_load
+    from salesmart.session import scratch_path
+    spark = wide.sparkSession
+    return star_load.fact_sales_build(spark, wide, scratch_path(spark, "facts"))

@@ -188,5 +188,25 @@ def test_components_on_a_long_chain_settle_quickly(spark):
         if i:
             rows.append((f"e{i:02d}@x", i - 1))
     wide = spark.createDataFrame(rows, "customer_email string, sale_customer_id int")
-    got = components.email_components(wide, max_rounds=12).collect()
+    got = components.email_components(wide).collect()
     assert {(r.component, r.component_size) for r in got} == {("e00@x", 40)}
+
+
+def test_components_join_a_chain_whose_smallest_emails_lie_at_its_ends(spark, monkeypatch):
+    from salesmart.functions import components as graph
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, name, store=graph.stored: rounds.append(name) or store(df, name))
+    order = [0, *range(2, 1000), 1]
+    rows = [(f"e{order[i + k]:04d}", i) for i in range(len(order) - 1) for k in (0, 1)]
+    wide = spark.createDataFrame(rows, "customer_email string, sale_customer_id int")
+    got = components.email_components(wide).collect()
+    assert len(got) == 1000 and {(r.component, r.component_size) for r in got} == {("e0000", 1000)}
+    assert len(rounds) <= 14
+
+
+def test_forecast_starts_after_the_newest_month_despite_gaps(spark):
+    wide, _ = _synthetic_sales(spark, 48)
+    gap = wide.where("not (year(sale_date) = 2019 and month(sale_date) = 2)")
+    got = forecast.monthly_revenue_forecast(gap).collect()
+    assert [(r.year, r.month) for r in got] == [(2022, m) for m in range(1, 13)]
+    assert got[0].history_months == 47

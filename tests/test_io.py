@@ -62,15 +62,36 @@ def test_report_refresh_publishes_and_reports_failures(spark, scratch):
     assert {r.customer_country for r in back.collect()} == {"DE", "FR", "", None}
 
 
-def test_jdbc_partitioned_read_keeps_every_row(spark):
+def test_jdbc_partitioned_read_is_whole_and_even(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
-    rows = [(i, f"r{i}") for i in range(-5, 40)] + [(None, "null id"), (None, "null id"),
-                                                     (10**6, "far")]
+    # Most ids lie close together; a few are missing, negative or very large.
+    rows = [(i % 1000, f"r{i}") for i in range(4000)] + [(None, "no id"), (-7, "negative"), (2**31 - 1, "far"),
+                                                        (-2**31, "far below")]
     df = spark.createDataFrame(rows, "id int, label string")
     df.write.jdbc(url, "T", mode="overwrite", properties=DERBY)
-    for lower, upper in ((None, None), (0, 10), (100, 200)):
-        got = read_table_partitioned(spark, url, "T", "id", 5, lower, upper, properties=DERBY)
-        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    got = read_table_partitioned(spark, url, "T", "id", 5, properties=DERBY)
+    assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 2 * sum(sizes) / 5
+
+
+def test_reports_go_to_tables_of_their_own_in_a_database(spark, sf0001, scratch):
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex};create=true"
+    wide = read_wide(spark, sf0001).where("customer_country <> '' and sale_date is not null")
+    options = {"url": url, **DERBY}
+    status = refresh.report_refresh(spark, wide, scratch, table_format="jdbc", table_options=options).collect()
+    assert {r.status for r in status if r.sink == "table" and r.report_name == "monthly_trends"} == {"written"}
+    months = spark.read.format("jdbc").options(**options, dbtable="monthly_trends").load()
+    products = spark.read.format("jdbc").options(**options, dbtable="top_products").load()
+    assert months.count() == reports.monthly_trends(wide).count()
+    assert "product_name" in products.columns and products.count() == 10
+
+
+def test_catalog_accepts_a_path_with_an_apostrophe(spark, scratch):
+    from salesmart.sources.catalog import register_tables
+    spark.range(3).write.parquet(f"{scratch}/o'neil")
+    register_tables(spark, "quoted_paths", {"t": f"{scratch}/o'neil"})
+    assert spark.table("quoted_paths.t").count() == 3
 
 
 def _chunks(spark, wide, folder, n):

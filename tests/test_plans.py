@@ -20,8 +20,8 @@ READ_ONLY_JOBS = [
     "store_summary", "profile_row_count", "profile_distinct_ids", "profile_cardinalities",
     "approx_profile_cardinalities", "profile_value_domains", "profile_id_bounds",
     "profile_highest_ids", "profile_id_blocks", "profile_lowest_ids", "profile_id_histogram",
-    "profile_key_conflicts", "dim_customer_build", "dim_seller_build", "dim_product_build",
-    "dim_store_build", "dim_supplier_build", "fact_sales_build", "fact_match_audit",
+    "profile_key_conflicts", 
+    "fact_match_audit",
     "wide_star_reconciliation", "star_row_counts", "star_top_stores", "star_top_customers",
     "star_category_sales", "star_pet_type_sales", "star_unique_key_violations",
     "star_orphan_keys", "approx_customers_by_country", "approx_check_quantiles_by_store",

@@ -1,11 +1,10 @@
-"""Property tests of the distributed numbering primitives against brute force."""
+"""Property tests of the distributed ranks and of dimension tuples against brute force."""
 
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from salesmart.functions.keys import with_dense_key
 from salesmart.functions.ranking import values_below
 
 values = st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=0, max_size=40)
@@ -23,17 +22,6 @@ def test_values_below_counts_strictly_worse(spark, vals, parts, descending):
     assert got == want
 
 
-@SETTINGS
-@given(vals=values, after=st.integers(0, 1000))
-def test_dense_keys_are_a_permutation_in_order(spark, vals, after):
-    rows = [(v, i) for i, v in enumerate(vals)]
-    df = spark.createDataFrame(rows, "v int, i int").repartition(3)
-    got = with_dense_key(df, "k", ["v", "i"], after=after).orderBy("k").collect()
-    assert [r.k for r in got] == list(range(after + 1, after + len(vals) + 1))
-    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
-    assert [(r.v, r.i) for r in got] == ordered
-
-
 rows_st = st.lists(st.tuples(st.sampled_from([None, "a", "b", "B", " a"]),
                              st.sampled_from([None, "x", "y"]),
                              st.sampled_from([None, 1, 2])), min_size=0, max_size=30)

@@ -58,7 +58,7 @@ def test_reports_and_audits_under_skew(spark, skewed):
 def test_star_build_under_skew(spark, skewed, scratch):
     folder, wide = skewed
     counts = {r.table_name: r.row_count for r in
-              star_load.star_build(spark, wide, f"{scratch}/star", broadcast_rows=0).collect()}
+              star_load.star_build(spark, wide, f"{scratch}/star").collect()}
     assert counts["dim_store"] == wide.select("store_name").where(
         F.col("store_name").isNotNull()).distinct().count() + wide.where(
         F.col("store_name").isNull()).select(

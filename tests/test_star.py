@@ -11,7 +11,7 @@ from salesmart.operators import reports, star
 from salesmart.plans import star_load
 from salesmart.schemas import CUSTOMER, DIMENSIONS, KEYED_DIMENSIONS, PRODUCT, STORE
 from salesmart.sources.tables import read_star, read_wide
-from tests.fixtures import edge_wide
+from tests.fixtures import built_facts, edge_wide
 
 
 def test_edge_dimensions(spark):
@@ -30,7 +30,7 @@ def test_edge_dimensions(spark):
 
 def test_edge_fact_and_audit(spark):
     wide = edge_wide(spark)
-    fact = star.fact_sales_build(wide)
+    fact = built_facts(wide)
     rows = fact.collect()
     assert len(rows) == 6
     assert sum(r.total_amount for r in rows if r.total_amount is not None) == Decimal("130.00")
@@ -89,7 +89,7 @@ def test_dimensions_do_not_depend_on_partitioning(spark, sf001):
 
 def test_fact_build_matches_brute_force(spark, odd):
     wide = read_wide(spark, odd)
-    fact = star.fact_sales_build(wide)
+    fact = built_facts(wide)
     assert fact.select("sale_id").distinct().count() == fact.count()
     # Brute force: cross every sale with every product tuple and keep the equal pairs.
     products = star.dimension_tuples(wide, PRODUCT).collect()
@@ -158,23 +158,35 @@ def test_incremental_load_is_once_per_batch(spark, sf0001, scratch):
     assert grown.count() == 0
 
 
-def test_dimension_keys_are_dense_and_reproducible(spark, odd):
-    wide = read_wide(spark, odd)
-    for spec in DIMENSIONS:
-        a = star.build_dimension(wide, spec)
-        ids = sorted(r[0] for r in a.select(spec.id_col).collect())
-        assert ids == list(range(1, len(ids) + 1))
-        b = star.build_dimension(wide.repartition(11), spec)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+@pytest.mark.parametrize("stop_at", ["dimensions", "fact"])
+def test_a_stopped_load_can_run_again(spark, sf0001, scratch, monkeypatch, stop_at):
+    base, wide = read_star(spark, sf0001), read_wide(spark, sf0001)
+    half = wide.where("id % 2 = 0")
+    star_load.star_incremental_load(spark, base, half, scratch, "first")
+    before = {t: df.collect() for t, df in star_load.read_loaded_star(spark, base, scratch).items()}
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
 
+    with monkeypatch.context() as patch:
+        target = (star_load.star, "match_dimensions") if stop_at == "dimensions" else (star_load.commit_log, "commit")
+        patch.setattr(*target, stop)
+        with pytest.raises(InterruptedError):
+            star_load.star_incremental_load(spark, base, wide, scratch, "second")
+    again = star_load.star_incremental_load(spark, base, wide, scratch, "second").collect()
+    undisturbed = f"{scratch}/undisturbed"
+    star_load.star_incremental_load(spark, base, half, undisturbed, "first")
+    assert again == star_load.star_incremental_load(spark, base, wide, undisturbed, "second").collect()
+    after = star_load.read_loaded_star(spark, base, scratch)
+    for table, rows in before.items():
+        assert set(rows) <= set(after[table].collect())
 
-def test_dense_keys_follow_the_order(spark):
-    from salesmart.functions.keys import with_dense_key
-    rows = [(v, f"x{(v or 0) % 3}") for v in [5, None, 3, 3, 9, 1, 7, None, 2]]
-    df = spark.createDataFrame(rows, "v int, s string").repartition(4)
-    got = with_dense_key(df, "k", ["v", "s"], after=100).orderBy("k").collect()
-    assert [r.k for r in got] == list(range(101, 110))
-    assert [r.v for r in got] == [None, None, 1, 2, 3, 3, 5, 7, 9]
+
+def test_dimension_keys_are_unique(spark, odd):
+    wide = read_wide(spark, odd)
+    for spec in DIMENSIONS:
+        ids = [r[0] for r in star.build_dimension(wide, spec).select(spec.id_col).collect()]
+        assert len(set(ids)) == len(ids) and None not in ids
 
 
 def test_star_build_registers_catalog_tables(spark, sf0001, scratch):
