@@ -141,10 +141,15 @@ def words_hit(found: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(places))).cast("bigint")
 
 
+def _packed(docs: DataFrame, text_col: str) -> DataFrame:
+    """Whole documents in one column, so that none of theirs can clash with a new one."""
+    return docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
+
+
 def without_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents in which no test item occurs, with the columns of ``docs``."""
-    found = find_test_items(docs, items, text_col)
-    return found.where(F.size("overlap.found") == 0).select(*docs.columns)
+    found = find_test_items(_packed(docs, text_col), items)
+    return found.where(F.size("overlap.found") == 0).select("document.*")
 
 
 def without_passages(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
@@ -155,8 +160,9 @@ def without_passages(docs: DataFrame, items: DataFrame, text_col: str = "text")
         return pa.array([_cut(t, f) for t, f in zip(texts.to_pylist(), found.to_pylist())],
                         pa.string())
 
-    found = find_test_items(docs, items, text_col)
-    return found.withColumn(text_col, cut(F.col(text_col), F.col("overlap.found"))).select(*docs.columns)
+    found = find_test_items(_packed(docs, text_col), items)
+    clean = F.col("document").withField(f"`{text_col}`", cut(F.col("text"), F.col("overlap.found")))
+    return found.select(clean.alias("document")).select("document.*")
 
 
 def _cut(text: str | None, found: list[dict]) -> str | None:

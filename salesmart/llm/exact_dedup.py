@@ -90,5 +90,5 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of every distinct text, with the columns of ``docs``."""
-    return (mark_copies(docs, id_col, text_col, tuple(docs.columns))
-            .where("copy.kept").select(*docs.columns))
+    whole = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return mark_copies(whole, "id", "text", ("document",)).where("copy.kept").select("document.*")

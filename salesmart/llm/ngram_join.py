@@ -31,6 +31,7 @@ from salesmart.session import stored
 # share a cell only make the order less sharp.
 CELL_BITS = 22
 BLOCK_CELLS = 1 << 14
+SHARES = 32
 
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -187,8 +188,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         _profiles(width), "id bigint, size bigint, print binary, block int, counts binary"), "ngram-profiles")
     common = spark.sparkContext.broadcast(_commonness(profiles))
     sets = profiles.where("id is not null").select("id", "size", "print")
-    firsts = sets.where("size > 0").groupBy("print").agg(F.min("id").alias("first"))
-    named = stored(sets.join(firsts, "print", "left")
+    # One set may belong to a third of all documents, so its first id is handed out
+    # to several shares of them.
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")
+    firsts = (sets.where("size > 0").groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("print", "first", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")))
+    named = stored(sets.withColumn("share", share).join(firsts, ["print", "share"], "left")
                    .select("id", "size", F.coalesce("first", "id").alias("first")), "ngram-sets")
 
     postings = stored(texts.mapInArrow(_postings(width, percent, common),

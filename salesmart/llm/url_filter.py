@@ -27,7 +27,7 @@ SITE_NAMES = {
         get-rich-quick cheap-replica escort-girls betting-tips
     """.split(),
     "allow": """
-        www blog m docs news wiki forum shop city-library daily-herald university gardening kitchen-recipes weather
+        docs news wiki forum shop city-library daily-herald university gardening kitchen-recipes weather
         museum-of-art railway history-archive cyclists physics mathematics hospital parliament bookstore
         thread-and-needle therapy-centre children-stories mountain-huts software-manual astronomy orchestra
         local-theatre science-news reference station theory translation nation the-herald other tin-toys thornton
@@ -84,35 +84,33 @@ def _grams(text: Column, mark: str) -> Column:
 
 def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "verdict",
                buckets: int = 1 << 14) -> PipelineModel:
-    """Train the classifier on labelled URLs; each verdict is ``allow`` or ``block``.
-
-    It blocks from a probability of 0.75 on, as most URLs that no rule covers are fine.
-    """
+    """Train the classifier on labelled URLs; each verdict is ``allow`` or ``block``."""
     host, path = host_and_path(F.col(url_col))
     known = labelled.where(F.col(verdict_col).isin("allow", "block")).select(
         F.concat(_grams(host, "h"), _grams(path, "p")).alias("grams"),
         (F.col(verdict_col) == "block").cast("double").alias("label"))
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=buckets, binary=True),
-        LogisticRegression(featuresCol="counts", labelCol="label", regParam=0.02, standardization=False,
-                           predictionCol="blocked", threshold=0.75, maxIter=25),
+        LogisticRegression(featuresCol="counts", labelCol="label", regParam=0.004, standardization=False,
+                           predictionCol="blocked", maxIter=25),
     ]).fit(known)
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in training table: url and verdict.
 
-    Every site name comes with each ending and language, so neither tells anything.
+    Every site name comes with each ending, subdomain and language, so none of these
+    tells anything.
     """
     names = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(verdict).alias("verdict"))
                       for verdict, group in SITE_NAMES.items() for name in group])
-
-    def each(*values: str) -> Column:
-        return F.explode(F.array(*map(F.lit, values)))
-
+    places = F.array(*[F.struct(F.lit(sub).alias("sub"), F.lit(language).alias("language"))
+                       for sub, language in (("", "en"), ("www.", "de"), ("m.", "fr"), ("blog.", "es"))])
     return (spark.range(0, 1, 1, 1).select(F.inline(names))
-            .withColumn("ending", each("com", "net", "org")).withColumn("language", each("en", "de", "fr", "es"))
-            .select(F.format_string("https://%s.example.%s/%s/1", "name", "ending", "language").alias("url"), "verdict"))
+            .withColumn("ending", F.explode(F.array(F.lit("com"), F.lit("net"), F.lit("org"))))
+            .withColumn("place", F.explode(places))
+            .select(F.format_string("https://%s%s.example.%s/%s/1", "place.sub", "name", "ending", "place.language")
+                    .alias("url"), "verdict"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
