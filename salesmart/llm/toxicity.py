@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -80,6 +80,29 @@ class _Folding(dict):
 _FOLDING = _Folding()
 _CLOSING_SIGNS = re.compile(r"[!|@$€£]+(?![\w!|@$€£])")
 _MARKS = {code: None for code in range(0x300, 0x370)}
+# Characters below this code are mapped by table, whole texts at once.
+_TABLED = 0x3000
+
+
+def _table(image: Callable[[str], str]) -> np.ndarray:
+    """Code of each character's image, and 0 where that is not one character."""
+    images = (image(chr(code)) for code in range(_TABLED))
+    return np.array([ord(i) if len(i) == 1 else 0 for i in images] + [0], np.uint32)
+
+
+def _mapped(text: str, table: np.ndarray) -> str | None:
+    """``text`` with each character's image; None if the table lacks one of them."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    images = table[np.minimum(codes, _TABLED)]
+    return images.tobytes().decode("utf-32-le") if images.all() else None
+
+
+def _decomposed(text: str) -> str:
+    return unicodedata.normalize("NFD", text).translate(_MARKS)
+
+
+_FOLDED = _table(lambda c: c.translate(_FOLDING))
+_PLAIN = _table(lambda c: "" if unicodedata.combining(c) else _decomposed(c))
 
 
 def fold(text: str) -> str:
@@ -87,11 +110,16 @@ def fold(text: str) -> str:
 
     Signs at the end of a word are punctuation, not letters.
     """
-    return " " + " ".join(_CLOSING_SIGNS.sub(" ", text).translate(_FOLDING).split()) + " "
+    text = _CLOSING_SIGNS.sub(" ", text)
+    folded = _mapped(text, _FOLDED)
+    return " " + " ".join((text.translate(_FOLDING) if folded is None else folded).split()) + " "
 
 
 def without_accents(folded: str) -> str:
-    return folded if folded.isascii() else unicodedata.normalize("NFD", folded).translate(_MARKS)
+    if folded.isascii():
+        return folded
+    plain = _mapped(folded, _PLAIN)
+    return _decomposed(folded) if plain is None else plain
 
 
 @dataclass
