@@ -45,7 +45,8 @@ def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         for begin, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             size = end - begin
             if size >= width:
-                yield np.unique(hashes[begin:end - width + 1])
+                grams = np.sort(hashes[begin:end - width + 1])
+                yield grams[np.append(True, grams[1:] != grams[:-1])]
             elif size:
                 if size not in short:
                     short[size] = words.windows(size)[0]
@@ -94,8 +95,7 @@ def _profiles(width: int):
 
 
 def _fingerprint(grams: np.ndarray) -> bytes:
-    places = np.arange(1, 2 * len(grams), 2, dtype=np.uint64)
-    return np.array([(grams * places).sum(), np.bitwise_xor.reduce(grams * grams)], np.uint64).tobytes()
+    return np.array([grams.sum(), np.bitwise_xor.reduce(grams * grams)], np.uint64).tobytes()
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
