@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.ranking import values_below_many
@@ -107,6 +107,38 @@ def customer_kmeans_segments(wide: DataFrame, k: int = 4, seed: int = 7,
         relabel[F.col("_cluster")].cast("int").alias("segment"))
 
 
+def customer_cohort_retention(wide: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase: how many return, what they spend.
+
+    One row per cohort and month in which any of its customers bought. Sales without
+    an email or with an unknown date do not count. Sales are summed per customer and
+    month first, so a frequent customer is a few hundred rows at most.
+    """
+    monthly = (wide.where(F.col("customer_email").isNotNull() & ~F.col("sale_date").isin(*PLACEHOLDER_DATES))
+               .groupBy("customer_email", F.trunc("sale_date", "month").alias("bought"))
+               .agg(F.sum("sale_total_price").alias("revenue")))
+    first = F.min("bought").over(Window.partitionBy("customer_email"))
+    since = F.months_between("bought", "cohort_month").cast("int")
+    cohorts = (monthly.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(20,2)").alias("total_revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_revenue")
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT customer_email AS e, CAST(date_trunc('month', sale_date) AS DATE) AS m, sale_total_price AS p
+           FROM sale_records WHERE customer_email IS NOT NULL AND sale_date IS NOT NULL
+             AND sale_date NOT IN (DATE '1970-01-01', DATE '2099-12-31')),
+f AS (SELECT e, min(m) AS c FROM s GROUP BY e),
+n AS (SELECT c, count(*) AS size FROM f GROUP BY c)
+SELECT c AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since, size AS cohort_size,
+       count(DISTINCT e) AS active_customers, count(DISTINCT e) / size AS retention,
+       CAST(sum(p) AS DECIMAL(20,2)) AS total_revenue
+FROM s JOIN f USING (e) JOIN n USING (c) GROUP BY c, m, size
+"""
+
 # Reference SQL (DuckDB dialect): the same scores from single-node window ranks.
 CUSTOMER_RFM_SEGMENTS_SQL = """
 WITH m AS (

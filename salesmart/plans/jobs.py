@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.analytics import components, customers, forecast
 from salesmart.operators import (
-    approximate, marts, profiling, quality, reports, star, star_checks, star_queries,
+    approximate, marts, orders, profiling, quality, reports, star, star_checks, star_queries,
 )
 from salesmart.plans import refresh, star_load
 from salesmart.schemas import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
@@ -214,3 +214,24 @@ def product_match_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sale_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and revenue of suspicious sale lines, one row per kind."""
     return quality.sale_anomalies(read_wide(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many return in later months, and spend."""
+    return customers.customer_cohort_retention(read_wide(spark, tables_dir))
+
+
+# Reports on order lines.
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines by the days they arrived late, and what a watermark there would drop."""
+    return orders.late_arrival_profile(read_table(spark, tables_dir, "order_lines"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share orders, with confidence and lift."""
+    return orders.products_bought_together(read_table(spark, tables_dir, "order_lines"))
+
+
+def order_check_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write order counts and average checks by customer, store and month; all rows."""
+    return refresh.order_check_marts(read_table(spark, tables_dir, "order_lines"), scratch_path(spark, "order-marts"))

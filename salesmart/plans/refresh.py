@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators import marts, reports
+from salesmart.operators import marts, orders, reports
 from salesmart.plans.mart_bases import mart_reports, shared_bases
+from salesmart.session import stored
 from salesmart.sources.catalog import register_tables
 from salesmart.sources.sinks import export_csv, publish_table
 
@@ -158,6 +161,24 @@ def mart_refresh_all(spark: SparkSession, wide: DataFrame, target_dir: str,
     return spark.createDataFrame(rows, schema)
 
 
+def order_check_marts(lines: DataFrame, target_dir: str) -> DataFrame:
+    """Write the customer, store and month reports on whole orders, each as its own table.
+
+    Replaces earlier tables and returns all stored rows; ``report`` names the table,
+    and the columns of the other reports are null.
+    """
+    spark = lines.sparkSession
+    found = orders.order_checks(stored(orders.whole_orders(lines), "orders"))
+    rows = []
+    for name, report in found.items():
+        path = f"{target_dir}/{name}"
+        report.write.mode("overwrite").parquet(path)
+        rows.append(spark.read.schema(report.schema).parquet(path).withColumn("report", F.lit(name)))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return every.select("report", "customer_email", "store_name", "year", "month",
+                        "orders_count", "avg_check", "avg_units")
+
+
 def _mart_sql() -> str:
     m, r = marts, reports
     sql = {"top_products_by_quantity": m.TOP_PRODUCTS_BY_QUANTITY_SQL,

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["sale_records", "csv_lines", "dim_customer", "dim_seller", "dim_product", "dim_store",
-          "dim_supplier", "fact_sales"]
+          "dim_supplier", "fact_sales", "order_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

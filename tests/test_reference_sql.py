@@ -7,7 +7,7 @@ import pytest
 
 from salesmart.analytics import customers
 from salesmart.operators import (
-    marts, profiling, quality, reports, star, star_checks, star_queries,
+    marts, orders, profiling, quality, reports, star, star_checks, star_queries,
 )
 from salesmart.plans import jobs
 from tests.compare import as_bag, duck, norm_rows, spark_rows, sql_rows
@@ -78,6 +78,12 @@ CASES = {
                                 quality.CUSTOMER_EMAIL_VARIANTS_SQL, False),
     "product_match_collisions": (jobs.product_match_collisions,
                                  quality.PRODUCT_MATCH_COLLISIONS_SQL, False),
+    "customer_cohort_retention": (jobs.customer_cohort_retention,
+                                  customers.CUSTOMER_COHORT_RETENTION_SQL, False),
+    "late_arrival_profile": (jobs.late_arrival_profile, orders.LATE_ARRIVAL_PROFILE_SQL, False),
+    "order_check_marts": (jobs.order_check_marts, orders.ORDER_CHECK_MARTS_SQL, False),
+    "products_bought_together": (jobs.products_bought_together,
+                                 orders.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
 }
 
 
