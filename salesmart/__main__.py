@@ -1,9 +1,10 @@
-"""Run one named job over a folder of tables.
+"""Run one named job over a folder of tables, or one that fills such a folder.
 
     python -m salesmart JOB TABLES_DIR [--show N] [--out PATH] [--master URL]
+    python -m salesmart JOB SOURCE --into WAREHOUSE [--option NAME=VALUE ...]
 
-Without --out, the first N rows are shown; with --out, the whole result is
-written as Parquet by the executors.
+Without --out, the first N rows of the result are shown; with --out, the whole
+result is written as Parquet by the executors.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from salesmart.plans import jobs
+from salesmart.plans import jobs, warehouse
 from salesmart.session import build_session
 
 
@@ -23,14 +24,27 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
-    parser.add_argument("tables_dir")
+    parser.add_argument("job", choices=job_names() + sorted(warehouse.JOBS))
+    parser.add_argument("source", help="folder of tables, folder of files to load, or database URL")
+    parser.add_argument("--into", help="folder to fill, for the jobs " + ", ".join(warehouse.JOBS))
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
+    fills = args.job in warehouse.JOBS
+    if fills != bool(args.into):
+        parser.error(f"{args.job} {'needs' if fills else 'takes no'} --into")
+    if args.option and not fills:
+        parser.error(f"{args.job} takes no --option")
+    if any("=" not in o for o in args.option):
+        parser.error("--option takes NAME=VALUE")
     spark = build_session(master=args.master)
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    if fills:
+        options = dict(o.split("=", 1) for o in args.option)
+        result = warehouse.JOBS[args.job](spark, args.source, args.into, **options)
+    else:
+        result = getattr(jobs, args.job)(spark, args.source)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -13,6 +13,7 @@ from salesmart.operators import (
     approximate, marts, orders, profiling, quality, reports, star, star_checks, star_queries,
 )
 from salesmart.plans import refresh, star_load
+from salesmart.plans.warehouse import current_star
 from salesmart.schemas import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
 from salesmart.session import scratch_path
 from salesmart.sources import sinks
@@ -29,7 +30,7 @@ def _wide_job(op):
 
 def _star_job(op):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return op(read_star(spark, tables_dir))
+        return op(current_star(spark, tables_dir))
     job.__name__ = op.__name__
     job.__doc__ = op.__doc__
     return job

@@ -19,8 +19,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide sale table: one row per exported sale line, 50 columns."""
-    return read_table(spark, tables_dir, WIDE_TABLE)
+    """The wide sale table: one row per exported sale line, 50 columns.
+
+    What a CSV load notes about a row's origin is left out.
+    """
+    return read_table(spark, tables_dir, WIDE_TABLE).drop("file_name", "line_no", "ingest_batch")
 
 
 def read_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
