@@ -9,7 +9,7 @@ set it is linked to, and a place too far down either set rules a pair out.
 
 Answers are derived from those of a similar set. Each list first compares its
 members only with the one that has the fewest rare n-grams, the most typical of the
-list. Sets linked to it have its answers: they are one group, and members of one
+list. (A long list is dealt over shares, whose most typical members are compared too.) Sets linked to it have its answers: they are one group, and members of one
 group are not compared again. Only lists that still hold several groups are joined
 with themselves, across groups.
 """
@@ -31,7 +31,9 @@ from salesmart.session import stored
 # share a cell only make the order less sharp.
 CELL_BITS = 22
 BLOCK_CELLS = 1 << 14
+# What many documents have in common is dealt over this many shares.
 SHARES = 32
+LONG_LIST = 10_000
 
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -121,9 +123,15 @@ def _commonness(profiles: DataFrame) -> np.ndarray:
     return ranks
 
 
-def _postings(width: int, percent: int, common):
-    """The n-grams by which a set can be found: (gram, id, size, place).
+def _long_rank(ranks: np.ndarray) -> float:
+    """The rank from which the lists of a cell's n-grams may be too long for one task."""
+    return 4 * np.log2(LONG_LIST + 4 * np.mean(2 ** (ranks / 4)))
 
+
+def _postings(width: int, percent: int, common, long_rank: float):
+    """The n-grams by which a set can be found: (gram, share, id, size, place).
+
+    Lists that may be long are dealt over shares from 1 on, all others are share 0.
     Copies of a set are listed once per task; their documents are tied by fingerprint.
     """
 
@@ -138,12 +146,15 @@ def _postings(width: int, percent: int, common):
                 seen.add(mark)
                 n = len(grams)
                 keep = n - -(-percent * n // 100) + 1
-                order = np.argsort(ranks[grams >> np.uint64(64 - CELL_BITS)], kind="stable")[:keep]
-                rows.append((grams[order].view(np.int64), np.full(keep, i), np.full(keep, n), np.arange(keep)))
+                rank = ranks[grams >> np.uint64(64 - CELL_BITS)]
+                order = np.argsort(rank, kind="stable")[:keep]
+                share = np.where(rank[order] >= long_rank, 1 + zlib.crc32(str(i).encode()) % SHARES, 0)
+                rows.append((grams[order].view(np.int64), share, np.full(keep, i), np.full(keep, n), np.arange(keep)))
             if rows:
-                gram, ids, sizes, places = (np.concatenate(c) for c in zip(*rows))
-                yield pa.record_batch([pa.array(gram), pa.array(ids, pa.int64()), pa.array(sizes.astype(np.int32)),
-                                       pa.array(places.astype(np.int32))], ["gram", "id", "size", "place"])
+                gram, shares, ids, sizes, places = (np.concatenate(c) for c in zip(*rows))
+                yield pa.record_batch([pa.array(gram), pa.array(shares.astype(np.int32)), pa.array(ids, pa.int64()),
+                                       pa.array(sizes.astype(np.int32)), pa.array(places.astype(np.int32))],
+                                      ["gram", "share", "id", "size", "place"])
 
     return post
 
@@ -186,7 +197,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(texts.mapInArrow(
         _profiles(width), "id bigint, size bigint, print binary, block int, counts binary"), "ngram-profiles")
-    common = spark.sparkContext.broadcast(_commonness(profiles))
+    ranks = _commonness(profiles)
+    common = spark.sparkContext.broadcast(ranks)
     sets = profiles.where("id is not null").select("id", "size", "print")
     # One set may belong to a third of all documents, so its first id is handed out
     # to several shares of them.
@@ -196,14 +208,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     named = stored(sets.withColumn("share", share).join(firsts, ["print", "share"], "left")
                    .select("id", "size", F.coalesce("first", "id").alias("first")), "ngram-sets")
 
-    postings = stored(texts.mapInArrow(_postings(width, percent, common),
-                                       "gram bigint, id bigint, size int, place int"), "ngram-postings")
-    heads = (postings.groupBy("gram")
+    # The lists and their heads come from one shuffle of the postings.
+    postings = stored(texts.mapInArrow(_postings(width, percent, common, _long_rank(ranks)),
+                                       "gram bigint, share int, id bigint, size int, place int"),
+                      "ngram-postings").repartition("gram", "share")
+    heads = (postings.groupBy("gram", "share")
              .agg(F.count("*").alias("n"), F.min(F.struct("place", "id", "size")).alias("head"))
-             .where("n > 1").drop("n"))
-    lists = stored(postings.join(heads, "gram"), "ngram-lists")
-    typical = _pairs(lists.where(_can_link(F.col("size"), F.col("place"), F.col("head.size"),
-                                           F.col("head.place"), percent)), "id", "head.id")
+             .where("n > 1 or share > 0").drop("n"))
+    lists = stored(postings.join(heads, ["gram", "share"]), "ngram-lists")
+    # The heads of a list's shares are compared with the first of them.
+    shared = lists.where("share > 0").select("gram", "head").distinct()
+    tops = shared.groupBy("gram").agg(F.min("head").alias("top"))
+    near_head = (lists.select("id", "size", "place", "head")
+                 .union(shared.join(tops, "gram").select("head.id", "head.size", "head.place", "top")))
+    typical = _pairs(near_head.where(_can_link(F.col("size"), F.col("place"), F.col("head.size"),
+                                               F.col("head.place"), percent)), "id", "head.id")
     typical = stored(typical, "ngram-pairs")
     groups = _groups(named, _linked(typical, texts, width, percent))
 

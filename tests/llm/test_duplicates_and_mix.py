@@ -59,6 +59,18 @@ def test_near_copies_are_the_components_of_all_pairs(docs, texts, width, percent
         assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_lists_dealt_over_shares_give_the_same_groups(spark, monkeypatch):
+    words = [f"w{n}" for n in range(60)]
+    rows = [(n, " ".join(words[:50 + n % 3] + [f"x{n}"])) for n in range(200)]
+    rows += [(n, " ".join(f"y{n}-{m}" for m in range(20))) for n in range(200, 210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = ngram_join.near_copies(docs).toPandas().sort_values("doc_id", ignore_index=True)
+    monkeypatch.setattr(ngram_join, "_long_rank", lambda ranks: 0.0)
+    shared = ngram_join.near_copies(docs).toPandas().sort_values("doc_id", ignore_index=True)
+    assert shared.equals(whole)
+    assert shared["component_id"].tolist() == [0] * 200 + list(range(200, 210))
+
+
 @pytest.mark.parametrize("bucket_rows", [2, 250])
 def test_equal_texts_keep_their_largest_id(docs, texts, bucket_rows):
     found = exact_dedup.mark_copies(docs, carry=("source",), bucket_rows=bucket_rows).select("copy.*").collect()
