@@ -6,6 +6,7 @@ name of the same gender and script. Equal entities get equal surrogates wherever
 they occur, and since a permutation never sends two values to one, different
 entities keep different surrogates. A draw that collides with what it must not be,
 such as a card number without its check digit, is permuted again.
+Where a document has a full name, its parts are replaced wherever they stand alone.
 Documents are rewritten where they are read, without a shuffle.
 """
 
@@ -26,15 +27,67 @@ ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 # Common first names, by gender and script.
 FIRST_NAMES = {
     "female latin": """Anna Maria Laura Julia Sarah Emma Sophie Clara Elena Lucia Carmen Camille Chloe Ingrid Greta
-        Alice Emily Grace Hannah Isabel Jane Kate Lisa Mary Nina Olivia Paula Rose Susan Teresa""".split(),
+        Alice Emily Grace Hannah Isabel Jane Kate Lisa Mary Nina Olivia Paula Rose Susan Teresa
+        Abigail Adriana Agnes Alexandra Alicia Alina Amanda Amelia Amélie Amy Ana Andrea Angela Anja Anke Anne Annette
+        Annie Antonia Astrid Audrey Ava Barbara Beatrice Beatriz Bella Bernadette Beth Betty Birgit Brenda Brigitte
+        Carla Carol Carolina Caroline Catherine Cecilia Charlotte Chiara Chloé Christa Christina Christine Claire
+        Claudia Cristina Cynthia Deborah Debra Denise Diana Diane Donna Doris Dorothy Edith Elisa Elisabeth Elise
+        Elizabeth Elke Ella Ellen Élodie Erika Esther Eva Evelyn Fatima Fiona Florence Frances Francesca Françoise
+        Franziska Frieda Gabriela Gabriele Georgia Gisela Gloria Hanna Heather Heike Helen Helena Helga Inés Inge Irene
+        Isabella Isabelle Jacqueline Janet Janice Jasmin Jennifer Jessica Joan Joanna Johanna Josefina Joyce
+        Juana Judith Judy Julie Juliette Karen Karin Katharina Katherine Kathleen Kathryn Katja Kelly Kerstin Kimberly
+        Kristin Lara Lauren Lea Léa Lena Leonie Linda Lola Louise Lucy Luisa Lydia Madison Magdalena Manon Margaret
+        Margarita Marie Marina Marion Marta Martha Martina Megan Melanie Melissa Mercedes Mia Michelle Mónica Monica
+        Monika Nadine Nancy Natalia Natalie Nathalie Nicole Nora Pamela Patricia Petra Pilar Rachel Raquel Rebecca
+        Regina Renate Rita Rocío Rosa Ruth Sabine Sabrina Samantha Sandra Sara Sharon Shirley Silvia Simone Sofía Sofia
+        Sonia Sophia Stefanie Stephanie Susanne Sylvie Tanja Tina Ursula Ute Valentina Valérie Vanessa Vera Veronica
+        Victoria Virginia Wendy Yvonne Zoe""".split(),
     "male latin": """John Peter Paul Thomas Michael David James Robert Carlos Juan Pedro Luis Pierre Jean Louis Hans
-        Karl Stefan Martin Daniel George Henry Jack Oliver Simon Mark Victor William Andrew Frank""".split(),
-    "female cyrillic": "Анна Мария Елена Ольга Наталья Ирина Светлана Татьяна Екатерина Юлия".split(),
-    "male cyrillic": "Иван Пётр Сергей Алексей Дмитрий Андрей Николай Михаил Владимир Павел".split(),
+        Karl Stefan Martin Daniel George Henry Jack Oliver Simon Mark Victor William Andrew Frank
+        Aaron Adam Adrian Alain Alan Albert Alberto Alejandro Alex Alexander Alexandre Alfred Álvaro Andreas Andrés André
+        Anthony Antoine Antonio Armin Arnold Arthur Axel Ben Benjamin Bernard Bernd Bill Björn Bob Brandon Brian
+        Bruce Bruno Bryan Carl Charles Chris Christian Christoph Christopher Claude Claus Daniele Dennis Diego Dieter
+        Dirk Donald Douglas Dylan Edgar Eduardo Edward Emil Enrique Eric Erich Erik Ernst Ethan Étienne Eugene Fabian
+        Felipe Felix Fernando Florian Francesco Francisco François Franz Fred Frédéric Friedrich Fritz Gabriel Gary
+        Georg Georges Gerald Gerhard Gilbert Giovanni Giuseppe Gregory Guillaume Günter Gustav Harald Harold Harry
+        Heinrich Heinz Helmut Herbert Hermann Horst Howard Hugo Ian Ignacio Isaac Ivan Jacob Jacques Jaime Jakob Jan
+        Jason Javier Jeffrey Jens Jeremy Jerry Jesse Jim Joachim Joe Joel Johann Johannes Jonas Jonathan Jordi Jorge
+        José Joseph Joshua Josef Julian Julien Jürgen Justin Keith Kenneth Kevin Klaus Konrad Kurt Kyle Larry Lars
+        Laurent Lawrence Leo Leon Leonard Lorenzo Luca Lucas Ludwig Lukas Manfred Manuel Marc Marcel Marco Marcos Mario
+        Markus Marvin Mathieu Matteo Matthew Matthias Max Maximilian Miguel Mike Mohamed Mohammed Muhammad Nathan
+        Nicholas Nicolas Niklas Noah Norbert Olaf Olivier Oscar Otto Pablo Pascal Patrick Philip Philipp Philippe Rafael
+        Rainer Ralf Ralph Ramón Raúl Raymond René Ricardo Richard Roberto Roger Roland Rolf Ronald Roy Rudolf Russell
+        Ryan Samuel Scott Sean Sebastian Sergio Stephan Stephen Steve Steven Sven Terry Théo Theodor Thierry Tim Timothy
+        Tobias Tom Tomás Tyler Ulrich Uwe Vincent Walter Wayne Werner Wolfgang Xavier Yves Zachary""".split(),
+    "female cyrillic": """Анна Мария Елена Ольга Наталья Ирина Светлана Татьяна Екатерина Юлия Александра Алина Анастасия
+        Валентина Валерия Вера Виктория Галина Дарья Евгения Ксения Лариса Любовь Людмила Марина Надежда Нина Полина
+        София Тамара""".split(),
+    "male cyrillic": """Иван Пётр Сергей Алексей Дмитрий Андрей Николай Михаил Владимир Павел Александр Антон Артём Борис
+        Вадим Валерий Василий Виктор Виталий Вячеслав Георгий Григорий Денис Евгений Игорь Илья Кирилл Константин Максим
+        Олег Роман Юрий""".split(),
 }
 _GROUP_OF = {name: group for group, names in FIRST_NAMES.items() for name in names}
 
-_NAME = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+|[А-ЯЁ][а-яё]+"
+# Words between first name and surname that belong to no one.
+PARTICLES = frozenset("van von der den de del della la las los le di da dos du zu zur ten ter".split())
+# Words that begin a new phrase after a first name.
+_NO_SURNAME = """The This That These Those And But Or For With From Of To In On At By Is Was Has Had Are Not He She It They We
+    You Der Die Das Und Ist Et Est""".split()
+_BIG, _SMALL = "A-ZÀ-ÖØ-ÞČĐŁŃŚŞŠŹŻŽ", "a-zß-öø-ÿāăąćčďđēęěğīıłńňőřśşšťūůűźżž"
+
+
+def _first_names() -> str:
+    """Pattern of the listed first names, branching at the first letter."""
+    letters: dict[str, list[str]] = {}
+    for name in sorted(_GROUP_OF, key=len, reverse=True):
+        letters.setdefault(name[0], []).append(name[1:])
+    return "(?:" + "|".join(f"{letter}(?:{'|'.join(rests)})" for letter, rests in letters.items()) + ")"
+
+
+_FIRST = rf"{_first_names()}\b"
+# Part of a surname, such as Schmidt, McDonald or O'Neil.
+_PART = rf"(?:[{_BIG}](?:['’][{_BIG}])?[{_SMALL}]+(?:[{_BIG}][{_SMALL}]+)?|[А-ЯЁ][а-яё]+)"
+_PARTICLE = "(?:" + "|".join(f"[{p[0].upper()}{p[0]}]{p[1:]}" for p in sorted(PARTICLES)) + ")"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<=[\"'=: ])[0-9a-f]{32,64}\b|\b[0-9a-f]{32,64}\b",
@@ -42,9 +95,11 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "phone": r"\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}[ .\-]\d{4}\b",
     "card": r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-]*\d)",
-    "name": rf"\b(?:{'|'.join(sorted(_GROUP_OF, key=len, reverse=True))}) (?:{_NAME})(?:-(?:{_NAME}))?\b",
+    "name": rf"\b(?=[{_BIG}А-ЯЁ]){_FIRST}(?:-{_FIRST})?(?: {_FIRST}| [{_BIG}]\.)*(?: {_PARTICLE})* "
+            rf"(?!(?:{'|'.join(_NO_SURNAME)})\b){_PART}(?:-{_PART})*\b",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_ALONE = re.compile(rf"\b(?:{_PART}|[{_BIG}](?:['’]?[{_BIG}])+|[А-ЯЁ]{{2,}})\b")
 
 
 def permuted(value: int, size: int, key: bytes, form: str) -> int:
@@ -152,24 +207,53 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return _digits(text, key, kind, fixed=len(code.group(1)) if code else 0)
     if kind == "iban":
         return text[:2] + _letters(text[2:], key, f"iban {text[:2]}")
-    first, last = text.split(" ", 1)
-    names = FIRST_NAMES[_GROUP_OF[first]]
-    return names[permuted(names.index(first), len(names), key, _GROUP_OF[first])] + " " + _letters(last, key, "surname")
+    *given, last = text.split(" ")
+    given = [re.sub(r"[^\-]+", lambda part: _given(part.group(), key), word) for word in given]
+    return " ".join([*given, re.sub(r"[^\-]+", lambda part: _letters(part.group(), key, "surname"), last)])
+
+
+def _given(part: str, key: bytes) -> str:
+    """Surrogate of a first name or an initial; particles stay."""
+    if part.lower() in PARTICLES:
+        return part
+    if part not in _GROUP_OF:
+        return _letters(part, key, "initial")
+    names = FIRST_NAMES[_GROUP_OF[part]]
+    return names[permuted(names.index(part), len(names), key, _GROUP_OF[part])]
+
+
+def _parts(names: list[tuple[str, str]]) -> dict[str, str]:
+    """Surrogate of each part of ``names`` (full name and surrogate), by the part in small letters."""
+    parts: dict[str, str] = {}
+    for name, new in names:
+        for old, part in zip(re.split("[ -]", name), re.split("[ -]", new)):
+            if old != part and not old.endswith("."):
+                parts.setdefault(old.lower(), part)
+    return parts
 
 
 def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """``text`` with surrogates, and each replaced entity's kind, place and surrogate."""
     if not text:
         return text, []
-    parts, found, at, length = [], [], 0, 0
-    for match in _FIND.finditer(text):
-        new = surrogate(match.lastgroup, match.group(), key)
-        parts += [text[at:match.start()], new]
-        length += match.start() - at
-        found.append({"kind": match.lastgroup, "start": length, "surrogate": new})
+    finds = [(m.start(), m.end(), m.lastgroup, surrogate(m.lastgroup, m.group(), key)) for m in _FIND.finditer(text)]
+    parts = _parts([(text[start:end], new) for start, end, kind, new in finds if kind == "name"])
+    if parts:
+        borders = [0, *(place for start, end, _, _ in finds for place in (start, end)), len(text)]
+        for begin, stop in zip(borders[::2], borders[1::2]):
+            for m in _ALONE.finditer(text, begin, stop):
+                new = parts.get(m.group().lower())
+                if new:
+                    finds.append((m.start(), m.end(), "name", new.upper() if m.group().isupper() else new))
+        finds.sort()
+    out, found, at, length = [], [], 0, 0
+    for start, end, kind, new in finds:
+        out += [text[at:start], new]
+        length += start - at
+        found.append({"kind": kind, "start": length, "surrogate": new})
         length += len(new)
-        at = match.end()
-    return "".join(parts) + text[at:], found
+        at = end
+    return "".join(out) + text[at:], found
 
 
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
