@@ -88,12 +88,32 @@ _FIRST = rf"{_first_names()}\b"
 # Part of a surname, such as Schmidt, McDonald or O'Neil.
 _PART = rf"(?:[{_BIG}](?:['’][{_BIG}])?[{_SMALL}]+(?:[{_BIG}][{_SMALL}]+)?|[А-ЯЁ][а-яё]+)"
 _PARTICLE = "(?:" + "|".join(f"[{p[0].upper()}{p[0]}]{p[1:]}" for p in sorted(PARTICLES)) + ")"
+# Digits of a phone number may have up to three of these signs between them.
+_GAP = r"[ .\-/()]{0,3}"
+# Sixteen digits in fours, or without signs, are a card.
+_NO_CARD = r"(?!(?:\d{4}[ \-]?){3}\d{4}(?!\d))"
+_ABROAD = rf"(?:\+|(?<![\w.,+\-/]){_NO_CARD}00)"
+_PHONES = (
+    # With a country code: +1 and ten digits, other countries, and short numbers.
+    rf"{_ABROAD}1(?:{_GAP}\d){{10}}(?!\d)",
+    rf"{_ABROAD}[2-9](?:{_GAP}\d){{8,14}}(?!\d)",
+    r"\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}\b",
+    # Area code of three digits, as in North America.
+    r"\(\d{3}\)[ .\-]?\d{3}[ .\-]?\d{4}\b",
+    r"(?<![\w.,+\-/])(?:1[ .\-])?(?:\([2-9]\d\d\)[ .\-]?|[2-9]\d\d[ .\-])\d{3}[ .\-]\d{4}\b(?![.\-]\d)",
+    # Area code that begins with 0, but no date such as 01.02.2024.
+    rf"(?<![\w.,:+\-/]){_NO_CARD}(?!\d\d(?P<sign>[ .\-/])\d\d(?P=sign)\d{{4}}\b)\(?0[1-9](?:{_GAP}\d){{7,10}}\b(?![.\-]\d)",
+)
+# Country codes of one and two digits; all others have three.
+_SHORT_CODES = frozenset("""1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64
+    65 66 81 82 84 86 90 91 92 93 94 95 98""".split())
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<=[\"'=: ])[0-9a-f]{32,64}\b|\b[0-9a-f]{32,64}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "phone": r"\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}[ .\-]\d{4}\b",
+    "phone": rf"(?=[+(\d])(?:{'|'.join(_PHONES)})",
     "card": r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-]*\d)",
     "name": rf"\b(?=[{_BIG}А-ЯЁ]){_FIRST}(?:-{_FIRST})?(?: {_FIRST}| [{_BIG}]\.)*(?: {_PARTICLE})* "
             rf"(?!(?:{'|'.join(_NO_SURNAME)})\b){_PART}(?:-{_PART})*\b",
@@ -178,9 +198,9 @@ def _letters(text: str, key: bytes, form: str, valid=lambda t: True) -> str:
     return _with_case(_redrawn(small, key, form, [_alphabet(c) for c in small], valid), text)
 
 
-def _digits(text: str, key: bytes, form: str, fixed: int = 0, valid=lambda t: True) -> str:
+def _digits(text: str, key: bytes, form: str, valid=lambda t: True) -> str:
     digits = "".join(c for c in text if c.isdigit())
-    new = iter(_redrawn(digits, key, form, [None] * fixed + [DIGITS] * (len(digits) - fixed), valid))
+    new = iter(_redrawn(digits, key, form, [DIGITS] * len(digits), valid))
     return "".join(next(new) if c.isdigit() else c for c in text)
 
 
@@ -203,8 +223,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         real = passes_check("".join(c for c in text if c.isdigit()))
         return _digits(text, key, kind, valid=lambda t: passes_check(t) == real)
     if kind == "phone":
-        code = re.match(r"\+(\d{1,3})(?=\D)", text)
-        return _digits(text, key, kind, fixed=len(code.group(1)) if code else 0)
+        return _phone(text, key)
     if kind == "iban":
         return text[:2] + _letters(text[2:], key, f"iban {text[:2]}")
     *given, last = text.split(" ")
@@ -212,6 +231,31 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return " ".join([*given, re.sub(r"[^\-]+", lambda part: _letters(part.group(), key, "surname"), last)])
 
 
+def _phone(text: str, key: bytes) -> str:
+    """Surrogate of a phone number; country code and leading zeros stay.
+
+    Numbers are drawn by country code and the digits after it, without the zero that
+    is only dialled within a country. Ten digits without a code are North American.
+    """
+    digits = "".join(c for c in text if c.isdigit())
+    abroad = text.startswith("+") or digits.startswith("00")
+    start = 2 if abroad and not text.startswith("+") else 0
+    if abroad:
+        code = next((digits[start:start + n] for n in (1, 2) if digits[start:start + n] in _SHORT_CODES),
+                    digits[start:start + 3])
+        start += len(code)
+        start += "(0)" in text and digits[start:start + 1] == "0"
+    elif digits.startswith("0"):
+        code, start = "0", 1
+    else:
+        code, start = "1", len(digits) - 10
+    area = code != "0" or digits[1:2] == "0"
+    new = _redrawn(code + digits[start:], key, "phone", [None] * len(code) + [DIGITS] * (len(digits) - start),
+                   lambda t: area or t[1] != "0")
+    rest = iter(digits[:start] + new[len(code):])
+    return "".join(next(rest) if c.isdigit() else c for c in text)
+
+
 def _given(part: str, key: bytes) -> str:
     """Surrogate of a first name or an initial; particles stay."""
     if part.lower() in PARTICLES:
