@@ -39,6 +39,34 @@ LEXICON = {term: 1.0 for term in """
     subhuman swine trash twat vermin wanker whore wimp worthless wretch
     """.split() if term not in ("kill", "yourself")} | {"kill yourself": 3.0, "shut up": 0.5}
 
+# Terms that also insult or swear as verbs, terms without a plural, and forms that follow no rule.
+VERBS = frozenset("bitch bullshit clown freak fuck jerk shit trash whore wimp".split())
+NO_PLURAL = frozenset("""disgusting dumb filthy fucking idiotic moronic pathetic pissoff repulsive retarded stupid swine vermin
+    worthless""".split()) | {"kill yourself", "shut up"}
+OTHER_FORMS = {
+    "dumb": ("dumber", "dumbest"), "filthy": ("filthier", "filthiest"), "stupid": ("stupider", "stupidest", "stupidly"),
+    "idiotic": ("idiotically",), "lowlife": ("lowlives",), "pissoff": ("piss off",), "shit": ("shat",),
+    "shut up": ("shutting up",),
+    "kill yourself": ("kill yourselves", "killing yourself", "killing yourselves"),
+}
+
+
+def plural(term: str) -> str:
+    return term + ("es" if term.endswith(("s", "x", "z", "ch", "sh")) else "s")
+
+
+def forms(term: str) -> set[str]:
+    """``term`` with its plural and, where it has them, its verb forms and degrees."""
+    found = {term, *OTHER_FORMS.get(term, ())}
+    if term not in NO_PLURAL:
+        found.add(plural(term))
+    if term in VERBS:
+        stem = term + "t" if term.endswith("shit") else term
+        stem = stem.removesuffix("e")
+        found |= {stem + "ing", stem + "ed"}
+    return found
+
+
 # Harmless phrases that contain a term of the lexicon.
 EXCEPTIONS = (
     "trash can", "trash bin", "trash bag", "trash collection", "garbage can", "garbage truck",
@@ -126,9 +154,9 @@ def without_accents(folded: str) -> str:
 class ToxicityModel:
     """Terms with their weights, and the two numbers that turn a density into a score.
 
-    ``lexicon`` is matched as whole words after dropping accents, which disguise
-    plain words; ``stems`` are word beginnings of any language, with accents. An
-    exception, or a stem's harmless word in ``harmless``, hides the term within it.
+    ``lexicon`` is matched as whole words in all their :func:`forms`, after dropping
+    accents, which disguise plain words; ``stems`` are word beginnings of any language, with accents. An
+    exception or its plural, or a stem's harmless word in ``harmless``, hides the term within it.
     """
 
     lexicon: dict[str, float] = field(default_factory=lambda: dict(LEXICON))
@@ -139,7 +167,9 @@ class ToxicityModel:
     intercept: float = -2.0
 
     def matcher(self) -> Matcher:
-        plain = {fold(t): w for t, w in self.lexicon.items()} | {fold(t): 0.0 for t in self.exceptions}
+        plain = {fold(form): w for t, w in self.lexicon.items() for form in forms(t)}
+        plain |= {fold(t): w for t, w in self.lexicon.items()}
+        plain |= {fold(form): 0.0 for t in self.exceptions for form in (t, plural(t))}
         stems = {" " + t: w for t, w in self.stems.items()} | {f" {t} ": 0.0 for t in self.harmless}
         return Matcher(plain, stems)
 
