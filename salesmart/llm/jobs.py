@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesmart.llm import (
     chat_format, decontamination, exact_dedup, licenses, ngram_join, source_mix, surrogates, toxicity, url_filter,
+    vector_neighbours,
 )
 from salesmart.llm import quality as quality_model
 from salesmart.sources.tables import read_table
@@ -94,3 +95,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the words that a mix of sources by weight takes of it."""
     return (source_mix.words_taken(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its number of near-equal ones of the same label, and their group."""
+    return vector_neighbours.near_vectors(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
