@@ -6,17 +6,22 @@ document, page or conversation that its docstring names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from salesmart.llm import (
-    chat_format, decontamination, exact_dedup, licenses, ngram_join, source_mix, surrogates, toxicity, url_filter,
-    vector_neighbours,
+    chat_format, decontamination, exact_dedup, licenses, ngram_join, source_mix, surrogates, token_alignment,
+    toxicity, url_filter, vector_neighbours,
 )
 from salesmart.llm import quality as quality_model
 from salesmart.sources.tables import read_table
 
 # Key of surrogates when the session names none; a real release sets its own secret.
 SURROGATE_KEY_CONF = "spark.salesmart.surrogateKey"
+# Folder of tokenizer files that jobs use, and the files that are aligned.
+TOKENIZER_FOLDER = "TOKENIZER_DIR"
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOXIC_FROM, GOOD_FROM = 0.7, 0.3
 
 
@@ -100,3 +105,12 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its number of near-equal ones of the same label, and their group."""
     return vector_neighbours.near_vectors(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, cut into groups, and how common their links are."""
+    folder = os.environ[TOKENIZER_FOLDER]
+    found = token_alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_LEVEL_FILE),
+        os.path.join(folder, PIECE_FILE), digest=True)
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
