@@ -86,7 +86,13 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
             .select("product.*", F.col("other.product_name").alias("other_name"),
                     F.col("other.product_category").alias("other_category"), F.col("together").alias("orders_together"),
                     (F.col("together") / F.col("orders")).alias("confidence"),
-                    (F.col("together") * F.col("total") / (F.col("orders") * F.col("other_orders"))).alias("lift")))
+                    _lift().alias("lift")))
+
+
+def _lift() -> Column:
+    """Orders with both products against those expected by chance; in doubles, which cannot overflow."""
+    return (F.col("together").cast("double") * F.col("total")
+            / (F.col("orders").cast("double") * F.col("other_orders")))
 
 
 # Reference SQL (DuckDB dialect).

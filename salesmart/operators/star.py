@@ -54,8 +54,10 @@ def dimension_rows(wide: DataFrame, spec: DimSpec) -> DataFrame:
 
 
 def to_dimension_table(rows: DataFrame, spec: DimSpec, key_after=0) -> DataFrame:
-    """Rename to the dimension's columns and prepend dense keys, numbered in
-    column order so that the same rows always get the same ids."""
+    """Rename to the dimension's columns and prepend unique keys above ``key_after``.
+
+    Keys have gaps and differ from build to build; only the written table gives them.
+    """
     renamed = rows.select(*[F.col(w).alias(d) for w, d in spec.rename_map().items()])
     return with_surrogate_key(renamed, spec.id_col, key_after)
 
@@ -90,9 +92,11 @@ def dim_supplier(wide: DataFrame) -> DataFrame:
     return build_dimension(wide, SUPPLIER)
 
 
-def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame], carry: tuple[str, ...] = ()) -> DataFrame:
     """Join sales to stored dimensions (in dimension column names) on natural keys.
 
+    ``carry`` names further columns of the sales to keep.
+
     Returns the sale's measures, every dimension's surrogate key and the matched
     natural keys and product attributes. Equality joins never match nulls, so a
     sale with a null key drops out; a key stored twice matches twice.
@@ -102,7 +106,7 @@ def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     of the joins that do shuffle.
     """
     needed = list(dict.fromkeys(c for spec in DIMENSIONS for c in spec.wide_cols))
-    out = wide.select(*needed, "sale_date", "sale_quantity", "sale_total_price")
+    out = wide.select(*needed, "sale_date", "sale_quantity", "sale_total_price", *carry)
     for spec in KEYED_DIMENSIONS:
         d = dims[spec.table]
         dkey = spec.dim_key
@@ -117,12 +121,12 @@ def match_dimensions(wide: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.withColumnsRenamed({f"_p_{c}": c for c in PRODUCT.dim_cols})
 
 
-def fact_table(matched: DataFrame, key_after=0) -> DataFrame:
-    """Fact rows with a fresh sale key, in the stored fact layout."""
+def fact_table(matched: DataFrame, key_after=0, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with a fresh sale key, in the stored fact layout, followed by ``carry`` columns."""
     shaped = matched.select(
         "customer_id", "seller_id", "product_id", "store_id", "supplier_id", "sale_date",
-        F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_amount"))
-    return with_surrogate_key(shaped, "sale_id", key_after).select(*FACT_COLUMNS)
+        F.col("sale_quantity").alias("quantity"), F.col("sale_total_price").alias("total_amount"), *carry)
+    return with_surrogate_key(shaped, "sale_id", key_after).select(*FACT_COLUMNS, *carry)
 
 
 def product_match_counts(wide: DataFrame) -> DataFrame:

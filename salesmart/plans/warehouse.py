@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from salesmart.plans import refresh, star_load
+from salesmart.plans import customer_history, export_refresh, refresh, star_load
 from salesmart.sources import commit_log, csv_load
 from salesmart.sources.jdbc import read_table_partitioned
-from salesmart.sources.tables import WIDE_TABLE, read_star, read_wide, table_path
+from salesmart.sources.tables import WIDE_TABLE, read_star, read_table, read_wide, table_path
 from salesmart.streaming import aggregates, customer_upsert
 
 
@@ -69,6 +69,25 @@ def add_sales(spark: SparkSession, source: str, target: str, batch: str) -> Data
     return star_load.star_incremental_load(spark, base, read_wide(spark, source), _loads_of(target, build), batch)
 
 
+def add_customer_versions(spark: SparkSession, source: str, target: str, batch: str) -> DataFrame:
+    """Add the order lines of the folder ``source`` to the customers' history; all their versions.
+
+    ``batch`` names these lines: a batch that is in the history already adds nothing.
+    """
+    history = f"{target}/customer_history"
+    customer_history.load_history(spark, read_table(spark, source, "order_lines"), history, batch)
+    return customer_history.read_history(spark, history)
+
+
+def refresh_from_exports(spark: SparkSession, source: str, target: str, tables: str) -> DataFrame:
+    """Take all CSV exports new in ``source`` into sales, star and reports at once; rows per file.
+
+    ``tables`` is the folder with the sales and the star as they were before the first refresh.
+    """
+    return export_refresh.export_batch_refresh(spark, source, read_wide(spark, tables), current_star(spark, tables),
+                                               f"{target}/exports")
+
+
 def publish_reports(spark: SparkSession, source: str, target: str, **database: str) -> DataFrame:
     """Publish the six sales reports as tables and CSV; one status row per sink.
 
@@ -104,5 +123,6 @@ def follow_customers(spark: SparkSession, source: str, target: str, stored: str)
     return customer_upsert.read_customer_dimension(spark, known, f"{target}/inserts")
 
 
-JOBS = {job.__name__: job for job in (load_exports, load_database, build_star, add_sales, publish_reports,
+JOBS = {job.__name__: job for job in (load_exports, load_database, build_star, add_sales, add_customer_versions,
+                                      refresh_from_exports, publish_reports,
                                       follow_months, follow_stores, follow_customers)}

@@ -26,19 +26,21 @@ RECOMMENDED_CONF = {
 
 
 MIB = 1024 * 1024
+# Every shuffle keeps (map tasks x partitions) blocks, so their number is limited.
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def sizing_conf(input_bytes: int, partition_bytes: int = 256 * MIB) -> dict[str, str]:
     """Settings that keep each task's slice of the data near ``partition_bytes``.
 
     Scans split files at ``partition_bytes``. Shuffles start from one partition
-    per ``partition_bytes`` of input (at least 200)
+    per ``partition_bytes`` of input (at least 200, at most ``MAX_SHUFFLE_PARTITIONS``)
     and adaptive execution merges them down to half that size once it has seen
     the real shuffle volume, which after partial aggregation is usually a small
     share of the input. A join partition four times the target counts as skewed
     and is split.
     """
-    parts = max(200, -(-input_bytes // partition_bytes))
+    parts = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // partition_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(parts),

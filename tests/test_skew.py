@@ -31,7 +31,7 @@ def skewed(spark, sf001, scratch):
     folder = f"{scratch}/skewed"
     wide.write.parquet(f"{folder}/sale_records.parquet")
     for t in ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier",
-              "fact_sales", "csv_lines"]:
+              "fact_sales", "csv_lines", "order_lines"]:
         spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
     old = {k: spark.conf.get(k) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
