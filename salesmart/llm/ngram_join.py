@@ -3,9 +3,12 @@
 Two sets are linked when their Jaccard similarity reaches a threshold. The join is
 exact and rests on two relations between sets.
 
-Lists of the index are skipped in blocks, by position. N-grams are ordered from
-rare to common. Only the first few of a set can be the first that it shares with a
-set it is linked to, and a place too far down either set rules a pair out.
+Lists of the index are skipped in blocks, by position and size. N-grams are ordered
+from rare to common. Only the first few of a set can be the first that it shares with
+a set it is linked to. In one of the two it even stands early enough to allow a partner
+of equal size. So blocks in which an n-gram stands late never meet each other, nor do
+blocks of sets that differ too much in size: pages of one template that are not linked
+are not compared.
 
 Answers are derived from those of a similar set. Each list first compares its
 members only with the one that has the fewest rare n-grams, the most typical of the
@@ -16,6 +19,7 @@ with themselves, across groups.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +38,8 @@ BLOCK_CELLS = 1 << 14
 # What many documents have in common is dealt over this many shares.
 SHARES = 32
 LONG_LIST = 10_000
+# Bits that tell which texts have to be compared; 8 MB, whatever the size of the input.
+ID_BITS = 26
 
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -164,8 +170,36 @@ def _can_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column,
     return F.least(size_a - place_a, size_b - place_b) * (100 + percent) >= (size_a + size_b) * percent
 
 
+def _partner_limit(size: Column, place: Column, percent: int) -> Column:
+    """The largest set that one with its first common n-gram at ``place`` can be linked to."""
+    return (size - place) * (100 + percent) / percent - size
+
+
+def _among(ids: DataFrame, id_col: str):
+    """A test whether an id probably is among ``ids``, by a bitmap of ``2**ID_BITS`` bits."""
+    place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << ID_BITS)) + 1
+    parts = (ids.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros((1 << ID_BITS) // 8, np.uint8)
+    for part, found in parts:
+        begin = (part - 1) * len(found)
+        bits[begin:begin + len(found)] = np.frombuffer(found, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def held(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: held(F.pmod(F.xxhash64(column), F.lit(1 << ID_BITS)))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose sets reach the threshold, by comparing whole sets."""
+    """The pairs (a, b) of ids whose sets reach the threshold, by comparing whole sets.
+
+    Only texts that occur in a pair are shuffled: those of side b once, those of side a
+    once more for each pair.
+    """
 
     @F.arrow_udf("boolean")
     def near(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -175,9 +209,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
             out.append(100 * common >= percent * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ngram-ids")
-    texts = stored(docs.join(ids, "id", "left_semi"), "ngram-texts")
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(docs.where(_among(pairs, side)(F.col("id"))).toDF(side, f"text_{side}"), side)
     return stored(both.where(near("text_a", "text_b")).select("a", "b"), "ngram-links")
 
 
@@ -221,20 +255,29 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     tops = shared.groupBy("gram").agg(F.min("head").alias("top"))
     near_head = (lists.select("id", "size", "place", "head")
                  .union(shared.join(tops, "gram").select("head.id", "head.size", "head.place", "top")))
-    typical = _pairs(near_head.where(_can_link(F.col("size"), F.col("place"), F.col("head.size"),
-                                               F.col("head.place"), percent)), "id", "head.id")
-    typical = stored(typical, "ngram-pairs")
+    can_link = _can_link(F.col("size"), F.col("place"), F.col("head.size"), F.col("head.place"), percent)
+    typical = stored(near_head.where(can_link & (F.col("id") != F.col("head.id")))
+                     .select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct(), "ngram-pairs")
     groups = _groups(named, _linked(typical, texts, width, percent))
 
     several = (lists.join(groups.select("id", "component"), "id"))
     mixed = several.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("gram")
-    rest = stored(several.join(mixed, "gram", "left_semi").select("gram", "id", "size", "place", "component"),
-                  "ngram-mixed")
-    left, right = rest.alias("l"), rest.alias("r")
-    across = left.join(right, (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") < F.col("r.component"))
-                       & _can_link(F.col("l.size"), F.col("l.place"), F.col("r.size"), F.col("r.place"), percent))
-    others = stored(_pairs(across, "l.id", "r.id").join(typical, ["a", "b"], "left_anti"), "ngram-pairs")
+    limit = _partner_limit(F.col("size"), F.col("place"), percent)
+    # A band is a little wider than the sizes of linked sets can differ.
+    band = F.floor(F.log(F.col("size")) / math.log(100.1 / percent))
+    rest = stored(several.join(mixed, "gram", "left_semi").select(
+        "gram", "share", "id", "size", "place", "component", limit.alias("limit"), band.alias("band")), "ngram-mixed")
+    # Of two linked sets, the n-gram stands early enough in at least one to allow a partner
+    # of its own size. That one looks for partners in its own and the next bands of size.
+    early = rest.where("limit >= size").withColumn("band", F.explode(F.expr("sequence(band - 1, band + 1)"))).alias("l")
+    every = F.when(F.col("share") > 0, F.sequence(F.lit(1), F.lit(SHARES))).otherwise(F.array(F.lit(0)))
+    partner = rest.withColumn("share", F.explode(every)).alias("r")
+    across = early.join(partner, ["gram", "share", "band"]).where(
+        (F.col("l.component") != F.col("r.component"))
+        & _can_link(F.col("l.size"), F.col("l.place"), F.col("r.size"), F.col("r.place"), percent))
+    compared = typical.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    others = stored(_pairs(across, "l.id", "r.id").join(compared, ["a", "b"], "left_anti"), "ngram-pairs")
     merged = _groups(groups.select("id", "size", F.col("component").alias("first")),
                      _linked(others, texts, width, percent))
     return merged.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),

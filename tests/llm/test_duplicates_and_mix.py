@@ -130,3 +130,17 @@ def test_empty_tables_give_empty_results(spark, docs):
     for result in (ngram_join.near_copies(none), exact_dedup.mark_copies(none), source_mix.words_taken(none),
                    decontamination.find_test_items(none, none.select(F.col("doc_id").alias("item_id"), "text"))):
         assert result.count() == 0
+
+
+def test_pages_of_one_template_that_are_not_linked_never_meet(spark, monkeypatch):
+    """Made-up pages: an eighth of each is its own, so no two reach a similarity of 0.8."""
+    template = " ".join(f"t{n}" for n in range(420))
+    rows = [(n, " ".join(f"o{n}-{m}" for m in range(60 + n % 5)) + " " + template) for n in range(3000)]
+    rows += [(n, rows[n - 3000][1] + " and one more") for n in range(3000, 3050)]
+    formed = []
+    plain = ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, *a: formed.append(pairs.count()) or plain(pairs, *a))
+    found = {r.doc_id: r.component_id for r in ngram_join.near_copies(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {n: n - 3000 if n >= 3000 else n for n in range(3050)}
+    assert sum(formed) < 10 * len(rows)
