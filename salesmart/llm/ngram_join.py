@@ -40,6 +40,7 @@ SHARES = 32
 LONG_LIST = 10_000
 # Bits that tell which texts have to be compared; 8 MB, whatever the size of the input.
 ID_BITS = 26
+PARITY_BITS = 512
 
 
 def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -63,6 +64,9 @@ def ngram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield hashes[:0]
 
 
+PROFILE = ["id", "size", "print", "parity", "block", "counts"]
+
+
 def _profiles(width: int):
     """Per document its set's size and fingerprint; per task the counts of its n-grams."""
 
@@ -79,25 +83,25 @@ def _profiles(width: int):
                 held = 0
 
         for batch in batches:
-            sizes, prints = [], []
+            sizes, prints, parities = [], [], []
             for grams in ngram_sets(batch.column(1), width):
                 sizes.append(len(grams))
                 prints.append(_fingerprint(grams) if len(grams) else None)
+                parities.append(_parity(grams))
                 waiting.append(grams)
                 held += len(grams)
                 if held > 1_000_000:
                     count()
             n = len(sizes)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                                   pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                                  ["id", "size", "print", "block", "counts"])
+                                   pa.array(parities, pa.list_(pa.int64())), pa.nulls(n, pa.int32()),
+                                   pa.nulls(n, pa.binary())], PROFILE)
         count()
         for block, part in enumerate(counts.reshape(-1, BLOCK_CELLS)):
             if part.any():
                 yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-                                       pa.array([block], pa.int32()),
-                                       pa.array([zlib.compress(part.tobytes(), 1)], pa.binary())],
-                                      ["id", "size", "print", "block", "counts"])
+                                       pa.nulls(1, pa.list_(pa.int64())), pa.array([block], pa.int32()),
+                                       pa.array([zlib.compress(part.tobytes(), 1)], pa.binary())], PROFILE)
 
     return profile
 
@@ -106,6 +110,16 @@ def _fingerprint(grams: np.ndarray) -> bytes:
     return np.array([grams.sum(), np.bitwise_xor.reduce(grams * grams)], np.uint64).tobytes()
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` cells, whether it holds an odd number of the n-grams.
+
+    What two sets have in common cancels out, so their parities differ in at most as many
+    bits as the sets do in n-grams.
+    """
+    odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of each block and keep their rough logarithm, a byte a cell."""
     totals: dict[int, np.ndarray] = {}
@@ -167,12 +181,12 @@ def _postings(width: int, percent: int, common, long_rank: float):
 
 def _can_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column, percent: int) -> Column:
     """Whether sets whose first common n-gram is at these places can share enough."""
-    return F.least(size_a - place_a, size_b - place_b) * (100 + percent) >= (size_a + size_b) * percent
+    return _allows(size_a, place_a, size_b, percent) & _allows(size_b, place_b, size_a, percent)
 
 
-def _partner_limit(size: Column, place: Column, percent: int) -> Column:
-    """The largest set that one with its first common n-gram at ``place`` can be linked to."""
-    return (size - place) * (100 + percent) / percent - size
+def _allows(size: Column, place: Column, partner: Column, percent: int) -> Column:
+    """Whether a set whose first common n-gram is at ``place`` can be linked to one of size ``partner``."""
+    return (size - place).cast("bigint") * (100 + percent) >= (size + partner).cast("bigint") * percent
 
 
 def _among(ids: DataFrame, id_col: str):
@@ -194,12 +208,19 @@ def _among(ids: DataFrame, id_col: str):
     return lambda column: held(F.pmod(F.xxhash64(column), F.lit(1 << ID_BITS)))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose sets reach the threshold, by comparing whole sets.
 
-    Only texts that occur in a pair are shuffled: those of side b once, those of side a
-    once more for each pair.
+    Pairs whose parities show that they differ in too many n-grams are dropped first. Only texts
+    of the others are shuffled: those of side b once, those of side a once more for each pair.
     """
+    for side in ("a", "b"):
+        marks = profiles.where(_among(pairs, side)(F.col("id"))).select("id", "size", "parity")
+        pairs = pairs.join(marks.toDF(side, f"size_{side}", f"parity_{side}"), side)
+    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+                   .select("a", "b"), "ngram-pairs")
 
     @F.arrow_udf("boolean")
     def near(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -230,10 +251,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     profiles = stored(texts.mapInArrow(
-        _profiles(width), "id bigint, size bigint, print binary, block int, counts binary"), "ngram-profiles")
+        _profiles(width), "id bigint, size bigint, print binary, parity array<bigint>, block int, counts binary"), "ngram-profiles")
     ranks = _commonness(profiles)
     common = spark.sparkContext.broadcast(ranks)
-    sets = profiles.where("id is not null").select("id", "size", "print")
+    documents = profiles.where("id is not null")
+    sets = documents.select("id", "size", "print")
     # One set may belong to a third of all documents, so its first id is handed out
     # to several shares of them.
     share = F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")
@@ -246,40 +268,45 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     postings = stored(texts.mapInArrow(_postings(width, percent, common, _long_rank(ranks)),
                                        "gram bigint, share int, id bigint, size int, place int"),
                       "ngram-postings").repartition("gram", "share")
+    # Of two linked sets, the n-gram stands early enough in the smaller one to allow a partner
+    # of its own size. What no such set can be linked to is of no use in a list.
+    size, place = F.col("size"), F.col("place")
+    early = _allows(size, place, size, percent)
     heads = (postings.groupBy("gram", "share")
-             .agg(F.count("*").alias("n"), F.min(F.struct("place", "id", "size")).alias("head"))
-             .where("n > 1 or share > 0").drop("n"))
-    lists = stored(postings.join(heads, ["gram", "share"]), "ngram-lists")
+             .agg(F.count("*").alias("n"), F.min(F.struct("place", "id", "size")).alias("head"),
+                  F.min(F.when(early, size)).alias("smallest"))
+             .where("share > 0 or (n > 1 and smallest is not null)").drop("n"))
+    lists = stored(postings.join(heads, ["gram", "share"]).where(
+        (F.col("share") > 0) | _allows(size, place, F.col("smallest"), percent)).drop("smallest"), "ngram-lists")
     # The heads of a list's shares are compared with the first of them.
     shared = lists.where("share > 0").select("gram", "head").distinct()
     tops = shared.groupBy("gram").agg(F.min("head").alias("top"))
     near_head = (lists.select("id", "size", "place", "head")
                  .union(shared.join(tops, "gram").select("head.id", "head.size", "head.place", "top")))
-    can_link = _can_link(F.col("size"), F.col("place"), F.col("head.size"), F.col("head.place"), percent)
+    can_link = _can_link(size, place, F.col("head.size"), F.col("head.place"), percent)
     typical = stored(near_head.where(can_link & (F.col("id") != F.col("head.id")))
                      .select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct(), "ngram-pairs")
-    groups = _groups(named, _linked(typical, texts, width, percent))
+    groups = _groups(named, _linked(typical, texts, documents, width, percent))
 
     several = (lists.join(groups.select("id", "component"), "id"))
     mixed = several.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("gram")
-    limit = _partner_limit(F.col("size"), F.col("place"), percent)
     # A band is a little wider than the sizes of linked sets can differ.
-    band = F.floor(F.log(F.col("size")) / math.log(100.1 / percent))
+    band = F.floor(F.log(size) / math.log(100.1 / percent))
     rest = stored(several.join(mixed, "gram", "left_semi").select(
-        "gram", "share", "id", "size", "place", "component", limit.alias("limit"), band.alias("band")), "ngram-mixed")
-    # Of two linked sets, the n-gram stands early enough in at least one to allow a partner
-    # of its own size. That one looks for partners in its own and the next bands of size.
-    early = rest.where("limit >= size").withColumn("band", F.explode(F.expr("sequence(band - 1, band + 1)"))).alias("l")
+        "gram", "share", "id", "size", "place", "component", band.alias("band")), "ngram-mixed")
+    # The smaller set looks for partners in its own and the next band.
+    smaller = (rest.where(early)
+               .withColumn("band", F.explode(F.expr("sequence(band, band + 1)"))).alias("l"))
     every = F.when(F.col("share") > 0, F.sequence(F.lit(1), F.lit(SHARES))).otherwise(F.array(F.lit(0)))
     partner = rest.withColumn("share", F.explode(every)).alias("r")
-    across = early.join(partner, ["gram", "share", "band"]).where(
-        (F.col("l.component") != F.col("r.component"))
+    across = smaller.join(partner, ["gram", "share", "band"]).where(
+        (F.col("l.component") != F.col("r.component")) & (F.col("l.size") <= F.col("r.size"))
         & _can_link(F.col("l.size"), F.col("l.place"), F.col("r.size"), F.col("r.place"), percent))
     compared = typical.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     others = stored(_pairs(across, "l.id", "r.id").join(compared, ["a", "b"], "left_anti"), "ngram-pairs")
     merged = _groups(groups.select("id", "size", F.col("component").alias("first")),
-                     _linked(others, texts, width, percent))
+                     _linked(others, texts, documents, width, percent))
     return merged.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
                          F.col("component").alias("component_id"))
 
