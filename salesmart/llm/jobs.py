@@ -7,6 +7,7 @@ document, page or conversation that its docstring names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -17,7 +18,7 @@ from salesmart.llm import (
 from salesmart.llm import quality as quality_model
 from salesmart.sources.tables import read_table
 
-# Key of surrogates when the session names none; a real release sets its own secret.
+# The secret key of surrogates; without it every run draws its own.
 SURROGATE_KEY_CONF = "spark.salesmart.surrogateKey"
 # Folder of tokenizer files that jobs use, and the files that are aligned.
 TOKENIZER_FOLDER = "TOKENIZER_DIR"
@@ -91,8 +92,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced, and what was replaced."""
-    key = spark.conf.get(SURROGATE_KEY_CONF, "not a secret")
+    """Every document's text with personal data replaced, and what was replaced.
+
+    Surrogates are the same from run to run only if the session sets ``SURROGATE_KEY_CONF``.
+    """
+    key = spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex(32)
     return surrogates.with_surrogates(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -102,6 +102,15 @@ def _taken(begin: Column) -> Column:
                       F.least(F.col("size"), F.round("target").cast("bigint") - begin))
 
 
+def _mixed(scheduled: DataFrame) -> DataFrame:
+    """Rows of :func:`schedule` as the mix hands them out: every pass in the order of finish times."""
+    begin = F.col("begin") + F.col("pass") * F.col("source_size")
+    return (scheduled.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
+            .withColumn("taken", _taken(begin)).where("taken > 0")
+            .withColumn("finish", (begin + F.col("size")) / F.col("target"))
+            .drop("begin").orderBy("finish", "doc_id", "pass"))
+
+
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix: one row per document and pass that it takes, in the order of the mix.
 
@@ -110,17 +119,16 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     can be cut) and finish (virtual finish time). Documents without words are in
     no mix.
     """
-    begin = F.col("begin") + F.col("pass") * F.col("source_size")
-    return (schedule(docs, **options)
-            .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))))
-            .withColumn("taken", _taken(begin)).where("taken > 0")
-            .withColumn("finish", (begin + F.col("size")) / F.col("target"))
-            .drop("begin").orderBy("finish", "doc_id", "pass"))
+    return _mixed(schedule(docs, **options))
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """Every document with the words that all passes of the mix take of it."""
-    taken = sum((_taken(F.col("begin") + n * F.col("source_size")) for n in range(MAX_PASSES)),
-                start=F.lit(0).cast("bigint"))
-    return schedule(docs, **options).select("doc_id", "source", "size", "source_size", "target",
-                                            taken.alias("taken"))
+    """Every document with the words that all passes of the mix take of it.
+
+    The mix is written in its order first, and what it hands out is then summed up.
+    """
+    scheduled = stored(schedule(docs, **options).withColumn("row", F.monotonically_increasing_id()), "mix-schedule")
+    mix = stored(_mixed(scheduled), "mix")
+    handed_out = mix.groupBy("row").agg(F.sum("taken").alias("taken"))
+    return (scheduled.join(handed_out, "row", "left")
+            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
