@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from salesmart.plans import customer_history, export_refresh, refresh, star_load
+from salesmart.plans import customer_history, export_refresh, refresh, report_increments, star_load
 from salesmart.sources import commit_log, csv_load
 from salesmart.sources.jdbc import read_table_partitioned
 from salesmart.sources.tables import WIDE_TABLE, read_star, read_table, read_wide, table_path
@@ -88,6 +88,16 @@ def refresh_from_exports(spark: SparkSession, source: str, target: str, tables:
                                                f"{target}/exports")
 
 
+def update_reports(spark: SparkSession, source: str, target: str, batch: str) -> DataFrame:
+    """Bring the sales reports up to date with the sales of the folder ``source``; all their rows.
+
+    ``batch`` names these sales: a batch that the reports know already changes nothing.
+    """
+    kept = f"{target}/current_reports"
+    report_increments.update_reports(spark, read_wide(spark, source), kept, batch)
+    return report_increments.read_reports(spark, kept)
+
+
 def publish_reports(spark: SparkSession, source: str, target: str, **database: str) -> DataFrame:
     """Publish the six sales reports as tables and CSV; one status row per sink.
 
@@ -124,5 +134,5 @@ def follow_customers(spark: SparkSession, source: str, target: str, stored: str)
 
 
 JOBS = {job.__name__: job for job in (load_exports, load_database, build_star, add_sales, add_customer_versions,
-                                      refresh_from_exports, publish_reports,
+                                      refresh_from_exports, update_reports, publish_reports,
                                       follow_months, follow_stores, follow_customers)}
