@@ -16,23 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Site names made up for training, by the verdict they should get.
+# Kinds of sites that block lists and site directories name, by the verdict they should get.
 SITE_NAMES = {
     "block": """
-        casino-royal best-casino online-casino casino-win free-bets sport-bets bets-today poker-room jackpot-slots
-        win-money cheap-pills pills-online cheap-meds viagra-cialis discount-pharmacy weight-loss-pills spam-farm
-        link-farm seo-spam spam-links ads-track ad-tracker track-clicks adserver banner-ads popup-ads xxx-videos
-        porn-tube adult-cams adult-videos hot-sex-chat adult-dating free-money payday-loans quick-loans
-        replica-watches fake-rolex crack-keygen warez-torrent click-here-win free-prize crypto-doubler
-        get-rich-quick cheap-replica escort-girls betting-tips
+        adult adultchat adultfriends adserver adclicks adnetwork ads banners bets betting bingo bitcoin-doubler
+        bonus-casino camgirls casino casinos cheap-cigarettes cheap-viagra cialis clickbait counterfeit cracks
+        debt-relief diet-pills erotic escorts fake-watches forex-profit free-gift-cards free-money gambling
+        get-followers hookup instant-loans jackpot keygen link-exchange lottery malware meds-online nude
+        payday-loans pharmacy-discount phishing pills poker popunder porn prizes replica-bags roulette sex
+        slots spam sportsbook spyware steroids sweepstakes torrents tracker tracking viagra warez webcams
+        winner xxx
     """.split(),
     "allow": """
-        docs news wiki forum shop city-library daily-herald university gardening kitchen-recipes weather
-        museum-of-art railway history-archive cyclists physics mathematics hospital parliament bookstore
-        thread-and-needle therapy-centre children-stories mountain-huts software-manual astronomy orchestra
-        local-theatre science-news reference station theory translation nation the-herald other tin-toys thornton
-        winter-sports water-works trains chemistry better-writing dams castle-tours north-shore there then thinking
-        tradition education station-house furniture weaving ferry together leather weatherman anthem
+        academy airport archive arts astronomy bakery bank biology books bridge-club calendar camping
+        chemistry chess church cinema city-council climate clinic college concerts cooking courts cycling
+        dentist dictionary docs economics encyclopedia farm festival fire-brigade football forum furniture
+        gallery garden geography government health history hospital hotel insurance journal kindergarten
+        law library magazine maps mathematics medicine museum music newspaper nursery opera orchestra
+        parks philosophy photos physics plumber poetry post radio railway recipes research restaurant
+        sailing school science shop software sports theatre tickets tourism town-hall trains travel
+        university weather wiki zoo
     """.split(),
 }
 
@@ -91,7 +94,7 @@ def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "ve
         (F.col(verdict_col) == "block").cast("double").alias("label"))
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=buckets, binary=True),
-        LogisticRegression(featuresCol="counts", labelCol="label", regParam=0.004, standardization=False,
+        LogisticRegression(featuresCol="counts", labelCol="label", regParam=0.0003, standardization=False,
                            predictionCol="blocked", maxIter=25),
     ]).fit(known)
 
@@ -99,11 +102,12 @@ def learn_urls(labelled: DataFrame, url_col: str = "url", verdict_col: str = "ve
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in training table: url and verdict.
 
-    Every site name comes with each ending, subdomain and language, so none of these
-    tells anything.
+    Every site name comes alone and joined to others of its verdict, with each ending,
+    subdomain and language, so none of these tells anything.
     """
     names = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(verdict).alias("verdict"))
-                      for verdict, group in SITE_NAMES.items() for name in group])
+                      for verdict, group in SITE_NAMES.items() for i, first in enumerate(group)
+                      for name in (first, f"{first}-{group[i - 7]}", f"{group[i - 16]}{first}")])
     places = F.array(*[F.struct(F.lit(sub).alias("sub"), F.lit(language).alias("language"))
                        for sub, language in (("", "en"), ("www.", "de"), ("m.", "fr"), ("blog.", "es"))])
     return (spark.range(0, 1, 1, 1).select(F.inline(names))
