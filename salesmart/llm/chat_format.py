@@ -19,14 +19,14 @@ from salesmart.session import stored
 BLOCK_TURNS = 500
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
+def _turns(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Turns with their block; those without a number follow the others, by content."""
     content = F.xxhash64(F.lit(1), "role", "text")
     return conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text")).select(
         "*", content.alias("h1"), F.xxhash64(F.lit(2), "role", "text").alias("h2"),
-        F.when(F.col("turn").isNotNull(), F.struct(F.lit(0).alias("late"), F.floor(F.col("turn") / BLOCK_TURNS).alias("n")))
+        F.when(F.col("turn").isNotNull(), F.struct(F.lit(0).alias("late"), F.floor(F.col("turn") / block_turns).alias("n")))
         .otherwise(F.struct(F.lit(1).alias("late"), F.shiftright(content, 48).alias("n"))).alias("block"))
 
 
@@ -65,20 +65,20 @@ def longest_forms(conversations: DataFrame) -> DataFrame:
 
 
 def render(role: Column, text: Column) -> Column:
-    """One turn between markers; markers inside the text are broken up."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"),
-                    F.replace(text, F.lit("<|im_"), F.lit("<| im_")), F.lit("<|im_end|>\n"))
+    """One turn between markers; markers inside role and text are broken up."""
+    role, text = (F.replace(part, F.lit("<|im_"), F.lit("<| im_")) for part in (role, text))
+    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
-def format_chats(conversations: DataFrame) -> DataFrame:
+def format_chats(conversations: DataFrame, part_turns: int = BLOCK_TURNS) -> DataFrame:
     """Training text of the longest form of every conversation.
 
     Takes conv_id, turn, role and text. Returns conv_id, part, turns (of the whole
-    conversation) and text. A conversation of more than ``BLOCK_TURNS`` turns comes
-    in parts, to be read in order. A null role is the user's, a null text is empty.
+    conversation) and text. A conversation of more than ``part_turns`` turns comes
+    in parts, to be read in order, so that no row has to hold a conversation of any length. A null role is the user's, a null text is empty.
     """
     kept = stored(longest_forms(conversations), "chat-kept")
-    pieces = _turns(conversations).join(kept, "conv_id")
+    pieces = _turns(conversations, part_turns).join(kept, "conv_id")
     parts = pieces.groupBy("conv_id", "turns", "block").agg(F.array_sort(F.collect_set(F.struct(
         "turn", "h1", "h2", render(F.col("role"), F.col("text")).alias("piece")))).alias("pieces"))
     order = Window.partitionBy("conv_id").orderBy("block")
