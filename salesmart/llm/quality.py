@@ -74,17 +74,18 @@ class QualityModel:
     projection: np.ndarray
     examples: np.ndarray
     labels: np.ndarray
+    weights: np.ndarray  # labelled documents that each example stands for
 
     def latent(self, rows: np.ndarray) -> np.ndarray:
         short = (rows - self.mean) @ self.projection
         return short / np.maximum(np.linalg.norm(short, axis=1, keepdims=True), 1e-9)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Share of good neighbours, each weighing the fourth power of its similarity."""
+        """Share of good neighbours, by the fourth power of their similarity and their weights."""
         near = self.latent(rows) @ self.examples.T
         k = min(NEIGHBOURS, near.shape[1])
         best = np.argpartition(near, -k, axis=1)[:, -k:]
-        weight = np.maximum(np.take_along_axis(near, best, axis=1), 1e-3) ** 4
+        weight = np.maximum(np.take_along_axis(near, best, axis=1), 1e-3) ** 4 * self.weights[best]
         return (weight * self.labels[best]).sum(axis=1) / weight.sum(axis=1)
 
 
@@ -92,10 +93,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality", max_examples: int = 4000) -> QualityModel:
     """A model of at most ``max_examples`` labelled documents, up to half of each label.
 
-    Examples are chosen by a hash of their id, and equal texts count once. Documents
-    without a label or text teach nothing. With no example at all every text scores 0.5.
+    Examples are chosen by a hash of their id, and equal texts count once. Each stands
+    for as many documents as its label has for every example, so the mix of labels
+    is that of all labelled documents, however many there are. Documents without a
+    label or text teach nothing. With no example at all every text scores 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("_label"))
+    totals = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     poor, good = (known.where(F.col("_label") == label).orderBy(F.xxhash64(id_col)).limit(max_examples // 2)
                   for label in (0, 1))
     examples = stored(
@@ -110,12 +114,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     rows = examples.select("_id", vector("_text").alias("v"), "_label").orderBy("_id").collect()
     if not rows:
         return QualityModel(np.zeros(SIZE, np.float32), np.zeros((SIZE, 1), np.float32),
-                            np.zeros((1, 1), np.float32), np.array([0.5]))
+                            np.zeros((1, 1), np.float32), np.array([0.5]), np.ones(1))
     table = np.stack([np.frombuffer(r["v"], np.float32) for r in rows])
     mean = table.mean(axis=0)
     _, directions = np.linalg.eigh((table - mean).T @ (table - mean))
+    stands_for = {label: max(1.0, n / (max_examples // 2)) for label, n in totals.items()}
     model = QualityModel(mean, np.ascontiguousarray(directions[:, -LATENT:]), None,
-                         np.array([r["_label"] for r in rows], float))
+                         np.array([r["_label"] for r in rows], float), np.array([stands_for[r["_label"]] for r in rows]))
     model.examples = model.latent(table)
     return model
 

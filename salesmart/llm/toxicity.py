@@ -24,10 +24,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from salesmart.session import stored
 
-# Lengths of the word beginnings that may be learned, how many at most, and how much
-# evidence (natural logarithm of a likelihood ratio) each needs.
+# Lengths of the word beginnings that may be learned, and how much evidence (natural
+# logarithm of a likelihood ratio) each needs.
 MIN_STEM, MAX_STEM = 3, 12
-MAX_STEMS = 2000
 MIN_EVIDENCE = 12.0
 
 # Insults and slurs with the weight they have before anything is learned.
@@ -226,17 +225,21 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_examples: int = 8000) -> ToxicityModel:
+                   label_col: str = "toxic", max_examples: int = 8000,
+                   max_terms: int = 20000) -> ToxicityModel:
     """A model whose terms and scale fit labelled documents.
 
     Takes at most ``max_examples`` labelled documents, chosen by a hash of their id,
     up to half of them toxic; equal texts teach once. Words and word beginnings that
-    toxic examples have far more often than clean ones become stems. Documents
+    toxic examples have far more often than clean ones become stems, the ``max_terms``
+    surest at most, and as many harmless words are kept. The scale is fitted to the
+    mix of labels that all labelled documents have, however many there are. Documents
     without a label or text teach nothing; with no example of one of the labels the
     model keeps its initial values.
     """
     known = (labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col)
              .agg(F.max(label_col).alias("_label")))
+    labelled = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     toxic, clean = (known.where(F.col("_label") == label).orderBy(F.xxhash64(id_col)).limit(max_examples // 2)
                     for label in (1, 0))
     examples = stored(
@@ -255,14 +258,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = (examples.mapInArrow(_term_counts, "term string, toxic bigint, clean bigint")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     marked = (counts.where((bad > 0) & (evidence > MIN_EVIDENCE) & (bad * (1 - share) > 20 * share * good))
-              .orderBy(evidence.desc(), "term").limit(MAX_STEMS).select("term", "toxic").collect())
+              .orderBy(evidence.desc(), "term").limit(max_terms).select("term", "toxic").collect())
     model.stems = {term: 1.0 for term in _stems({r["term"]: r["toxic"] for r in marked})}
     if model.stems:
         begins = F.lit(False)
         for size in {len(stem) for stem in model.stems}:
             begins |= F.substring("term", 1, size).isin([s for s in model.stems if len(s) == size])
         words = counts.where(F.col("term").endswith(" ") & begins & (good > bad * (1 - share) / share / 4))
-        model.harmless = tuple(r["term"].strip() for r in words.orderBy(F.desc("clean"), "term").limit(MAX_STEMS).collect())
+        model.harmless = tuple(r["term"].strip() for r in words.orderBy(F.desc("clean"), "term").limit(max_terms).collect())
 
     @F.arrow_udf("double")
     def dense(texts: pa.Array) -> pa.Array:
@@ -270,7 +273,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return pa.array([matcher.density(t.as_py()) for t in texts], pa.float64())
 
     measured = examples.select(dense("_text").alias("x"), "_label").toPandas()
-    model.slope, model.intercept = _logistic(measured["x"].to_numpy(), measured["_label"].to_numpy(float))
+    # Documents that each example stands for.
+    stands_for = measured["_label"].map({label: max(1.0, n / (max_examples // 2)) for label, n in labelled.items()})
+    model.slope, model.intercept = _logistic(
+        measured["x"].to_numpy(), measured["_label"].to_numpy(float), stands_for.to_numpy())
     return model
 
 
@@ -308,14 +314,18 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array([counts[0][t] for t in terms], pa.int64())], ["term", "toxic", "clean"])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression, by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
+    """Slope and intercept of a logistic regression, by Newton's method; each point counts ``counts`` times.
+
+    Counts are scaled to a mean of 1, so that the ridge weighs the same for any number of documents.
+    """
+    counts = counts / counts.mean()
     points = np.column_stack([x, np.ones_like(x)])
     weights = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-points @ weights))
-        step = np.linalg.solve((points * (p * (1 - p))[:, None]).T @ points + ridge * np.eye(2),
-                               points.T @ (y - p) - ridge * weights)
+        step = np.linalg.solve((points * (counts * p * (1 - p))[:, None]).T @ points + ridge * np.eye(2),
+                               points.T @ (counts * (y - p)) - ridge * weights)
         weights += np.clip(step, -2, 2)
     return float(weights[0]), float(weights[1])
 
