@@ -63,16 +63,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) ->
 
 def schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source", weights: tuple[float, ...] = (1, 2, 3),
-             seed: int = 17) -> DataFrame:
+             seed: int = 17, with_text: bool = False) -> DataFrame:
     """Each document with its place in its source's shuffled order.
 
     Returns doc_id, source, size, source_size, target and begin: the words that the
-    source hands out before the document in its first pass. The order depends on
+    source hands out before the document in its first pass; ``with_text`` adds text. The order depends on
     ids, sizes and ``seed`` alone, so reruns agree. Repeated rows are separate
     documents; equal ones are interchangeable. A null source is a source.
     """
+    text = [F.col(text_col).alias("text")] if with_text else []
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "mix-sizes")
+                               word_count(F.col(text_col)).alias("size"), *text), "mix-sizes")
     sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                                F.count("*").alias("docs")), "mix-sources")
     targets = source_targets(sizes.select("source", "source_size"), weights)
@@ -88,12 +89,12 @@ def schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice"))
          - F.col("slice_size")).alias("slice_start")), "mix-slices")
     inside = (Window.partitionBy("source", "slice")
-              .orderBy(F.shiftrightunsigned("place", 1), "place", "doc_id", "size")
+              .orderBy(F.shiftrightunsigned("place", 1), "place", "doc_id", "size", *["text"] * with_text)
               .rowsBetween(Window.unboundedPreceding, 0))
     return (dealt.withColumn("stop", F.sum("size").over(inside))
             .join(starts, F.expr("source <=> _s and slice = _slice"))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("slice_start") + F.col("stop") - F.col("size")).alias("begin")))
+                    (F.col("slice_start") + F.col("stop") - F.col("size")).alias("begin"), *["text"] * with_text))
 
 
 def _taken(begin: Column) -> Column:
