@@ -36,8 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The order in which to train on the documents, with the words to take of each."""
-    return source_mix.mix_sources(docs)
+    """The texts in the order in which to train on them, with the words to take of each."""
+    return source_mix.mix_sources(docs, with_text=True)
 
 
 STAGES = [
