@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.analytics import components, customers, forecast
 from salesmart.operators import (
-    approximate, marts, orders, profiling, quality, reports, star, star_checks, star_queries,
+    approximate, marts, orders, profiling, quality, reports, star, star_checks, star_queries, table_keys,
 )
 from salesmart.plans import refresh, star_load
 from salesmart.plans.warehouse import current_star
-from salesmart.schemas import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
+from salesmart.schemas import CUSTOMER, DIMENSIONS, PRODUCT, SELLER, STORE, SUPPLIER
 from salesmart.session import scratch_path
 from salesmart.sources import sinks
-from salesmart.sources.tables import read_star, read_table, read_wide
+from salesmart.sources.tables import WIDE_TABLE, read_star, read_table, read_wide
 
 
 def _wide_job(op):
@@ -236,3 +236,14 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_check_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write order counts and average checks by customer, store and month; all rows."""
     return refresh.order_check_marts(read_table(spark, tables_dir, "order_lines"), scratch_path(spark, "order-marts"))
+
+
+def table_key_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal keys of up to three columns of the wide table and of each stored dimension.
+
+    They show which columns can join the star. Dimensions are searched without their
+    surrogate id, which is a key by design.
+    """
+    wide = read_table(spark, tables_dir, WIDE_TABLE)
+    dims = {d.table: read_table(spark, tables_dir, d.table) for d in DIMENSIONS}
+    return table_keys.table_keys({WIDE_TABLE: wide, **{name: dim.drop(dim.columns[0]) for name, dim in dims.items()}})
