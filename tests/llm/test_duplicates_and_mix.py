@@ -123,6 +123,9 @@ def test_mix_meets_its_targets(spark, docs, texts):
     assert mixed.agg(F.sum("taken")).first()[0] == sum(r.taken for r in taken)
     finish = [r.finish for r in mixed.collect()]
     assert finish == sorted(finish)
+    with_text = source_mix.mix_sources(docs, with_text=True).collect()
+    assert [r.finish for r in with_text] == finish
+    assert all(r.text == texts[r.doc_id] for r in with_text)
 
 
 def test_empty_tables_give_empty_results(spark, docs):
