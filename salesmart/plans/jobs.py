@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.analytics import components, customers, forecast
+from salesmart.analytics import components, customers, forecast, recommendations
 from salesmart.operators import (
     approximate, marts, orders, profiling, quality, reports, star, star_checks, star_queries, table_keys,
 )
@@ -222,6 +222,11 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     return customers.customer_cohort_retention(read_wide(spark, tables_dir))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet, learned from all purchases."""
+    return recommendations.product_recommendations(read_wide(spark, tables_dir))
+
+
 # Reports on order lines.
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale lines by the days they arrived late, and what a watermark there would drop."""
