@@ -137,8 +137,14 @@ def find_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
 
 def words_hit(found: Column) -> Column:
     """Number of different words covered by the stretches of ``overlap.found``."""
-    places = F.transform(found, lambda s: F.sequence(s["start"], s["stop"] - 1))
-    return F.size(F.array_distinct(F.flatten(places))).cast("bigint")
+    start = F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(0).cast("bigint").alias("reached"))
+    return F.aggregate(
+        F.array_sort(F.transform(found, lambda s: F.struct(s["start"].cast("bigint").alias("start"),
+                                                           s["stop"].cast("bigint").alias("stop")))), start,
+        lambda so_far, s: F.struct(
+            (so_far["words"] + F.greatest(F.lit(0), s["stop"] - F.greatest(s["start"], so_far["reached"]))).alias("words"),
+            F.greatest(so_far["reached"], s["stop"]).alias("reached")),
+        lambda done: done["words"])
 
 
 def _packed(docs: DataFrame, text_col: str) -> DataFrame:

@@ -112,6 +112,9 @@ FOUND = "array<struct<license:string,dice:double,start:bigint,stop:bigint>>"
 FOUND_ARROW = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()),
                                   ("start", pa.int64()), ("stop", pa.int64())]))
 
+# Passages whose lengths differ by less are judged together before they are compared one by one.
+LENGTHS_TOGETHER = 200
+
 
 @dataclass
 class Template:
@@ -122,6 +125,17 @@ class Template:
     times: np.ndarray
 
 
+def _lowest(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The lowest of ``values[begin:end]`` for each pair of bounds; of none, a number above all places."""
+    lowest = np.full(len(begin), len(values))
+    sizes, width = end - begin, 1
+    while width <= sizes.max(initial=0):
+        here = np.flatnonzero((sizes >= width) & (sizes < 2 * width))
+        lowest[here] = np.minimum(values[begin[here]], values[end[here] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return lowest
+
+
 class LicenseScanner:
     def __init__(self, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8):
         self.least = least
@@ -134,7 +148,7 @@ class LicenseScanner:
                         named.append((name, grams))
         self.known = np.unique(np.concatenate([g for _, g in named]))
         self.templates = [Template(name, len(grams), np.bincount(np.searchsorted(self.known, grams), minlength=len(self.known)))
-                          for name, grams in named]
+                          for name, grams in sorted(named, key=lambda n: -len(n[1]))]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
 
@@ -163,27 +177,37 @@ class LicenseScanner:
         """Bigrams of the template that a passage similar enough has at least."""
         return self.least / (2 - self.least) * template.size
 
+    def _longest(self, template: Template) -> int:
+        """Bigrams that a passage similar enough has at most."""
+        return int((2 - self.least) / self.least * template.size)
+
     def _notices(self, grams: np.ndarray, places: np.ndarray, templates: list[Template]) -> list[dict]:
         """Notices that do not overlap, among the known bigrams ``grams`` at ``places``.
 
         First comes the passage with the most bigrams shared with its template, less
-        those that only one of them has. What lies between notices is searched again,
-        for passages that reached into them.
+        those that only one of them has. No passage reaches more than the size of its
+        template, so the larger templates go first and the others are tried on what is
+        left. What lies between notices is searched again, for passages that reached into
+        them.
         """
-        finds = []
+        finds, best, settled = [], 0, 0
         for template in templates:
+            if best >= template.size:
+                settled = template.size
+                break
             for dice, length, start in self._passages(grams, places, template):
                 explained = (length + template.size) * (1.5 * dice - 1)
                 finds.append((-explained, -dice, start, template.license, start + length + 1))
+                best = max(best, explained)
         if not finds:
             return []
         free = np.ones(int(places[-1]) + 2, bool)
         found = []
-        for _, dice, start, name, stop in sorted(finds):
-            if free[start:stop].all():
+        for explained, dice, start, name, stop in sorted(finds):
+            if -explained >= settled and free[start:stop].all():
                 free[start:stop] = False
                 found.append({"license": name, "dice": float(-dice), "start": start, "stop": stop})
-        if len(found) < len(finds):
+        if settled or len(found) < len(finds):
             taken = sorted((f["start"], f["stop"]) for f in found)
             for begin, end in zip([0] + [stop for _, stop in taken], [start for start, _ in taken] + [len(free)]):
                 a, b = np.searchsorted(places, [begin, end - 1])
@@ -191,11 +215,27 @@ class LicenseScanner:
                     found += self._notices(grams[a:b], places[a:b], templates)
         return found
 
+    def _promising(self, places: np.ndarray, before: np.ndarray, template: Template) -> np.ndarray:
+        """Whether a passage from each place may be similar enough.
+
+        Passages of like length are judged together: none shares more bigrams than the
+        longest of them, and none is shorter than the shortest.
+        """
+        count = len(places)
+        possible = np.zeros(count, bool)
+        limit = self._longest(template)
+        for shortest in range(int(self._fewest(template)), limit + 1, LENGTHS_TOGETHER):
+            longest = min(shortest + LENGTHS_TOGETHER - 1, limit)
+            first = np.maximum(before + 1, np.searchsorted(places, places - longest + 1))
+            shared = np.cumsum(np.bincount(first, minlength=count)) - np.arange(count)
+            possible |= 2 * shared >= self.least * (shortest + template.size) - 1e-9
+        return possible
+
     def _passages(self, grams: np.ndarray, places: np.ndarray, template: Template):
         """The best passage from each bigram of the template: (dice, bigrams, start).
 
-        Left out are starts right after another bigram of the template that the
-        passage lacks: with it, the passage is more similar.
+        Left out are starts right after another bigram of the template when a passage
+        that begins there is at least as similar.
         """
         mine = template.times[grams] > 0
         grams, places = grams[mine], places[mine]
@@ -211,10 +251,12 @@ class LicenseScanner:
         later, earlier = order[later[tied]], order[earlier[tied]]
         before, after = np.full(count, -1), np.full(count, count)
         before[later], after[earlier] = earlier, later
-        longest = int((2 - self.least) / self.least * template.size)
-        ends = np.searchsorted(places, places + longest)
-        starts = ends - np.arange(count) >= self._fewest(template)
-        starts[1:] &= (places[1:] > places[:-1] + 1) | (after[:-1] < ends[1:])
+        ends = np.searchsorted(places, places + self._longest(template))
+        starts = self._promising(places, before, template)
+        # Where the bigram before a start comes again in the passage, the start is worth
+        # trying only if more follows there that the passage does not have yet.
+        again = after[:-1] + 1
+        starts[1:] &= (places[1:] > places[:-1] + 1) | (_lowest(before, again, ends[1:]) < np.arange(1, count))
         for i in np.flatnonzero(starts).tolist():
             lengths = places[i:ends[i]] - places[i] + 1
             dice = 2 * np.cumsum(before[i:ends[i]] < i) / (lengths + template.size)

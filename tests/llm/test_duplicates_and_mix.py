@@ -108,6 +108,14 @@ def test_passages_of_test_items_are_found_and_removed(spark, docs, texts):
     assert decontamination.without_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_words_hit_counts_overlapping_stretches_once(spark):
+    draw = random.Random(3)
+    rows = [(i, [(a := draw.randrange(40), a + draw.randint(1, 12)) for _ in range(i % 7)]) for i in range(60)]
+    found = spark.createDataFrame(rows, "id int, found array<struct<start:int,stop:int>>")
+    got = {r.id: r.hit for r in found.select("id", decontamination.words_hit(F.col("found")).alias("hit")).collect()}
+    assert got == {i: len({w for a, b in stretches for w in range(a, b)}) for i, stretches in rows}
+
+
 def test_mix_meets_its_targets(spark, docs, texts):
     taken = source_mix.words_taken(docs).collect()
     sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in enumerate(texts)}
