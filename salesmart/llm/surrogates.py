@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -24,6 +24,15 @@ LOWER, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcd
 CYRILLIC = "абвгдежзийклмнопрстуфхцчшщыьэюя"
 ACCENTED = "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 
+# Letters and groups of letters that can stand for each other in a surname that is still
+# spoken easily: vowels, consonants at its beginning, and consonants after a vowel.
+VOWELS = "a e i o u ai au ea ee ei eu ie oa oo ou".split()
+OPENINGS = """b c d f g h j k l m n p r s t v w y z bl br ch cl cr dr fl fr gl gr kl kn kr ng pl pr sh sk sl sm sn sp st sw th tr
+    chr sch scr shr spr str thr schl schm schn schr schw""".split()
+LATER = """b c d f g h k l m n p r s t v w y z bb bl br ch ck ct dd dr dt ff ft gg gl hl hm hn hr ht lb ld lf lg lk ll lm ln lp ls lt
+    lv mb mm mp ms nd ng nk nn ns nt nz pp pr ps rd rg rk rl rm rn rr rs rt rv rz sh sk sm sp ss st th tr tt tz wn
+    cht cks ldr lst mps ndr ngs ngt nst rst rth str tch""".split()
+
 # Common first names, by gender and script.
 FIRST_NAMES = {
     "female latin": """Anna Maria Laura Julia Sarah Emma Sophie Clara Elena Lucia Carmen Camille Chloe Ingrid Greta
@@ -59,6 +68,12 @@ FIRST_NAMES = {
         Rainer Ralf Ralph Ramón Raúl Raymond René Ricardo Richard Roberto Roger Roland Rolf Ronald Roy Rudolf Russell
         Ryan Samuel Scott Sean Sebastian Sergio Stephan Stephen Steve Steven Sven Terry Théo Theodor Thierry Tim Timothy
         Tobias Tom Tomás Tyler Ulrich Uwe Vincent Walter Wayne Werner Wolfgang Xavier Yves Zachary""".split(),
+    "female asian": """Aisha Akiko Amina Ananya Anjali Ayşe Deepa Divya Fatma Hana Hiroko Indira Jiyoung Kavita Keiko Khadija
+        Lakshmi Layla Leila Mariam Mei Meera Minji Nasreen Neha Noor Pooja Priya Sakura Shreya Sunita Xiaoling Yasmin Yoko
+        Yuki Zainab Zeynep""".split(),
+    "male asian": """Ahmed Ahmet Akira Ali Amir Amit Arjun Arun Chen Daichi Deepak Haruto Hassan Hiroshi Hussein Ibrahim Jiho
+        Karim Kenji Khalid Mahmoud Mehmet Minjun Mustafa Omar Rahul Rajesh Ravi Rohan Sanjay Satoshi Suresh Takashi Tariq
+        Vijay Vikram Wei Xiaoming Yusuf Zhiwei""".split(),
     "female cyrillic": """Анна Мария Елена Ольга Наталья Ирина Светлана Татьяна Екатерина Юлия Александра Алина Анастасия
         Валентина Валерия Вера Виктория Галина Дарья Евгения Ксения Лариса Любовь Людмила Марина Надежда Нина Полина
         София Тамара""".split(),
@@ -73,6 +88,13 @@ PARTICLES = frozenset("van von der den de del della la las los le di da dos du z
 # Words that begin a new phrase after a first name.
 _NO_SURNAME = """The This That These Those And But Or For With From Of To In On At By Is Was Has Had Are Not He She It They We
     You Der Die Das Und Ist Et Est""".split()
+# Words that make a place or a thing of the first name before them.
+_NO_SURNAME += """Airport Avenue Bay Beach Boulevard Building Cathedral Centre Center City College County Day Falls Festival
+    Foundation Garden Gardens Harbour Highway Hospital Hotel Institute Island Islands Lake Library Line Memorial Mountains
+    Museum Palace Period Prize River School Square Stadium Station Street Theatre Theater Tower University""".split()
+# Forms of address before a name; they stay as they are.
+TITLES = frozenset("Mr Mrs Ms Miss Dr Prof Professor Herr Frau Monsieur Madame Mme Señor Señora Sra Signor Signora".split())
+_ROADS = "Street|Road|Avenue|Lane|Boulevard|Drive|Court|Terrace"
 _BIG, _SMALL = "A-ZÀ-ÖØ-ÞČĐŁŃŚŞŠŹŻŽ", "a-zß-öø-ÿāăąćčďđēęěğīıłńňőřśşšťūůűźżž"
 
 
@@ -85,6 +107,7 @@ def _first_names() -> str:
 
 
 _FIRST = rf"{_first_names()}\b"
+_TITLE = rf"(?:{'|'.join(sorted(TITLES))})\b\.?"
 # Part of a surname, such as Schmidt, McDonald or O'Neil.
 _PART = rf"(?:[{_BIG}](?:['’][{_BIG}])?[{_SMALL}]+(?:[{_BIG}][{_SMALL}]+)?|[А-ЯЁ][а-яё]+)"
 _PARTICLE = "(?:" + "|".join(f"[{p[0].upper()}{p[0]}]{p[1:]}" for p in sorted(PARTICLES)) + ")"
@@ -112,11 +135,16 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<=[\"'=: ])[0-9a-f]{32,64}\b|\b[0-9a-f]{32,64}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
+    "ipv6": r"\b(?=[0-9A-Fa-f]{1,4}:)(?<![:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    # Long words of capitals and at least three digits, as access keys are.
+    "token": r"\b(?=\w{20})(?=(?:[A-Za-z_]*\d){3})(?=[a-z\d_]*[A-Z])[A-Za-z\d_]+\b",
+    "address": rf"\b(?=\d)(?<![.,\-/])(?!(?:19|20)\d\d )\d{{1,5}}[a-z]?(?: {_PART}){{1,3}}? (?:{_ROADS})\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "phone": rf"(?=[+(\d])(?:{'|'.join(_PHONES)})",
     "card": r"(?<![\d\-])\d(?:[ \-]?\d){12,18}(?![\d\-]*\d)",
-    "name": rf"\b(?=[{_BIG}А-ЯЁ]){_FIRST}(?:-{_FIRST})?(?: {_FIRST}| [{_BIG}]\.)*(?: {_PARTICLE})* "
-            rf"(?!(?:{'|'.join(_NO_SURNAME)})\b){_PART}(?:-{_PART})*\b",
+    "name": rf"\b(?=[{_BIG}А-ЯЁ])(?:{_TITLE}(?: {_FIRST}| [{_BIG}]\.| {_PART}(?= {_PART}))?|{_FIRST}(?:-{_FIRST})?)"
+            rf"(?: {_FIRST}| [{_BIG}]\.)*(?: {_PARTICLE})* (?!(?:{'|'.join(_NO_SURNAME)})\b){_PART}(?:-{_PART})*\b",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _ALONE = re.compile(rf"\b(?:{_PART}|[{_BIG}](?:['’]?[{_BIG}])+|[А-ЯЁ]{{2,}})\b")
@@ -152,14 +180,14 @@ def permuted(value: int, size: int, key: bytes, form: str) -> int:
     return walk((walk(value, turns, False) + 1) % size, turns[::-1], True)
 
 
-def _redrawn(text: str, key: bytes, form: str, alphabets: list[str | None],
+def _redrawn(text: Sequence[str], key: bytes, form: str, alphabets: Sequence[Sequence[str] | None],
              valid: Callable[[str], bool] = lambda t: True) -> str:
-    """``text`` with the characters that have an alphabet permuted together."""
+    """``text`` with the characters, or groups of them, that have an alphabet permuted together."""
     places = [(i, a) for i, a in enumerate(alphabets) if a]
     size = 1
     for _, alphabet in places:
         size *= len(alphabet)
-    shape = "".join("." if a else c for a, c in zip(alphabets, text))
+    shape = "".join("." * len(c) if a else c for a, c in zip(alphabets, text))
     chars = list(text)
     value = 0
     for i, alphabet in places:
@@ -191,11 +219,27 @@ def passes_check(digits: str) -> bool:
     return total % 10 == 0
 
 
-def _letters(text: str, key: bytes, form: str, valid=lambda t: True) -> str:
+def _letters(text: str, key: bytes, form: str) -> str:
     small = text.lower()
     if len(small) != len(text):
         small = text
-    return _with_case(_redrawn(small, key, form, [_alphabet(c) for c in small], valid), text)
+    return _with_case(_redrawn(small, key, form, [_alphabet(c) for c in small]), text)
+
+
+def _sounds(at: int, letters: str) -> tuple[str, ...] | None:
+    """What can take the place of ``letters`` of a surname, if they are a known group."""
+    group = next((g for g in (VOWELS, OPENINGS if at == 0 else LATER) if letters in g), None)
+    return group and tuple(g for g in group if len(g) == len(letters))
+
+
+def _surname(part: str, key: bytes) -> str:
+    """Surrogate of a surname, group by group; unknown groups of letters stay, unless there are no others."""
+    small = part.lower()
+    groups = re.findall("[aeiou]+|[b-df-hj-np-tv-z]+|.", small)
+    known = [_sounds(i, g) or (_alphabet(g) if len(g) == 1 else None) for i, g in enumerate(groups)]
+    if len(small) != len(part) or not any(known):
+        return _letters(part, key, "surname")
+    return _with_case(_redrawn(groups, key, "surname", known), part)
 
 
 def _digits(text: str, key: bytes, form: str, valid=lambda t: True) -> str:
@@ -226,9 +270,17 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         return _phone(text, key)
     if kind == "iban":
         return text[:2] + _letters(text[2:], key, f"iban {text[:2]}")
+    if kind == "ipv6":
+        return _with_case(_redrawn(text.lower(), key, kind, [None if c == ":" else HEX for c in text]), text)
+    if kind == "token":
+        known = re.match(r"A[KS]IA|(?:[a-z]{2,4}_)*", text).end()
+        return text[:known] + _letters(text[known:], key, f"token {text[:known]}")
+    if kind == "address":
+        number, *street, road = text.split(" ")
+        return " ".join([_digits(number, key, "house"), *[_surname(word, key) for word in street], road])
     *given, last = text.split(" ")
     given = [re.sub(r"[^\-]+", lambda part: _given(part.group(), key), word) for word in given]
-    return " ".join([*given, re.sub(r"[^\-]+", lambda part: _letters(part.group(), key, "surname"), last)])
+    return " ".join([*given, re.sub(r"[^\-]+", lambda part: _surname(part.group(), key), last)])
 
 
 def _phone(text: str, key: bytes) -> str:
@@ -257,11 +309,11 @@ def _phone(text: str, key: bytes) -> str:
 
 
 def _given(part: str, key: bytes) -> str:
-    """Surrogate of a first name or an initial; particles stay."""
-    if part.lower() in PARTICLES:
+    """Surrogate of a first name or an initial; particles and titles stay."""
+    if part.lower() in PARTICLES or part.rstrip(".") in TITLES:
         return part
     if part not in _GROUP_OF:
-        return _letters(part, key, "initial")
+        return _letters(part, key, "initial") if part.endswith(".") else _surname(part, key)
     names = FIRST_NAMES[_GROUP_OF[part]]
     return names[permuted(names.index(part), len(names), key, _GROUP_OF[part])]
 
