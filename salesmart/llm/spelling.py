@@ -8,6 +8,9 @@ common, so one join of integers finds exactly the neighbours of every word.
 
 No pair has more words than there are letters, since such words differ in one
 letter at one place; so no list grows with the corpus.
+
+All tables here grow with the vocabulary, but Spark takes their size from small compressed
+files, so joins ask to be sorted and merged rather than have a side held in memory.
 """
 
 from __future__ import annotations
@@ -39,6 +42,11 @@ def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
             .where(F.col("n") >= min_count))
 
 
+def _merged(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` without holding either in memory."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _numbered(parts: DataFrame) -> DataFrame:
     """The distinct ``part`` strings, each a node of a trie, with a number."""
     return stored(parts.select("part").distinct().withColumn("node", F.monotonically_increasing_id()), "trie-nodes")
@@ -61,20 +69,20 @@ def neighbours(words: DataFrame) -> DataFrame:
                           _cut(F.col("word"), F.col("place")).alias("rest"))
     prefixes = _numbered(split.select(F.col("before").alias("part")))
     suffixes = _numbered(split.select(F.col("rest").alias("part")))
-    nodes = stored(
-        split.join(prefixes.toDF("before", "prefix"), "before").join(suffixes.toDF("rest", "suffix"), "rest")
-        .select("word", "place", "prefix", "suffix"), "trie-pairs")
+    begun = _merged(split, prefixes.toDF("before", "prefix"), "before")
+    nodes = stored(_merged(begun, suffixes.toDF("rest", "suffix"), "rest")
+                   .select("word", "place", "prefix", "suffix"), "trie-pairs")
     after = nodes.select("word", (F.col("place") - 1).alias("place"), F.col("suffix").alias("after"))
     # With its letter at ``place`` left out, a word is the pair (prefix, after).
-    skipped = stored(nodes.select("word", "place", "prefix").join(after, ["word", "place"])
+    skipped = stored(_merged(nodes.select("word", "place", "prefix"), after, ["word", "place"])
                      .select("word", "place", "prefix", F.col("after").alias("suffix")), "trie-skips")
 
-    replaced = (skipped.alias("a").join(skipped.alias("b"), ["prefix", "suffix"]).where("a.word <> b.word")
+    replaced = (_merged(skipped.alias("a"), skipped.alias("b"), ["prefix", "suffix"]).where("a.word <> b.word")
                 .select(F.col("a.word").alias("word"), F.col("b.word").alias("near")))
     # Leaving out any letter of a run of equal ones gives the same word: take the first.
     letter = F.substring("word", F.col("place") + 1, F.lit(1))
     first = skipped.where((F.col("place") == 0) | (letter != F.substring("word", F.col("place"), F.lit(1))))
-    longer = (first.alias("a").join(nodes.alias("b"), ["prefix", "suffix"])
+    longer = (_merged(first.alias("a"), nodes.alias("b"), ["prefix", "suffix"])
               .select(F.col("a.word").alias("word"), F.col("b.word").alias("near")))
     return replaced.union(longer).union(longer.select("near", "word"))
 
@@ -92,10 +100,10 @@ def spelling_forms(words: DataFrame, ratio: int = RATIO) -> DataFrame:
         raise ValueError("ratio must be at least 2, or forms could lead in a circle")
     words = stored(words.select("word", "n"), "spelling-words")
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near").alias("word")))
-    near = (neighbours(words).join(words.toDF("near", "near_n"), "near")
+    near = (_merged(neighbours(words), words.toDF("near", "near_n"), "near")
             .groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best")))
     frequent = -F.col("best.rank") >= ratio * F.col("n")
-    found = stored(words.join(near, "word", "left").select(
+    found = stored(_merged(words, near, "word", "left").select(
         "word", F.when(frequent, F.col("best.word")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(frequent, -F.col("best.rank")).alias("form_n")), "spelling-forms")
@@ -104,9 +112,9 @@ def spelling_forms(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     roots = found.select("word", F.coalesce("form", "word").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).where("root <> next")
-        step = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
-                                                                 F.col("next").isNotNull().alias("moved")),
-                      "spelling-roots")
+        moved = _merged(roots, further, "root", "left")
+        step = stored(moved.select("word", F.coalesce("next", "root").alias("root"),
+                                   F.col("next").isNotNull().alias("moved")), "spelling-roots")
         roots = step.select("word", "root")
         if step.where("moved").isEmpty():
-            return found.join(roots, "word").select("word", "form", "root", "n", "n_near", "form_n")
+            return _merged(found, roots, "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from salesmart.llm import spelling
 from salesmart.llm.spelling import count_words, spelling_forms
 
 
@@ -67,3 +68,16 @@ def test_no_words_and_a_ratio_that_could_circle(spark):
     assert spelling_forms(count_words(none)).count() == 0
     with pytest.raises(ValueError):
         spelling_forms(count_words(none), ratio=1)
+
+
+def test_no_table_of_words_is_held_in_memory(spark, monkeypatch):
+    plans = []
+
+    def planned(df, purpose, write=spelling.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(spelling, "stored", planned)
+    words = spark.createDataFrame([("letter", 50), ("leter", 5), ("lettér", 5)], "word string, n bigint")
+    planned(spelling_forms(words), "forms")
+    assert "SortMergeJoin" in "".join(plans) and "Broadcast" not in "".join(plans)
