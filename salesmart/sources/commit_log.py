@@ -59,6 +59,11 @@ def commit(spark: SparkSession, log_dir: str, batch_id: str, folder: str | None
 
     ``folder`` names where the batch's rows lie, for logs whose batches have one each.
     """
+    commit_together(spark, log_dir, [batch_id], folder)
+
+
+def commit_together(spark: SparkSession, log_dir: str, batch_ids: list[str], folder: str | None = None) -> None:
+    """Append the records of several batches, all or none; the last one names their ``folder``."""
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(batch_id, now, folder)], LOG_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(log_dir)
+    rows = [(batch_id, now, None) for batch_id in batch_ids[:-1]] + [(batch_ids[-1], now, folder)]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_dir)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import report_increments
 from salesmart.plans.refresh import SALES_REPORTS
-from salesmart.plans.report_increments import read_reports, update_reports
+from salesmart.plans.report_increments import (
+    read_reports, read_reports_after_each, update_reports, update_reports_in_turn,
+)
 from tests.compare import as_bag, spark_rows
 
 
@@ -15,9 +17,9 @@ def _by_report(rows, columns):
     return {name: as_bag([r[c] for c in columns[name]] for r in rows if r.report_name == name) for name in columns}
 
 
-def _check(spark, target, sales):
+def _check(spark, target, sales, rows=None):
     whole = {name: report(sales) for name, report, _ in SALES_REPORTS}
-    rows = read_reports(spark, target).collect()
+    rows = read_reports(spark, target).collect() if rows is None else rows
     assert _by_report(rows, {name: df.columns for name, df in whole.items()}) == {
         name: as_bag(spark_rows(df)) for name, df in whole.items()}
 
@@ -47,3 +49,24 @@ def test_an_empty_batch_changes_nothing(spark, sf0001, scratch):
     update_reports(spark, sales, scratch, "sales")
     update_reports(spark, sales.limit(0), scratch, "nothing more")
     _check(spark, scratch, sales)
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_waiting_batches_leave_the_reports_of_each(spark, odd, scratch, monkeypatch, stored):
+    number = F.pmod(F.xxhash64("id", "sale_date"), F.lit(5))
+    sales = spark.read.parquet(f"{odd}/sale_records.parquet").withColumn("batch_name", F.concat(F.lit("b"), number))
+    old, new = sales.where("batch_name = 'b0'"), sales.where("batch_name > 'b0'")
+    if stored:
+        update_reports(spark, old.drop("batch_name"), scratch, "b0")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(report_increments.commit_log, "commit_together", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            update_reports_in_turn(spark, new, scratch, "batch_name", at_once=3)
+    for _ in range(2):
+        update_reports_in_turn(spark, new, scratch, "batch_name", at_once=3)
+    rows = read_reports_after_each(spark, scratch).collect()
+    assert {r.batch_id for r in rows} == {"b1", "b2", "b3", "b4"}
+    for name in ("b1", "b2", "b4"):
+        seen = (sales if stored else new).where(F.col("batch_name") <= name).drop("batch_name")
+        _check(spark, scratch, seen, [r for r in rows if r.batch_id == name])
+    _check(spark, scratch, (sales if stored else new).drop("batch_name"))
