@@ -70,28 +70,34 @@ def schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source hands out before the document in its first pass; ``with_text`` adds text. The order depends on
     ids, sizes and ``seed`` alone, so reruns agree. Repeated rows are separate
     documents; equal ones are interchangeable. A null source is a source.
+
+    With texts, ``docs`` is read twice and must give the same rows each time, so that
+    no second copy of the texts needs to be stored.
     """
-    text = [F.col(text_col).alias("text")] if with_text else []
-    sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size"), *text), "mix-sizes")
+    measured = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                           word_count(F.col(text_col)).alias("size"), F.col(text_col).alias("text"))
+    sized = stored(measured.drop("text"), "mix-sizes")
     sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                                F.count("*").alias("docs")), "mix-sources")
     targets = source_targets(sizes.select("source", "source_size"), weights)
     plan = stored(targets.join(sizes.select(F.col("source").alias("_s"), "docs"),
                                F.expr("source <=> _s")).drop("_s"), "mix-plan")
     slices = F.ceil(F.col("docs") / SLICE_ROWS)
+
     # Slices cut the shuffled order of a source into stretches of equal width.
-    dealt = (sized.withColumnRenamed("source", "_s").join(plan, F.expr("_s <=> source")).drop("_s")
-             .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
-             .withColumn("slice", F.floor(F.shiftrightunsigned("place", 32) * slices / F.lit(2.0 ** 32))))
-    starts = stored(dealt.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")).select(
+    def dealt(rows: DataFrame) -> DataFrame:
+        return (rows.withColumnRenamed("source", "_s").join(plan, F.expr("_s <=> source")).drop("_s")
+                .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
+                .withColumn("slice", F.floor(F.shiftrightunsigned("place", 32) * slices / F.lit(2.0 ** 32))))
+
+    starts = stored(dealt(sized).groupBy("source", "slice").agg(F.sum("size").alias("slice_size")).select(
         F.col("source").alias("_s"), F.col("slice").alias("_slice"),
         (F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice"))
          - F.col("slice_size")).alias("slice_start")), "mix-slices")
     inside = (Window.partitionBy("source", "slice")
               .orderBy(F.shiftrightunsigned("place", 1), "place", "doc_id", "size", *["text"] * with_text)
               .rowsBetween(Window.unboundedPreceding, 0))
-    return (dealt.withColumn("stop", F.sum("size").over(inside))
+    return (dealt(measured if with_text else sized).withColumn("stop", F.sum("size").over(inside))
             .join(starts, F.expr("source <=> _s and slice = _slice"))
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("slice_start") + F.col("stop") - F.col("size")).alias("begin"), *["text"] * with_text))
