@@ -25,6 +25,9 @@ SETS_PER_PASS = 200
 # A set is first tested on one in so many groups of equal values, which rules out most
 # sets at a fraction of the shuffle; only the others are tested on all groups.
 GROUP_SHARES = (64, 1)
+# Before that, sets are tested on about so many rows of a larger table: two of them that agree
+# rule a set out just as well, at a cost that does not grow with the table.
+FEW_ROWS = 100_000
 
 ColumnSet = tuple[int, ...]
 
@@ -84,6 +87,12 @@ def _open(sets: list[ColumnSet], agreements: np.ndarray) -> list[ColumnSet]:
     return [s for s in sets if not len(agreements) or not agreements[:, s].all(axis=1).any()]
 
 
+def _few(prints: DataFrame) -> DataFrame | None:
+    """About ``FEW_ROWS`` of the different rows, or None if the table has hardly more."""
+    share = prints.count() // FEW_ROWS
+    return stored(prints.where(F.pmod("row", F.lit(share)) == 0), "table-keys-few") if share > 1 else None
+
+
 def minimal_keys(table: DataFrame, width: int = 3) -> list[tuple[str, ...]]:
     """All sets of at most ``width`` columns that identify a row and contain no smaller such set.
 
@@ -92,6 +101,8 @@ def minimal_keys(table: DataFrame, width: int = 3) -> list[tuple[str, ...]]:
     sets, never with the rows. Columns must have a type that can be hashed (no maps).
     """
     prints = stored(_fingerprints(table), "table-keys")
+    few = _few(prints)
+    tests = [(few, 1)] * (few is not None) + [(prints, share) for share in GROUP_SHARES]
     known = np.zeros((0, len(table.columns)), bool)
     keys: list[ColumnSet] = []
     for size in range(1, width + 1):
@@ -100,11 +111,11 @@ def minimal_keys(table: DataFrame, width: int = 3) -> list[tuple[str, ...]]:
                       if not any(part in smaller for n in range(1, size) for part in combinations(s, n))], known)
         # In mixed order, the pairs of each pass rule out sets of all kinds.
         random.Random(size).shuffle(left)
-        for share in GROUP_SHARES:
+        for rows, share in tests:
             waiting, left = left, []
             while waiting:
                 tested, waiting = waiting[:SETS_PER_PASS], waiting[SETS_PER_PASS:]
-                found = _agreements(prints, tested, share)
+                found = _agreements(rows, tested, share)
                 if len(found):
                     known = np.unique(np.concatenate([known, found]), axis=0)
                 left = _open(left + tested, found)

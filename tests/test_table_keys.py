@@ -33,6 +33,24 @@ def test_keys_equal_brute_force(spark, monkeypatch, seed):
     assert set(table_keys.minimal_keys(table)) == _brute_force(columns, rows)
 
 
+def test_few_rows_rule_out_most_sets_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(table_keys, "FEW_ROWS", 50)
+    tested = []
+
+    def counted(rows, sets, share, test=table_keys._agreements):
+        tested.append((rows.count(), len(sets)))
+        return test(rows, sets, share)
+
+    monkeypatch.setattr(table_keys, "_agreements", counted)
+    draw = random.Random(4)
+    rows = [(n // 20, n % 20, *(draw.randrange(k) for k in (2, 3, 4, 5))) for n in range(400)]
+    columns = list("abcdef")
+    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in columns))
+    assert set(table_keys.minimal_keys(table)) == _brute_force(columns, rows)
+    whole = sum(n for size, n in tested if size == 400)
+    assert 0 < whole < sum(n for size, n in tested if size < 400)
+
+
 def test_small_tables_nulls_and_types(spark):
     table = spark.createDataFrame([("x", None, 1.5), (None, "x", 1.5), ("x", None, 1.5)], "a string, b string, c double")
     keys = table_keys.table_keys({"t": table, "one": table.limit(1), "none": table.limit(0)})
