@@ -91,8 +91,9 @@ def _converted(name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.when(raw == EMPTY_MARKER, F.lit("")).otherwise(raw)
     if isinstance(dtype, T.DateType):
-        return F.coalesce(F.try_to_date(raw, "yyyy-MM-dd"),
-                          F.try_to_date(raw, "M/d/yyyy"))
+        # A format is tried only on text with its separator: failing to parse costs far more than parsing.
+        return F.coalesce(F.when(raw.contains("-"), F.try_to_date(raw, "yyyy-MM-dd")),
+                          F.when(raw.contains("/"), F.try_to_date(raw, "M/d/yyyy")))
     return F.expr(f"try_cast(`{name}` AS {dtype.simpleString()})")
 
 

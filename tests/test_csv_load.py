@@ -11,6 +11,8 @@ import io
 import os
 from decimal import Decimal
 
+from pyspark.sql import types as T
+
 from salesmart.schemas import WIDE_COLUMNS, WIDE_NAMES
 from salesmart.sources import csv_load
 
@@ -163,3 +165,13 @@ def test_same_file_name_in_two_folders(spark, scratch):
         csv_load.read_raw(reader, os.path.join(scratch, "in"))))).collect()
     by_id = {r.id: r.line_no for r in rows}
     assert by_id == {1: 1, 2: 2, 3: 1, 4: 2, 5: 3}
+
+
+def test_dates_are_tried_only_in_the_format_of_their_separator(spark):
+    texts = ["2021-05-04", "5/4/2021", "12/31/2021", "2021/05/04", "5-4-2021", "2021-02-30", "2/30/2021",
+             "5/4-2021", "20210504", "soon", "", None]
+    day = datetime.date(2021, 5, 4)
+    converted = csv_load._converted("sale_date", T.DateType())
+    rows = spark.createDataFrame([(t,) for t in texts], "sale_date string").select(converted.alias("day")).collect()
+    assert [r.day for r in rows] == [day, day, datetime.date(2021, 12, 31)] + [None] * 9
+    assert "contains(sale_date, '-')" in str(converted) and "contains(sale_date, '/')" in str(converted)
