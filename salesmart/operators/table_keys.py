@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.session import stored
@@ -28,6 +28,8 @@ GROUP_SHARES = (64, 1)
 # Before that, sets are tested on about so many rows of a larger table: two of them that agree
 # rule a set out just as well, at a cost that does not grow with the table.
 FEW_ROWS = 100_000
+# And before that on one in so many of these rows, without a pass over any table.
+FIRST_SHARE = 100
 
 ColumnSet = tuple[int, ...]
 
@@ -87,12 +89,27 @@ def _open(sets: list[ColumnSet], agreements: np.ndarray) -> list[ColumnSet]:
     return [s for s in sets if not len(agreements) or not agreements[:, s].all(axis=1).any()]
 
 
-def _few(prints: DataFrame) -> DataFrame | None:
-    """About ``FEW_ROWS`` of the different rows, or None if the table has hardly more."""
-    share = prints.count() // FEW_ROWS
+def _few(prints: DataFrame, rows: int) -> DataFrame | None:
+    """About ``FEW_ROWS`` of the different rows, or None if the table has hardly more than its ``rows``."""
+    share = rows // FEW_ROWS
     return stored(prints.where(F.pmod("row", F.lit(share)) == 0), "table-keys-few") if share > 1 else None
 
 
+def _first_rows(prints: DataFrame) -> list[tuple[int, ...]]:
+    """For each column, the values of the first different rows, numbered."""
+    found = {r.row: r.first + r.second for r in prints.limit(FEW_ROWS // FIRST_SHARE).collect()}
+    if not found:
+        return []
+    hashes = np.array([*found.values()]).reshape(len(found), 2, -1)
+    return [tuple(np.unique(hashes[:, :, c], axis=0, return_inverse=True)[1].ravel().tolist())
+            for c in range(hashes.shape[2])]
+
+
+def _differ(sets: list[ColumnSet], values: list[tuple[int, ...]]) -> list[ColumnSet]:
+    """The ``sets`` that no two rows of ``values`` agree in."""
+    return [s for s in sets if len(set(zip(*(values[c] for c in s)))) == len(values[0])] if values else sets
+
+
 def minimal_keys(table: DataFrame, width: int = 3) -> list[tuple[str, ...]]:
     """All sets of at most ``width`` columns that identify a row and contain no smaller such set.
 
@@ -100,22 +117,28 @@ def minimal_keys(table: DataFrame, width: int = 3) -> list[tuple[str, ...]]:
     rows every column is a key. What reaches the driver grows with the number of column
     sets, never with the rows. Columns must have a type that can be hashed (no maps).
     """
-    prints = stored(_fingerprints(table), "table-keys")
-    few = _few(prints)
-    tests = [(few, 1)] * (few is not None) + [(prints, share) for share in GROUP_SHARES]
+    counted = Observation()
+    prints = stored(_fingerprints(table).observe(counted, F.count("*").alias("rows")), "table-keys")
+    rows = counted.get["rows"]
+    few = _few(prints, rows)
+    first = _first_rows(prints if few is None else few)
+    # The first rows of a small table are all that it has.
+    tests = [] if rows <= FEW_ROWS // FIRST_SHARE else (
+        [(few, 1)] * (few is not None) + [(prints, share) for share in GROUP_SHARES])
     known = np.zeros((0, len(table.columns)), bool)
     keys: list[ColumnSet] = []
     for size in range(1, width + 1):
         smaller = set(keys)
         left = _open([s for s in combinations(range(len(table.columns)), size)
                       if not any(part in smaller for n in range(1, size) for part in combinations(s, n))], known)
+        left = _differ(left, first)
         # In mixed order, the pairs of each pass rule out sets of all kinds.
         random.Random(size).shuffle(left)
-        for rows, share in tests:
+        for tested_rows, share in tests:
             waiting, left = left, []
             while waiting:
                 tested, waiting = waiting[:SETS_PER_PASS], waiting[SETS_PER_PASS:]
-                found = _agreements(rows, tested, share)
+                found = _agreements(tested_rows, tested, share)
                 if len(found):
                     known = np.unique(np.concatenate([known, found]), axis=0)
                 left = _open(left + tested, found)
@@ -132,6 +155,11 @@ def table_keys(tables: dict[str, DataFrame], width: int = 3) -> DataFrame:
     """
     rows = []
     for name, table in tables.items():
-        nulls = table.agg(*[F.coalesce(F.bool_or(table[c].isNull()), F.lit(False)).alias(c) for c in table.columns]).first()
-        rows += [(name, ",".join(key), len(key), any(nulls[c] for c in key)) for key in minimal_keys(table, width)]
+        keys = minimal_keys(table, width)
+        if not keys:
+            continue
+        # Only the columns of keys are read again.
+        nulls = table.agg(*[F.coalesce(F.bool_or(table[c].isNull()), F.lit(False)).alias(c)
+                            for c in sorted({c for key in keys for c in key})]).first()
+        rows += [(name, ",".join(key), len(key), any(nulls[c] for c in key)) for key in keys]
     return next(iter(tables.values())).sparkSession.createDataFrame(rows, KEY_SCHEMA)

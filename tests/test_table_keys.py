@@ -21,9 +21,11 @@ def _brute_force(columns, rows, width=3):
     return {tuple(columns[c] for c in k) for k in keys}
 
 
+@pytest.mark.parametrize("few_rows", [100, 1000, 100_000])
 @pytest.mark.parametrize("seed", range(3))
-def test_keys_equal_brute_force(spark, monkeypatch, seed):
+def test_keys_equal_brute_force(spark, monkeypatch, seed, few_rows):
     monkeypatch.setattr(table_keys, "SETS_PER_PASS", 9)
+    monkeypatch.setattr(table_keys, "FEW_ROWS", few_rows)
     draw = random.Random(seed)
     sizes = [2, 3, 5, 9, 14, 30]
     rows = [tuple(draw.choice([None, *range(n)]) for n in sizes) for _ in range(60)]
@@ -51,6 +53,22 @@ def test_few_rows_rule_out_most_sets_of_a_large_table(spark, monkeypatch):
     assert 0 < whole < sum(n for size, n in tested if size < 400)
 
 
+def test_first_rows_rule_out_sets_before_any_pass(spark, monkeypatch):
+    tested = []
+
+    def noted(rows, sets, share, test=table_keys._agreements):
+        tested.extend(sets)
+        return test(rows, sets, share)
+
+    monkeypatch.setattr(table_keys, "_agreements", noted)
+    numbers = spark.range(3000).selectExpr("id % 3 a", "id % 4 b", "if(id % 5 = 0, null, id % 5) c", "id d")
+    assert table_keys.minimal_keys(numbers.union(numbers.limit(50))) == [("d",)]
+    assert set(tested) == {(3,)}
+    tested.clear()
+    assert table_keys.minimal_keys(numbers.limit(1000)) == [("d",)]
+    assert not tested
+
+
 def test_small_tables_nulls_and_types(spark):
     table = spark.createDataFrame([("x", None, 1.5), (None, "x", 1.5), ("x", None, 1.5)], "a string, b string, c double")
     keys = table_keys.table_keys({"t": table, "one": table.limit(1), "none": table.limit(0)})
