@@ -39,9 +39,10 @@ def _upsert_batch(stored: DataFrame, inserts_dir: str):
         spark = batch.sparkSession
         earlier = _inserted_before(spark, inserts_dir, batch_id, stored)
         current = stored.unionByName(earlier)
-        rows = dimension_rows(batch, spec).select(
-            *[F.col(w).alias(d) for w, d in spec.rename_map().items()])
-        keyed = stored_once(rows.where(F.col(key).isNotNull()), "customer-batch")
+        # Written once, so that rows with and without a key come from one pass over the sales.
+        rows = stored_once(dimension_rows(batch, spec).select(
+            *[F.col(w).alias(d) for w, d in spec.rename_map().items()]), "customer-batch")
+        keyed = rows.where(F.col(key).isNotNull())
         # Spark knows the written batch's size and broadcasts its keys when they are
         # few, which leaves the stored dimension where it lies.
         known = stored_once(current.select(key).join(keyed.select(key), key, "left_semi"), "customers-known")

@@ -163,6 +163,28 @@ def test_compacted_stream_result_is_unchanged(spark, sf0001, scratch):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
+def test_upsert_reads_the_sales_of_a_batch_once(spark, sf0001, scratch):
+    from salesmart.streaming.customer_upsert import _upsert_batch
+    stored = spark.read.parquet(f"{sf0001}/dim_customer.parquet")
+    sales = spark.read.parquet(f"{sf0001}/sale_records.parquet").limit(200)
+    sales = sales.withColumn("customer_email", F.expr("if(sale_quantity % 2 = 0, null, concat('new-', customer_email))"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    _upsert_batch(stored, f"{scratch}/once")(sales.mapInArrow(counted, sales.schema), 0)
+    assert read.value == 200
+    added = spark.read.parquet(f"{scratch}/once")
+    emails = sales.where("customer_email is not null").select("customer_email").distinct().count()
+    tuples = sales.where("customer_email is null").select(*CUSTOMER.wide_cols).distinct().count()
+    assert emails and tuples
+    assert added.where("customer_email is not null").count() == emails
+    assert added.where("customer_email is null").count() == tuples
+
+
 def test_replayed_micro_batches_write_the_same_result(spark, sf0001, scratch):
     """A batch re-run after a crash (same batch id) replaces its own output."""
     from salesmart.sources import csv_load
