report_incremental_refresh: do not merge earlier summaries anew for every report

Symptom: when waiting batches were taken in, each report first merged the summaries of all earlier sales, and then summed them up by its own groups.
Evidence: over 130,000 sales and 15,015 export lines the plans had 57 exchanges and 88 aggregations, and 20 MB were shuffled.
Fix: the reports sum up the earlier summaries as they are stored; they are merged once, for the next batches.
Effect: at 1 GB of input CPU 1153 -> 976 s, shuffle 3.07 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6530 -> 4809 s, shuffle 37.04 -> 27.14 GB, spill 0.00 -> 0.00 GB, read 31.62 -> 31.61 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1017 -> 1035 s, shuffle 3.06 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -200,7 +200,8 @@ def update_reports_in_turn(spark: SparkSession, sales: DataFrame, target_dir: st
         changes = spark.read.schema(f"{SUMMARY_SCHEMA}, batch int").parquet(f"{attempt}/changes")
         earlier = _summary_folders(commit_log.folders(spark, log))
         if earlier:
-            before = merge_summaries(_read_summaries(spark, earlier)).withColumn("batch", F.lit(0))
+            # Not merged here: whatever reads the changes sums them up by group anyway.
+            before = _read_summaries(spark, earlier).withColumn("batch", F.lit(0))
             changes = changes.unionByName(before, allowMissingColumns=True)
         merge_summaries(changes).write.partitionBy("summary").parquet(f"{attempt}/summaries")
         (reports_after_each(changes, len(taken)).join(F.broadcast(numbers.withColumnRenamed(batch_col, "batch_id")), "batch")

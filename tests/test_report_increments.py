@@ -70,3 +70,18 @@ def test_waiting_batches_leave_the_reports_of_each(spark, odd, scratch, monkeypa
         seen = (sales if stored else new).where(F.col("batch_name") <= name).drop("batch_name")
         _check(spark, scratch, seen, [r for r in rows if r.batch_id == name])
     _check(spark, scratch, (sales if stored else new).drop("batch_name"))
+
+
+def test_earlier_summaries_are_merged_once(spark, sf0001, scratch, monkeypatch):
+    sales = spark.read.parquet(f"{sf0001}/sale_records.parquet").limit(200)
+    update_reports(spark, sales, scratch, "stored")
+    merged = []
+
+    def counted(summaries, merge=report_increments.merge_summaries):
+        merged.append(summaries)
+        return merge(summaries)
+
+    monkeypatch.setattr(report_increments, "merge_summaries", counted)
+    update_reports_in_turn(spark, sales.withColumn("batch_name", F.lit("again")), scratch, "batch_name")
+    assert len(merged) == 1
+    _check(spark, scratch, sales.unionByName(sales))
